@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import Graph
 from strata.plans import education as edu
+from strata.plans.snapshots import latest_sql as _l
 
 
 def _graph(spark: SparkSession, root: str, *loads) -> Graph:
@@ -90,3 +91,80 @@ def region_attempts_students(spark: SparkSession, root: str) -> DataFrame:
     return joined.groupBy("region").agg(
         F.countDistinct("attempt").alias("attempts"), F.countDistinct("user").alias("students")
     )
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+
+
+NODES_USER_SQL = f"""
+SELECT DISTINCT CAST(id AS VARCHAR) AS id, coalesce(name, '') AS name, email FROM {_l('users')}
+WHERE id IS NOT NULL AND email IS NOT NULL
+"""
+NODES_SCHOOL_SQL = f"""
+SELECT DISTINCT CAST(id AS VARCHAR) AS id, name, region FROM {_l('schools')}
+WHERE id IS NOT NULL AND name IS NOT NULL AND region IS NOT NULL
+"""
+_PAPERS = f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id, description AS name FROM {_l('papers')} " \
+          "WHERE id IS NOT NULL AND description IS NOT NULL)"
+NODES_PAPER_SQL = f"SELECT * FROM {_PAPERS}"
+_QUESTIONS = f"""(SELECT DISTINCT CAST(q.id AS VARCHAR) AS id, CAST(q.paper_id AS VARCHAR) AS paper_id, '' AS content,
+       CAST(q.score AS VARCHAR) AS score
+FROM {_l('questions')} q WHERE q.id IS NOT NULL AND q.score IS NOT NULL
+  AND CAST(q.paper_id AS VARCHAR) IN (SELECT id FROM {_PAPERS}))"""
+NODES_QUESTION_SQL = f"SELECT * FROM {_QUESTIONS}"
+_TAGS = f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id, name FROM {_l('tags')} WHERE id IS NOT NULL AND name IS NOT NULL)"
+NODES_TAG_SQL = f"SELECT * FROM {_TAGS}"
+EDGES_COMPOSE_SQL = f"SELECT id AS question_id, paper_id FROM {_QUESTIONS}"
+_USERS = f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id FROM {_l('users')} WHERE id IS NOT NULL AND email IS NOT NULL)"
+_SCHOOLS = f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id, region FROM {_l('schools')} " \
+           "WHERE id IS NOT NULL AND name IS NOT NULL AND region IS NOT NULL)"
+EDGES_STUDY_AT_SQL = f"""
+SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, CAST(school_id AS VARCHAR) AS school_id,
+       CAST(role AS VARCHAR) AS role, CAST(stage AS VARCHAR) AS stage, CAST(status AS VARCHAR) AS status
+FROM {_l('school_users')}
+WHERE role IS NOT NULL AND stage IS NOT NULL AND status IS NOT NULL
+  AND CAST(user_id AS VARCHAR) IN (SELECT id FROM {_USERS})
+  AND CAST(school_id AS VARCHAR) IN (SELECT id FROM {_SCHOOLS})
+"""
+EDGES_TAKES_SQL = f"""
+SELECT DISTINCT CAST(id AS VARCHAR) AS id, CAST(user_id AS VARCHAR) AS user_id, CAST(paper_id AS VARCHAR) AS paper_id,
+       coalesce(CAST(score AS VARCHAR), 'unknown') AS score,
+       coalesce(CAST(accumulate_score AS VARCHAR), 'unknown') AS accumulate_score,
+       'unknown' AS submited_at, 'unknown' AS corrected_at,
+       coalesce(CAST(teacher_id AS VARCHAR), 'unknown') AS teacher_id
+FROM {_l('users_papers')}
+WHERE id IS NOT NULL AND CAST(user_id AS VARCHAR) IN (SELECT id FROM {_USERS})
+  AND CAST(paper_id AS VARCHAR) IN (SELECT id FROM {_PAPERS})
+"""
+EDGES_ANSWERS_SQL = f"""
+SELECT DISTINCT CAST(uq.id AS VARCHAR) AS id, CAST(uq.user_id AS VARCHAR) AS user_id,
+       CAST(uq.question_id AS VARCHAR) AS question_id, coalesce(a.writing, '') AS writing,
+       coalesce(CAST(uq.score AS VARCHAR), '0') AS score
+FROM {_l('users_questions')} uq JOIN {_l('answers')} a ON uq.answer_id = a.id
+WHERE uq.id IS NOT NULL AND CAST(uq.user_id AS VARCHAR) IN (SELECT id FROM {_USERS})
+  AND CAST(uq.question_id AS VARCHAR) IN (SELECT id FROM {_QUESTIONS})
+"""
+EDGES_HAS_TAG_SQL = f"""
+WITH nodes AS (
+  SELECT 'User' AS label, id FROM {_USERS}
+  UNION SELECT 'School', id FROM {_SCHOOLS}
+  UNION SELECT 'Paper', id FROM {_PAPERS}
+  UNION SELECT 'Question', id FROM {_QUESTIONS}
+  UNION SELECT 'Tag', id FROM {_TAGS}
+)
+SELECT DISTINCT tg.taggable_type, CAST(tg.taggable_id AS VARCHAR) AS taggable_id, CAST(tg.tag_id AS VARCHAR) AS tag_id
+FROM {_l('taggings')} tg JOIN {_l('tags')} t ON tg.tag_id = t.id
+JOIN nodes n ON n.label = tg.taggable_type AND n.id = CAST(tg.taggable_id AS VARCHAR)
+WHERE CAST(tg.tag_id AS VARCHAR) IN (SELECT id FROM {_TAGS})
+"""
+REGION_ATTEMPTS_STUDENTS_SQL = f"""
+WITH su AS (
+  SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, CAST(school_id AS VARCHAR) AS school_id FROM {_l('school_users')}
+  WHERE role IS NOT NULL AND stage IS NOT NULL AND status IS NOT NULL
+), ur AS (
+  SELECT DISTINCT su.user_id, s.region FROM su JOIN {_SCHOOLS} s ON s.id = su.school_id
+  WHERE su.user_id IN (SELECT id FROM {_USERS})
+), takes AS ({EDGES_TAKES_SQL})
+SELECT ur.region, count(DISTINCT takes.id) AS attempts, count(DISTINCT takes.user_id) AS students
+FROM takes JOIN ur ON ur.user_id = takes.user_id GROUP BY ur.region
+"""

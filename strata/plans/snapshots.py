@@ -81,3 +81,35 @@ def snapshot_as_of(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF_D
 def active_papers(spark: SparkSession, root: str) -> DataFrame:
     """Papers whose latest version is not soft-deleted."""
     return live(latest_table(spark, root, "papers"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names), written in aggregate-and-self-join
+# form so it does not share the window formulation above. ------------------------------------------
+
+
+def latest_sql(table: str) -> str:
+    """SQL for the latest version per id of ``table`` (NULL ids form one group)."""
+    return (f"(SELECT {table}.* FROM {table} JOIN (SELECT id, max(sync_id) AS _s FROM {table} GROUP BY id) _l "
+            f"ON {table}.sync_id = _l._s)")
+
+
+LATEST_ANSWERS_SQL = f"SELECT * FROM {latest_sql('answers')}"
+LATEST_USERS_SQL = f"SELECT * FROM {latest_sql('users')}"
+USERS_PAPERS_EXPORT_SQL = f"""
+SELECT id, score, accumulate_score, status, teacher_id, answered_count, user_id, paper_id, deleted_at, updated_at,
+       CASE WHEN json_valid(meta) AND json_type(meta) = 'OBJECT' THEN CAST(json_extract(meta, '$.progress') AS VARCHAR)
+       END AS progress
+FROM {latest_sql('users_papers')}
+"""
+USERS_QUESTIONS_EXPORT_SQL = f"""
+SELECT uq.*, a.writing FROM {latest_sql('users_questions')} uq JOIN {latest_sql('answers')} a ON uq.answer_id = a.id
+"""
+TAGGINGS_EXPORT_SQL = f"""
+SELECT tg.*, t.name FROM {latest_sql('taggings')} tg JOIN {latest_sql('tags')} t ON tg.tag_id = t.id
+"""
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT up.* FROM users_papers up JOIN (
+  SELECT id, max(sync_id) AS _s FROM users_papers WHERE updated_at <= DATE '{SNAPSHOT_AS_OF_DATE}' GROUP BY id
+) l ON up.sync_id = l._s
+"""
+ACTIVE_PAPERS_SQL = f"SELECT * FROM {latest_sql('papers')} WHERE deleted_at IS NULL"
