@@ -28,14 +28,19 @@ from pyspark.sql import functions as F
 EDGE_COLUMNS = ("src", "dst", "src_label", "dst_label", "src_key", "dst_key")
 
 
-def identity_hash(label: str | Column, props: Sequence[str]) -> Column:
-    """Stable identity of a labelled property map: MD5 of its canonical JSON."""
+def identity_hash(label: str | Column, props: Sequence[str] | Mapping[str, Column]) -> Column:
+    """Stable identity of a labelled property map: MD5 of its canonical JSON.
+
+    ``props`` lists property names read from same-named columns, or maps each property
+    name to the column holding its value.
+    """
     label_col = F.lit(label) if isinstance(label, str) else label
-    fields = [label_col.alias("~label")] + [F.col(p).alias(p) for p in sorted(props)]
+    values = dict(props) if isinstance(props, Mapping) else {p: F.col(p) for p in props}
+    fields = [label_col.alias("~label")] + [values[p].alias(p) for p in sorted(values)]
     return F.md5(F.to_json(F.struct(*fields)))
 
 
-def node_vid(label: str, props: Sequence[str]) -> Column:
+def node_vid(label: str, props: Sequence[str] | Mapping[str, Column]) -> Column:
     return identity_hash(label, props)
 
 
@@ -109,11 +114,20 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Direct:
-    """An endpoint whose vid is computed from the row itself (a node merged from the same row)."""
+    """An endpoint whose vid is computed from the row itself (a node merged from the same row).
+
+    ``columns`` names the row column of each property when they differ from the
+    property names.
+    """
 
     label: str
     props: Sequence[str]
     key_col: str
+    columns: Sequence[str] | None = None
+
+    def vid(self) -> Column:
+        cols = self.columns or self.props
+        return node_vid(self.label, {p: F.col(c) for p, c in zip(self.props, cols)})
 
 
 def _lookup_table(graph: Graph, lookup: Lookup) -> DataFrame | None:
@@ -144,7 +158,7 @@ def _lookup_table(graph: Graph, lookup: Lookup) -> DataFrame | None:
 def _resolve(graph: Graph, rows: DataFrame, end, side: str) -> DataFrame | None:
     vid, label, key = f"_{side}", f"_{side}_label", f"_{side}_key"
     if isinstance(end, Direct):
-        return (rows.withColumn(vid, node_vid(end.label, end.props))
+        return (rows.withColumn(vid, end.vid())
                 .withColumn(label, F.lit(end.label))
                 .withColumn(key, F.col(end.key_col)))
     table = _lookup_table(graph, end)

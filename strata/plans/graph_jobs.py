@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import Graph
 from strata.plans import education as edu
+from strata.plans.hierarchy import ASSIGNMENT_SEED, FILED_SQL, assign_concepts, load_bank
+from strata.sources.tables import read_table
 from strata.plans.snapshots import latest_sql as _l
 
 
@@ -93,6 +95,20 @@ def region_attempts_students(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def concept_assignment(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED) -> DataFrame:
+    """has_concept edges: each exam and bank Question gets one seeded pseudo-random Concept."""
+    src = edu.Sources.read(spark, root)
+    graph = edu.load_questions(edu.load_papers(Graph(), src), src)
+    graph = load_bank(graph, read_table(spark, root, "question_bank"))
+    questions = graph.nodes["Question"]
+    keyed = questions.select(
+        F.when(F.col("paper_id").isNotNull(), F.lit("exam")).otherwise(F.lit("bank")).alias("question_kind"),
+        F.col("id").alias("question_id"),
+    ).distinct().withColumn("key", F.concat("question_kind", F.lit(":"), "question_id"))
+    assigned = assign_concepts(keyed, graph.nodes["Concept"].select(F.col("name").alias("concept")), seed)
+    return assigned.select("question_kind", "question_id", "concept")
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 
@@ -168,3 +184,13 @@ WITH su AS (
 SELECT ur.region, count(DISTINCT takes.id) AS attempts, count(DISTINCT takes.user_id) AS students
 FROM takes JOIN ur ON ur.user_id = takes.user_id GROUP BY ur.region
 """
+
+CONCEPT_ASSIGNMENT_SQL = f"""
+WITH f AS {FILED_SQL},
+concepts AS (SELECT kp AS concept, row_number() OVER (ORDER BY kp) - 1 AS num FROM (SELECT DISTINCT kp FROM f)),
+n AS (SELECT count(*) AS n FROM concepts),
+q AS (SELECT DISTINCT 'exam' AS question_kind, id AS question_id FROM {_QUESTIONS}
+      UNION SELECT DISTINCT 'bank', id FROM f)
+SELECT q.question_kind, q.question_id, c.concept
+FROM q, n JOIN concepts c ON c.num = ('0x' || substr(md5('{ASSIGNMENT_SEED}:' || q.question_kind || ':' || q.question_id), 1, 15))::BIGINT % n.n
+"""
