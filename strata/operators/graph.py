@@ -86,7 +86,9 @@ def merge_nodes(graph: Graph, label: str, rows: DataFrame, props: Sequence[str],
     """
     props = list(props)
     candidates = _drop_null_props(rows.select(*props), props, on_null)
-    new = candidates.withColumn("vid", node_vid(label, props)).dropDuplicates(["vid"])
+    # vid is a function of the properties, so a distinct over all columns (a hash
+    # aggregate with no buffer) deduplicates exactly like one keyed on vid.
+    new = candidates.distinct().withColumn("vid", node_vid(label, props))
     existing = graph.node_table(label)
     if existing is None:
         return graph.with_nodes(label, new.select("vid", *props))
@@ -204,7 +206,8 @@ def merge_edges(graph: Graph, etype: str, rows: DataFrame, src, dst, props: Sequ
             Window.partitionBy("_eid").orderBy("src"))
         ).where("_r = 1").drop("_r")
     else:
-        edges = edges.dropDuplicates(["_eid"])
+        # Every column is a function of (src, dst, props), so this equals a dedup on _eid.
+        edges = edges.distinct()
     existing = graph.edge_table(etype)
     if existing is not None:
         existing_ids = existing.select(_edge_id(etype, props, undirected).alias("_eid"))

@@ -147,16 +147,28 @@ def load_papers(graph: Graph, src: Sources) -> Graph:
     return merge_nodes(graph, "Paper", paper_rows(src.papers), PAPER_PROPS)
 
 
-def load_questions(graph: Graph, src: Sources) -> Graph:
-    """Question nodes for scored questions whose Paper node exists, each linked to it by compose."""
+def exam_question_rows(graph: Graph, src: Sources) -> DataFrame:
+    """Scored questions whose Paper node exists (the rows both Question nodes and compose edges come from)."""
     rows = question_rows(src.questions)
     papers = graph.node_table("Paper")
     if papers is None:
-        rows = rows.limit(0)
-    else:
-        rows = rows.join(papers.select(F.col("id").alias("paper_id")), "paper_id", "left_semi")
-    graph = merge_nodes(graph, "Question", rows, QUESTION_PROPS)
-    return merge_edges(graph, "compose", rows, Direct("Question", QUESTION_PROPS, "id"), Lookup("paper_id", "Paper"))
+        return rows.limit(0)
+    return rows.join(papers.select(F.col("id").alias("paper_id")).distinct(), "paper_id", "left_semi")
+
+
+def load_question_nodes(graph: Graph, src: Sources) -> Graph:
+    return merge_nodes(graph, "Question", exam_question_rows(graph, src), QUESTION_PROPS)
+
+
+def load_compose(graph: Graph, src: Sources) -> Graph:
+    """compose edges from each exam Question node, computed from its own row, to its Paper."""
+    return merge_edges(graph, "compose", exam_question_rows(graph, src),
+                       Direct("Question", QUESTION_PROPS, "id"), Lookup("paper_id", "Paper"))
+
+
+def load_questions(graph: Graph, src: Sources) -> Graph:
+    """Question nodes for scored questions whose Paper node exists, each linked to it by compose."""
+    return load_compose(load_question_nodes(graph, src), src)
 
 
 def load_tags(graph: Graph, src: Sources) -> Graph:
@@ -183,6 +195,10 @@ def load_has_tag(graph: Graph, src: Sources) -> Graph:
 
 LOAD_ORDER = (load_users, load_schools, load_study_at, load_papers, load_questions,
               load_tags, load_takes, load_answers, load_has_tag)
+# Nodes never depend on edges, and edge loads only look nodes up, so a build can merge
+# and store every node table first and then load the edges against the stored nodes.
+NODE_LOADS = (load_users, load_schools, load_papers, load_question_nodes, load_tags)
+EDGE_LOADS = (load_study_at, load_compose, load_takes, load_answers, load_has_tag)
 
 
 def load_all(graph: Graph, src: Sources) -> Graph:

@@ -54,17 +54,27 @@ def _endpoint(level: str) -> Direct:
     return Direct(level, ("name",), col, columns=(col,))
 
 
-def load_bank(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
-    """Merge the bank's hierarchy nodes, its Question nodes and the four level edges into ``graph``."""
+def load_bank_nodes(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
+    """Merge the bank's TextBook, Chapter, SubChapter, Concept and Question nodes."""
     rows = filed_rows(bank, sep).dropDuplicates()
     for level in LEVELS:
         graph = merge_nodes(graph, level, rows.select(F.col(_LEVEL_COLUMN[level]).alias("name")), ("name",))
-    graph = merge_nodes(graph, "Question", rows, BANK_QUESTION_PROPS)
+    return merge_nodes(graph, "Question", rows, BANK_QUESTION_PROPS)
+
+
+def load_bank_edges(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
+    """Merge the four level edges; both endpoints are computed from the row, so no lookup is needed."""
+    rows = filed_rows(bank, sep).dropDuplicates()
     for etype, src, dst in HIERARCHY_EDGES:
         graph = merge_edges(graph, etype, rows, _endpoint(src), _endpoint(dst))
     return graph
 
 
+def load_bank(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
+    """Merge the bank's hierarchy nodes, its Question nodes and the four level edges into ``graph``."""
+    return load_bank_edges(load_bank_nodes(graph, bank, sep), bank, sep)
+
+
 def bank_graph(spark: SparkSession, root: str, graph: Graph | None = None) -> Graph:
     return load_bank(graph or Graph(), read_table(spark, root, "question_bank"))
 

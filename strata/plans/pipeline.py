@@ -1,0 +1,171 @@
+"""End-to-end jobs: CSV snapshot exports and the graph build, merge and rebuild.
+
+A graph is stored as one Parquet table per node label and per edge type under a
+version folder; a build reads the current version and writes the next one, never
+over the folder it reads, and then points ``CURRENT`` at it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.operators.graph import Graph, element_counts
+from strata.plans import education as edu
+from strata.plans.hierarchy import load_bank, load_bank_edges, load_bank_nodes
+from strata.plans.snapshots import latest_table, taggings_export, users_papers_export, users_questions_export
+from strata.schemas import LOG_SCHEMAS
+from strata.session import fresh_dir, list_dir, path_exists
+from strata.sources.csv import read_csv, write_csv
+from strata.sources.tables import read_table
+
+# --- CSV exports ---------------------------------------------------------------------------------
+
+PLAIN_EXPORTS = ("users", "schools", "school_users", "papers", "questions", "tags")
+
+
+def snapshot_exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine snapshot exports feeding the graph, by table name."""
+    exports = {t: latest_table(spark, root, t) for t in PLAIN_EXPORTS}
+    exports["users_papers"] = users_papers_export(read_table(spark, root, "users_papers"))
+    exports["users_questions"] = users_questions_export(read_table(spark, root, "users_questions"),
+                                                        read_table(spark, root, "answers"))
+    exports["taggings"] = taggings_export(read_table(spark, root, "taggings"), read_table(spark, root, "tags"))
+    return exports
+
+
+def export_all(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Write every snapshot export as a headed CSV folder ``dest/<table>``; one row per export with its size."""
+    counts = [(name, write_csv(df, f"{dest}/{name}")) for name, df in snapshot_exports(spark, root).items()]
+    return spark.createDataFrame(counts, "export string, rows bigint")
+
+
+def snapshot_export_all(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return export_all(spark, root, dest or fresh_dir(spark, "export"))
+
+
+def csv_export(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Export the latest responses with their written answers as CSV and read them back as text."""
+    path = dest or f"{fresh_dir(spark, 'csv')}/users_questions"
+    write_csv(snapshot_exports(spark, root)["users_questions"], path)
+    return read_csv(spark, path)
+
+
+def sources_from_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Snapshot exports read back from CSV, typed by their log schemas where they have one."""
+    out = {}
+    for name in list_dir(spark, folder):
+        df = read_csv(spark, f"{folder}/{name}")
+        schema = LOG_SCHEMAS.get(name)
+        if schema is not None:
+            keep = [f for f in schema.fields if f.name in df.columns]
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in keep],
+                           *[c for c in df.columns if c not in {f.name for f in keep}])
+        out[name] = df
+    return out
+
+
+# --- graph storage -----------------------------------------------------------------------------------
+
+
+class GraphStore:
+    """Versioned graph storage: ``v<n>/nodes/<label>``, ``v<n>/edges/<type>`` and a ``CURRENT`` pointer."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def versions(self) -> list[int]:
+        return sorted(int(n[1:]) for n in list_dir(self.spark, self.root) if n.startswith("v") and n[1:].isdigit())
+
+    def current(self) -> int | None:
+        pointer = f"{self.root}/CURRENT"
+        if not path_exists(self.spark, pointer):
+            return None
+        return int(self.spark.read.text(pointer).collect()[0][0])
+
+    def read(self, version: int | None = None) -> Graph:
+        version = self.current() if version is None else version
+        if version is None:
+            return Graph()
+        base = f"{self.root}/v{version}"
+        nodes = {label: self.spark.read.parquet(f"{base}/nodes/{label}") for label in list_dir(self.spark, f"{base}/nodes")}
+        edges = {t: self.spark.read.parquet(f"{base}/edges/{t}") for t in list_dir(self.spark, f"{base}/edges")}
+        return Graph(nodes, edges)
+
+    def next_version(self) -> int:
+        versions = self.versions()
+        return (max(versions) + 1) if versions else 1
+
+    def write_tables(self, version: int, graph: Graph, nodes: bool = True, edges: bool = True) -> None:
+        base = f"{self.root}/v{version}"
+        if nodes:
+            for label, df in graph.nodes.items():
+                df.write.mode("errorifexists").parquet(f"{base}/nodes/{label}")
+        if edges:
+            for etype, df in graph.edges.items():
+                df.write.mode("errorifexists").parquet(f"{base}/edges/{etype}")
+
+    def publish(self, version: int) -> None:
+        """Point ``CURRENT`` at a fully written version."""
+        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{self.root}/CURRENT")
+
+    def write(self, graph: Graph) -> int:
+        """Write ``graph`` as the next version, then make it current."""
+        version = self.next_version()
+        self.write_tables(version, graph)
+        self.publish(version)
+        return version
+
+
+def build(spark: SparkSession, root: str, graph: Graph) -> Graph:
+    """Merge the snapshots, then the question bank, into ``graph`` (random concept edges are not added)."""
+    graph = edu.load_all(graph, edu.Sources.read(spark, root))
+    return load_bank(graph, read_table(spark, root, "question_bank"))
+
+
+def build_into(spark: SparkSession, root: str, base: Graph, store: GraphStore) -> int:
+    """Merge everything into ``base`` and store the result as a new version, nodes first.
+
+    The merged node tables are written and read back before any edge is loaded, so the
+    edge loads look endpoints up in stored tables instead of recomputing every node
+    merge; this keeps plans short as the graph grows.
+    """
+    src = edu.Sources.read(spark, root)
+    bank = read_table(spark, root, "question_bank")
+    graph = base
+    for load in edu.NODE_LOADS:
+        graph = load(graph, src)
+    graph = load_bank_nodes(graph, bank)
+    version = store.next_version()
+    store.write_tables(version, Graph(graph.nodes, {}), edges=False)
+    graph = Graph(store.read(version).nodes, dict(base.edges))
+    for load in edu.EDGE_LOADS:
+        graph = load(graph, src)
+    graph = load_bank_edges(graph, bank)
+    store.write_tables(version, Graph({}, graph.edges), nodes=False)
+    store.publish(version)
+    return version
+
+
+def load_merge(spark: SparkSession, root: str, store: GraphStore) -> DataFrame:
+    """Merge into the store's current graph, write the result as a new version and count its elements."""
+    version = build_into(spark, root, store.read(), store)
+    return element_counts(store.read(version))
+
+
+def rebuild(spark: SparkSession, root: str, store: GraphStore) -> DataFrame:
+    """Discard the current graph and build from an empty one, replacing it as the current version."""
+    version = build_into(spark, root, Graph(), store)
+    return element_counts(store.read(version))
+
+
+def graph_load_merge(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Element counts per node label and edge type after merging everything into the stored graph."""
+    return load_merge(spark, root, GraphStore(spark, store_root or fresh_dir(spark, "graph")))
+
+
+def graph_rebuild(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Element counts of a graph rebuilt from the current snapshots, whatever was stored before."""
+    return rebuild(spark, root, GraphStore(spark, store_root or fresh_dir(spark, "graph")))
