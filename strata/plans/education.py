@@ -30,6 +30,8 @@ QUESTION_PROPS = ("id", "paper_id", "content", "score")
 TAG_PROPS = ("id", "name")
 STUDY_AT_PROPS = ("role", "stage", "status")
 TAKES_PROPS = ("id", "paper_id", "user_id", "score", "accumulate_score", "submited_at", "corrected_at", "teacher_id")
+TAKES_PROPS_OUT = ("id", "user_id", "paper_id", "score", "accumulate_score", "submited_at", "corrected_at",
+                   "teacher_id")
 ANSWERS_PROPS = ("id", "writing", "score")
 TAGGABLE_LABELS = ("User", "School", "Paper", "Question", "Tag")
 
