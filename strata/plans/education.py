@@ -115,7 +115,17 @@ def takes_rows(users_papers_log: DataFrame) -> DataFrame:
 
 
 def answers_rows(users_questions_log: DataFrame, answers_log: DataFrame) -> DataFrame:
-    export = users_questions_export(users_questions_log, answers_log)
+    return _answers_props(users_questions_export(users_questions_log, answers_log))
+
+
+def answers_rows_from(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """answers edge rows from current responses and current answers (both already one row per id)."""
+    joined = responses.join(answers.select(F.col("id").alias("_answer_id"), "writing"),
+                            responses["answer_id"] == F.col("_answer_id"), "inner")
+    return _answers_props(joined)
+
+
+def _answers_props(export: DataFrame) -> DataFrame:
     return export.select(
         as_text("id").alias("id"), as_text("user_id").alias("user_id"), as_text("question_id").alias("question_id"),
         F.coalesce(F.col("writing"), F.lit("")).alias("writing"), text_or("score", "0").alias("score"),
