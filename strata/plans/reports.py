@@ -376,3 +376,17 @@ def _churn_sql(t: str) -> str:
 
 
 VERSION_CHURN_STATS_SQL = " UNION ALL ".join(_churn_sql(t) for t in LOG_TABLES)
+
+PROGRESS_DISTRIBUTION_SQL = f"""
+SELECT paper_id,
+  CASE WHEN meta IS NULL OR NOT json_valid(meta) OR json_type(meta) <> 'OBJECT' THEN 'invalid'
+       WHEN json_type(meta, '$.progress') IS NULL THEN 'missing'
+       WHEN json_type(meta, '$.progress') = 'NULL' THEN 'null'
+       WHEN json_type(meta, '$.progress') = 'VARCHAR' THEN 'string'
+       WHEN json_type(meta, '$.progress') = 'OBJECT' THEN 'object'
+       WHEN json_type(meta, '$.progress') = 'ARRAY' THEN 'array'
+       WHEN json_type(meta, '$.progress') = 'BOOLEAN' THEN 'boolean'
+       ELSE 'number' END AS progress_kind,
+  count(*) AS attempts
+FROM {_l('users_papers')} WHERE paper_id IS NOT NULL GROUP BY ALL
+"""
