@@ -160,6 +160,9 @@ def _lookup_table(graph: Graph, lookup: Lookup) -> DataFrame | None:
 def _resolve(graph: Graph, rows: DataFrame, end, side: str) -> DataFrame | None:
     vid, label, key = f"_{side}", f"_{side}_label", f"_{side}_key"
     if isinstance(end, Direct):
+        # The node is merged from these same columns, and a row with a NULL in them merges no node.
+        for c in end.columns or end.props:
+            rows = rows.where(F.col(c).isNotNull())
         return (rows.withColumn(vid, end.vid())
                 .withColumn(label, F.lit(end.label))
                 .withColumn(key, F.col(end.key_col)))
