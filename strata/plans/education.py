@@ -21,6 +21,7 @@ from strata.functions import as_text, text_or
 from strata.operators.graph import Direct, Graph, Lookup, merge_edges, merge_nodes
 from strata.operators.snapshot import latest
 from strata.plans.snapshots import taggings_export, users_papers_export, users_questions_export
+from strata.schemas import LOG_SCHEMAS
 from strata.sources.tables import read_table
 
 USER_PROPS = ("id", "name", "email")
@@ -57,8 +58,13 @@ class Sources:
     users_papers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "Sources":
-        return cls(**{name: read_table(spark, root, name) for name in cls.__dataclass_fields__})
+    def read(cls, spark: SparkSession, root: str, tables=None) -> "Sources":
+        """The logs under ``root``; with ``tables``, only those are read and the others are empty."""
+        wanted = set(cls.__dataclass_fields__) if tables is None else set(tables)
+        return cls(**{
+            name: read_table(spark, root, name) if name in wanted else spark.createDataFrame([], LOG_SCHEMAS[name])
+            for name in cls.__dataclass_fields__
+        })
 
 
 # --- row builders: snapshot -> property rows -----------------------------------------------------

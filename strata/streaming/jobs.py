@@ -23,8 +23,9 @@ from strata.sources.version_store import VersionStore
 
 def log_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
                files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of ``table`` under ``folder`` (``<table>.parquet`` or ``<table>*.parquet``) as a stream."""
-    reader = spark.readStream.schema(schema or LOG_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Files ``<table>.parquet`` and ``<table>-<n>.parquet`` arriving in ``folder``, as a stream."""
+    pattern = "{" + f"{table}.parquet,{table}-*.parquet" + "}"
+    reader = spark.readStream.schema(schema or LOG_SCHEMAS[table]).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -164,7 +165,7 @@ def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None
     uq_log = EpochLog(spark, f"{work}/users_questions", uq_schema)
     ans_log = EpochLog(spark, f"{work}/answers", ans_schema)
     edges_log = EpochLog(spark, f"{work}/edges", EDGE_SCHEMA)
-    src = edu.Sources.read(spark, root)
+    src = edu.Sources.read(spark, root, ("users", "papers", "questions"))
     graph = edu.load_question_nodes(edu.load_papers(edu.load_users(Graph(), src), src), src)
     users = graph.nodes["User"].select(F.col("id").alias("user_id")).distinct()
     questions = graph.nodes["Question"].where(F.col("paper_id").isNotNull()).select(
