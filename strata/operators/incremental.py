@@ -18,14 +18,16 @@ def changed_since(source: DataFrame, last_id: int | None, last_fetch: dt.datetim
     so a first run loads everything); a NULL row value fails only its own test.  A
     source without ``time_col`` falls back to the id test, so updates are not seen.
     """
-    id_test = F.lit(True) if last_id is None else F.coalesce(F.col(id_col) > F.lit(last_id), F.lit(False))
+    # Used as a filter, where NULL already counts as false; a coalesce wrapper would
+    # stop the predicate from being pushed into the Parquet or JDBC scan.
+    id_test = F.lit(True) if last_id is None else F.col(id_col) > F.lit(last_id)
     if time_col not in source.columns:
         return id_test
     if last_fetch is None:
         time_test = F.lit(True)
     else:
         bound = F.lit(last_fetch).cast("timestamp_ntz")
-        time_test = F.coalesce(F.col(time_col).cast("timestamp_ntz") > bound, F.lit(False))
+        time_test = F.col(time_col).cast("timestamp_ntz") > bound
     return id_test | time_test
 
 

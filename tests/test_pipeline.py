@@ -1,0 +1,42 @@
+"""Exports and graph builds: read-back equality, idempotent merges and rebuilds."""
+
+from __future__ import annotations
+
+import oracle
+from strata.plans import pipeline
+from strata.plans.hierarchy import load_bank
+from strata.operators.graph import Graph, element_counts
+from strata.sources.csv import read_csv
+
+
+def _counts(df):
+    return {r["element"]: r["count"] for r in df.collect()}
+
+
+def test_exports_read_back_equal_to_the_snapshots(spark, odd, tmp_path):
+    dest = str(tmp_path / "export")
+    written = {r["export"]: r["rows"] for r in pipeline.snapshot_export_all(spark, odd, dest).collect()}
+    snaps = pipeline.snapshot_exports(spark, odd)
+    assert set(written) == set(snaps)
+    for name, df in snaps.items():
+        back = read_csv(spark, f"{dest}/{name}")
+        text = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
+        assert back.columns == df.columns
+        assert oracle.spark_rows(back) == oracle.spark_rows(text)
+        assert written[name] == df.count()
+
+
+def test_second_merge_adds_nothing_and_rebuild_matches_first_build(spark, sf001, tmp_path):
+    store = pipeline.GraphStore(spark, str(tmp_path / "graph"))
+    first = _counts(pipeline.load_merge(spark, sf001, store))
+    second = _counts(pipeline.load_merge(spark, sf001, store))
+    rebuilt = _counts(pipeline.rebuild(spark, sf001, store))
+    assert first == second == rebuilt
+    assert store.current() == 3 and store.versions() == [1, 2, 3]
+
+
+def test_repeated_bank_rows_change_no_count(spark, sf001):
+    bank = spark.read.parquet(f"{sf001}/question_bank.parquet")
+    once = _counts(element_counts(load_bank(Graph(), bank)))
+    twice = _counts(element_counts(load_bank(load_bank(Graph(), bank), bank.unionAll(bank))))
+    assert once == twice
