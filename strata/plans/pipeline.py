@@ -7,6 +7,8 @@ over the folder it reads, and then points ``CURRENT`` at it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,13 +100,18 @@ class GraphStore:
         return (max(versions) + 1) if versions else 1
 
     def write_tables(self, version: int, graph: Graph, nodes: bool = True, edges: bool = True) -> None:
+        """Write the tables of one version; independent tables are submitted as concurrent jobs."""
         base = f"{self.root}/v{version}"
+        jobs = []
         if nodes:
-            for label, df in graph.nodes.items():
-                df.write.mode("errorifexists").parquet(f"{base}/nodes/{label}")
+            jobs += [(df, f"{base}/nodes/{label}") for label, df in graph.nodes.items()]
         if edges:
-            for etype, df in graph.edges.items():
-                df.write.mode("errorifexists").parquet(f"{base}/edges/{etype}")
+            jobs += [(df, f"{base}/edges/{etype}") for etype, df in graph.edges.items()]
+        if not jobs:
+            return
+        with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
+            for future in [pool.submit(df.write.mode("errorifexists").parquet, path) for df, path in jobs]:
+                future.result()
 
     def publish(self, version: int) -> None:
         """Point ``CURRENT`` at a fully written version."""

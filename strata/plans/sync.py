@@ -11,10 +11,11 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.incremental import (advanced_last_id, conform, extract_changed, high_water_mark, upsert)
@@ -74,49 +75,79 @@ class StopRequested(Exception):
 
 
 def run_feeds(spark: SparkSession, root: str, store: VersionStore, run_time: dt.datetime = DEFAULT_RUN_TIME,
-              on_batch_written=None) -> DataFrame:
+              on_batch_written=None, parallel: bool = True) -> DataFrame:
     """Run every feed once, in id order; resume a run with the same ``run_time`` after a stop.
 
     Feeds already committed under this run are skipped; an unfinished batch is
     rewritten in place.  ``on_batch_written(feed)`` is called after a batch's data is
-    written and before its cursor is committed.  Returns one row per feed.
+    written and before its cursor is committed.  Feeds writing the same target run in
+    id order (their sync_ids continue each other); with ``parallel``, feeds of
+    different targets are submitted concurrently.  Returns one row per feed.
     """
     run_id = run_time.isoformat()
-    commits = store.commits()
+    commits = store.commits().cache()
     done = {r["feed_id"] for r in commits.where(F.col("run_id") == run_id).select("feed_id").collect()}
     cursors = {r["feed_id"]: (r["last_id"], r["last_fetch"]) for r in
                latest(commits, "feed_id", "committed_at").select("feed_id", "last_id", "last_fetch").collect()}
+    tops = {r["target_table"]: r["top"] for r in
+            commits.groupBy("target_table").agg(F.max("last_sync_id").alias("top")).collect()}
+    commits.unpersist()
+    groups: dict[str, list[Feed]] = {}
     for feed in read_feeds(spark, root):
-        if feed.id in done:
-            continue
-        last_id, last_fetch = cursors.get(feed.id, (feed.last_id, feed.last_fetch))
-        extracted = feed_extract(spark, root, feed, last_id, last_fetch, use_feed_cursor=False)
-        log_schema = LOG_SCHEMAS[feed.source_table_name]
-        rows = conform(extracted.select(*feed.source_columns), source_schema(feed.source_table_name))
-        store.ensure(feed.target_table, log_schema)
-        start = store.last_sync_id(feed.target_table)
-        numbered = with_sequence(rows, "id", "sync_id", start=start).select(*log_schema.fieldNames())
-        batch = f"{run_time.strftime('%Y%m%dT%H%M%S')}-feed{feed.id}"
-        store.write_batch(feed.target_table, batch, numbered)
-        if on_batch_written is not None:
-            on_batch_written(feed)
-        written = store.read_batch(feed.target_table, batch, log_schema)
-        mark = written.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n"),
-                           F.min("sync_id").alias("first"), F.max("sync_id").alias("last")).collect()[0]
-        if mark["max_id"] is None:
-            new_last_id = last_id
-        else:
-            new_last_id = mark["max_id"] if last_id is None else max(last_id, mark["max_id"])
-        store.commit({
-            "feed_id": feed.id, "run_id": run_id, "target_table": feed.target_table, "batch": batch,
-            "rows_appended": mark["n"], "first_sync_id": mark["first"], "last_sync_id": mark["last"],
-            "last_id": new_last_id, "last_fetch": run_time,
-        })
+        if feed.id not in done:
+            groups.setdefault(feed.target_table, []).append(feed)
+
+    def run_group(feeds: list[Feed]) -> None:
+        for feed in feeds:
+            cursor = cursors.get(feed.id, (feed.last_id, feed.last_fetch))
+            _run_feed(spark, root, store, feed, cursor, tops, run_time, on_batch_written)
+
+    if parallel and len(groups) > 1:
+        with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
+            for future in [pool.submit(run_group, feeds) for feeds in groups.values()]:
+                future.result()
+    else:
+        for feed in sorted((f for feeds in groups.values() for f in feeds), key=lambda f: f.id):
+            run_group([feed])
     result = store.commits().where(F.col("run_id") == run_id)
     return result.select("feed_id", "target_table", "rows_appended", "first_sync_id", "last_sync_id",
                          "last_id", "last_fetch")
 
 
+def _run_feed(spark, root, store: VersionStore, feed: Feed, cursor, tops: dict, run_time, on_batch_written) -> None:
+    """Extract, number, write and commit one feed's batch.
+
+    The batch's marks are observed while it is written, so they describe exactly the
+    rows stored, without reading them back.
+    """
+    last_id, last_fetch = cursor
+    extracted = feed_extract(spark, root, feed, last_id, last_fetch, use_feed_cursor=False)
+    log_schema = LOG_SCHEMAS[feed.source_table_name]
+    rows = conform(extracted.select(*feed.source_columns), source_schema(feed.source_table_name))
+    store.ensure(feed.target_table, log_schema)
+    start = int(tops.get(feed.target_table) or 0)
+    numbered = with_sequence(rows, "id", "sync_id", start=start).select(*log_schema.fieldNames())
+    batch = f"{run_time.strftime('%Y%m%dT%H%M%S')}-feed{feed.id}"
+    marks = Observation(f"feed{feed.id}")
+    observed = numbered.observe(marks, F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n"),
+                                F.min("sync_id").alias("first"), F.max("sync_id").alias("last"))
+    store.write_batch(feed.target_table, batch, observed)
+    mark = marks.get
+    if on_batch_written is not None:
+        on_batch_written(feed)
+    if mark["max_id"] is None:
+        new_last_id = last_id
+    else:
+        new_last_id = mark["max_id"] if last_id is None else max(last_id, mark["max_id"])
+    store.commit({
+        "feed_id": feed.id, "run_id": run_time.isoformat(), "target_table": feed.target_table, "batch": batch,
+        "rows_appended": mark["n"], "first_sync_id": mark["first"], "last_sync_id": mark["last"],
+        "last_id": new_last_id, "last_fetch": run_time,
+    })
+    if mark["last"] is not None:
+        tops[feed.target_table] = mark["last"]
+
+
 def sync_all_feeds(spark: SparkSession, root: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
                    store_root: str | None = None) -> DataFrame:
     """Run every configured feed once into a version store and report each feed's batch and new cursor."""
@@ -140,7 +171,8 @@ def sync_restart_after_stop(spark: SparkSession, root: str, run_time: dt.datetim
             raise StopRequested(f"stopped after the data write of feed {feed.id}")
 
     try:
-        run_feeds(spark, root, store, run_time, on_batch_written=stop_once)
+        # Sequential, so "the n-th feed" is the n-th in id order.
+        run_feeds(spark, root, store, run_time, on_batch_written=stop_once, parallel=False)
     except StopRequested:
         pass
     return run_feeds(spark, root, store, run_time)

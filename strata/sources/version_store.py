@@ -3,7 +3,7 @@
 Layout under a store root (a shared folder)::
 
     logs/<table>/batch=<name>/part-*.parquet   one partition per appended batch
-    commits/part-*.parquet                       commit log: one row per finished feed run
+    commits/<feed>-<run>-<uuid>/part-*.parquet   commit log: one folder per finished feed run
 
 A batch becomes visible only once its commit row exists, and readers read only
 committed partitions.  A retry of an unfinished batch overwrites the same partition,
@@ -15,12 +15,13 @@ earlier cursors stay readable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import path_exists
+from strata.session import list_dir, path_exists
 
 INITIAL_BATCH = "init"
 
@@ -85,15 +86,20 @@ class VersionStore:
 
     # -- commits / cursors
     def commits(self) -> DataFrame:
-        if not path_exists(self.spark, self.commit_path):
+        if not list_dir(self.spark, self.commit_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commit_path}/*")
 
     def commit(self, record: dict) -> None:
-        """Append one commit row, making its batch visible and advancing the feed's cursor."""
+        """Write one commit row, making its batch visible and advancing the feed's cursor.
+
+        Every commit gets its own folder, so concurrent feeds never share a job's
+        temporary output directory, and a half-written commit is never listed.
+        """
         row = {**record, "committed_at": dt.datetime.now()}
+        name = f"{row.get('feed_id')}-{row.get('run_id')}-{uuid.uuid4().hex}".replace(":", "")
         self.spark.createDataFrame([tuple(row.get(f.name) for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.commit_path)
+            .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_path}/{name}")
 
     def last_sync_id(self, table: str) -> int:
         """Greatest sync_id committed to ``table`` (0 when none), read from the commit log, not the data."""
