@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.incremental import (advanced_last_id, conform, extract_changed, high_water_mark, upsert)
@@ -117,8 +117,8 @@ def run_feeds(spark: SparkSession, root: str, store: VersionStore, run_time: dt.
 def _run_feed(spark, root, store: VersionStore, feed: Feed, cursor, tops: dict, run_time, on_batch_written) -> None:
     """Extract, number, write and commit one feed's batch.
 
-    The batch's marks are observed while it is written, so they describe exactly the
-    rows stored, without reading them back.
+    The batch's marks are aggregated from the stored partition (only ``id`` and
+    ``sync_id`` are read), so they describe exactly the rows written.
     """
     last_id, last_fetch = cursor
     extracted = feed_extract(spark, root, feed, last_id, last_fetch, use_feed_cursor=False)
@@ -128,13 +128,12 @@ def _run_feed(spark, root, store: VersionStore, feed: Feed, cursor, tops: dict,
     start = int(tops.get(feed.target_table) or 0)
     numbered = with_sequence(rows, "id", "sync_id", start=start).select(*log_schema.fieldNames())
     batch = f"{run_time.strftime('%Y%m%dT%H%M%S')}-feed{feed.id}"
-    marks = Observation(f"feed{feed.id}")
-    observed = numbered.observe(marks, F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n"),
-                                F.min("sync_id").alias("first"), F.max("sync_id").alias("last"))
-    store.write_batch(feed.target_table, batch, observed)
-    mark = marks.get
+    store.write_batch(feed.target_table, batch, numbered)
     if on_batch_written is not None:
         on_batch_written(feed)
+    written = store.read_batch(feed.target_table, batch, log_schema)
+    mark = written.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n"),
+                       F.min("sync_id").alias("first"), F.max("sync_id").alias("last")).collect()[0]
     if mark["max_id"] is None:
         new_last_id = last_id
     else:

@@ -10,8 +10,8 @@ files cannot be split, so writers should produce many files rather than one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.incremental import conform
@@ -43,11 +43,15 @@ READ_OPTIONS = {
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as a headed CSV folder, replacing any previous one; returns the rows written.
 
-    The row count is observed during the write itself, so the data is not read twice.
+    The rows are persisted (memory, spilling to disk) while they are written, so the
+    count that follows reads the persisted blocks instead of recomputing the plan.
     """
-    observation = Observation("csv_rows")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**WRITE_OPTIONS).mode("overwrite").csv(path)
-    return int(observation.get["rows"])
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored.write.options(**WRITE_OPTIONS).mode("overwrite").csv(path)
+        return stored.count()
+    finally:
+        stored.unpersist()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
