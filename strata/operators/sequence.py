@@ -11,6 +11,9 @@ is broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +22,12 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 
 
 def with_sequence(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, _persisted: list | None = None) -> DataFrame:
     """Add ``seq_col`` = ``start`` + 1-based rank of the row by ascending ``order_col``, NULLs last.
 
     Ranks are dense (``start+1 .. start+n``); equal keys get distinct, consecutive
-    numbers in an unspecified order.
+    numbers in an unspecified order.  The range-partitioned rows stay persisted for
+    the numbering pass; use ``sequenced`` to release them after a write.
     """
     spark = df.sparkSession
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -36,6 +40,8 @@ def with_sequence(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if _persisted is not None:
+        _persisted.append(ranged)
     counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], start
     for part, count in counts:
@@ -49,3 +55,15 @@ def with_sequence(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
         seq_col, F.col("_offset") + F.col("_pos") + F.lit(1)
     )
     return numbered.select(*df.columns, seq_col)
+
+
+@contextmanager
+def sequenced(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
+              num_partitions: int | None = None) -> Iterator[DataFrame]:
+    """``with_sequence`` whose persisted blocks are released when the block ends (write inside it)."""
+    persisted: list = []
+    try:
+        yield with_sequence(df, order_col, seq_col, start, num_partitions, _persisted=persisted)
+    finally:
+        for cached in persisted:
+            cached.unpersist()

@@ -354,7 +354,10 @@ def version_churn_stats(spark: SparkSession, root: str) -> DataFrame:
         log = read_table(spark, root, t)
         content = [c for c in log.columns if c != "sync_id"]
         # Each group of equal content (NULL equal to NULL) holds one original and n-1 replays.
-        replays = log.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).agg(
+        # Rows are grouped by a SHA-256 of their canonical JSON, so long text columns are
+        # not shuffled; NULL members are omitted, which keeps NULL equal to NULL.
+        fingerprint = F.sha2(F.to_json(F.struct(*content)), 256)
+        replays = log.groupBy(fingerprint.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.sum(F.col("_n") - 1).alias("replays"))
         per_id = log.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_v")).agg(
             F.count(F.lit(1)).alias("ids"), F.max("_v").alias("max_versions"))

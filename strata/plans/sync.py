@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.incremental import (advanced_last_id, conform, extract_changed, high_water_mark, upsert)
 from strata.operators.quality import dangling_references, duplicate_keys
-from strata.operators.sequence import with_sequence
+from strata.operators.sequence import sequenced
 from strata.operators.snapshot import latest
 from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_SCHEMAS, LOG_TABLES, source_schema, type_name
@@ -126,9 +126,9 @@ def _run_feed(spark, root, store: VersionStore, feed: Feed, cursor, tops: dict,
     rows = conform(extracted.select(*feed.source_columns), source_schema(feed.source_table_name))
     store.ensure(feed.target_table, log_schema)
     start = int(tops.get(feed.target_table) or 0)
-    numbered = with_sequence(rows, "id", "sync_id", start=start).select(*log_schema.fieldNames())
     batch = f"{run_time.strftime('%Y%m%dT%H%M%S')}-feed{feed.id}"
-    store.write_batch(feed.target_table, batch, numbered)
+    with sequenced(rows, "id", "sync_id", start=start) as numbered:
+        store.write_batch(feed.target_table, batch, numbered.select(*log_schema.fieldNames()))
     if on_batch_written is not None:
         on_batch_written(feed)
     written = store.read_batch(feed.target_table, batch, log_schema)
@@ -257,11 +257,11 @@ def append_versions(spark: SparkSession, root: str, since: str = APPEND_SINCE,
     log = read_table(spark, root, "users_questions")
     top = log.agg(F.max("sync_id")).collect()[0][0] or 0
     batch = latest(log.where(F.col("updated_at") >= F.lit(since).cast("date"))).drop("sync_id")
-    numbered = with_sequence(batch, "id", "sync_id", start=top)
     schema = LOG_SCHEMAS["users_questions"]
     store = VersionStore(spark, store_root or fresh_dir(spark, "append"))
     name = f"since-{since}"
-    store.write_batch("users_questions", name, numbered.select(*schema.fieldNames()))
+    with sequenced(batch, "id", "sync_id", start=top) as numbered:
+        store.write_batch("users_questions", name, numbered.select(*schema.fieldNames()))
     return store.read_batch("users_questions", name, schema)
 
 

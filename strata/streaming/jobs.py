@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.graph import Graph
-from strata.operators.sequence import with_sequence
+from strata.operators.sequence import sequenced
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import EDGES_ANSWERS_SQL
@@ -131,8 +131,8 @@ def stream_sync_append(spark: SparkSession, root: str, work: str | None = None,
         if store.commits().where(F.col("run_id") == run_id).limit(1).count():
             return
         start = store.last_sync_id("users_papers")
-        numbered = with_sequence(batch, "id", "sync_id", start=start).select(*log_schema.fieldNames())
-        store.write_batch("users_papers", run_id, numbered)
+        with sequenced(batch, "id", "sync_id", start=start) as numbered:
+            store.write_batch("users_papers", run_id, numbered.select(*log_schema.fieldNames()))
         mark = store.read_batch("users_papers", run_id, log_schema).agg(
             F.count(F.lit(1)).alias("n"), F.min("sync_id").alias("first"), F.max("sync_id").alias("last")).collect()[0]
         store.commit({"feed_id": 0, "run_id": run_id, "target_table": "users_papers", "batch": run_id,
