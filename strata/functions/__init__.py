@@ -4,10 +4,11 @@ from strata.functions.expressions import (
     as_text,
     json_member,
     json_member_kind,
+    ntz_literal,
     path_name,
     seeded_bucket,
     text_or,
     unit_hash,
 )
 
-__all__ = ["as_text", "json_member", "json_member_kind", "path_name", "seeded_bucket", "text_or", "unit_hash"]
+__all__ = ["as_text", "json_member", "json_member_kind", "ntz_literal", "path_name", "seeded_bucket", "text_or", "unit_hash"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +82,11 @@ def seeded_bucket(seed: str, key: str | Column, n: str | Column) -> Column:
     return F.pmod(h, _col(n).cast("bigint"))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no session or machine time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def unit_hash(seed: int, *cols: str | Column) -> Column:
     """A deterministic pseudo-random number in ``[0, 1)`` from a seed and columns."""
     h = F.xxhash64(F.lit(seed), *[_col(c) for c in cols])

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions import ntz_literal
+
 
 def changed_since(source: DataFrame, last_id: int | None, last_fetch: dt.datetime | None,
                   id_col: str = "id", time_col: str = "updated_at") -> Column:
@@ -26,7 +28,7 @@ def changed_since(source: DataFrame, last_id: int | None, last_fetch: dt.datetim
     if last_fetch is None:
         time_test = F.lit(True)
     else:
-        bound = F.lit(last_fetch).cast("timestamp_ntz")
+        bound = ntz_literal(last_fetch)
         time_test = F.col(time_col).cast("timestamp_ntz") > bound
     return id_test | time_test
 

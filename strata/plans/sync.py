@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import ntz_literal
 from strata.operators.incremental import (advanced_last_id, conform, extract_changed, high_water_mark, upsert)
 from strata.operators.quality import dangling_references, duplicate_keys
 from strata.operators.sequence import sequenced
@@ -291,7 +292,7 @@ def advance_cursor(spark: SparkSession, root: str, run_time: dt.datetime = DEFAU
     cursors = config.join(marks, config["id"] == marks["feed_id"], "left").select(
         "id", "source_db", "source_table_name",
         advanced_last_id(F.col("last_id"), F.coalesce("mark", F.lit(0))).alias("last_id"),
-        F.lit(run_time).cast("timestamp_ntz").alias("last_fetch"),
+        ntz_literal(run_time).alias("last_fetch"),
     )
     path = cursor_log or f"{fresh_dir(spark, 'cursors')}/log"
     cursors.withColumn("run_id", F.lit(run_time.isoformat())).write.mode("append").parquet(path)
