@@ -109,7 +109,7 @@ def concept_assignment(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SE
     return assigned.select("question_kind", "question_id", "concept")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 
 NODES_USER_SQL = f"""

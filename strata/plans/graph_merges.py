@@ -62,7 +62,7 @@ def merge_takes_incremental(spark: SparkSession, root: str, cutoff: str = HISTOR
     return graph.edges["takes"].select(*edu.TAKES_PROPS_OUT)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 MERGE_NODES_INCREMENTAL_SQL = f"""
 WITH old AS (

@@ -212,7 +212,7 @@ def assign_concepts(questions: DataFrame, concepts: DataFrame, seed: str = ASSIG
     return picks.join(numbered, "_number").drop("_number")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 FILED_SQL = """(
   SELECT id, problem AS content, question_type, difficulty,

@@ -83,7 +83,7 @@ def active_papers(spark: SparkSession, root: str) -> DataFrame:
     return live(latest_table(spark, root, "papers"))
 
 
-# --- reference SQL (DuckDB, tables as views under their names), written in aggregate-and-self-join
+# --- the same results stated in SQL (DuckDB, tables as views under their names), in aggregate-and-self-join
 # form so it does not share the window formulation above. ------------------------------------------
 
 

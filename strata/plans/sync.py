@@ -369,7 +369,7 @@ def log_compaction(spark: SparkSession, root: str, dest: str | None = None) -> D
     return spark.read.parquet(target)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 
 SYNC_CONFIG_SCAN_SQL = "SELECT * FROM configuration ORDER BY id"

@@ -107,7 +107,7 @@ def co_attempt_pairs(spark: SparkSession, root: str, min_shared: int = CO_ATTEMP
     return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), F.col("shared").alias("shared_papers"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 
 ONE_HOP_NEIGHBORS_SQL = f"""

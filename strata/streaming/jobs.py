@@ -253,7 +253,7 @@ def stream_attempt_status_counts(spark: SparkSession, root: str, work: str | Non
     return totals.where(F.col("attempts") > 0)
 
 
-# --- reference SQL (DuckDB): the state after the whole table has arrived -------------------------------
+# --- the state after the whole table has arrived, stated in SQL (DuckDB) ------------------------------
 
 
 STREAM_LATEST_RESPONSES_SQL = f"SELECT * FROM {_l('users_questions')}"

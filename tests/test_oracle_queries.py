@@ -94,7 +94,7 @@ def _normalise(name: str, rows: Counter) -> Counter:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_sql_statement(spark, data_dir, name, folder):
     fn, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     got = _normalise(name, oracle.spark_rows(fn(spark, root)))
