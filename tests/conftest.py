@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from strata.session import build_session  # noqa: E402
+from strata.session import build_session
 
 
 @pytest.fixture(scope="session")
