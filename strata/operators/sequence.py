@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def with_sequence(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
+def with_sequence(df: DataFrame, order_col: str | list[str], seq_col: str, start: int = 0,
                   num_partitions: int | None = None, _persisted: list | None = None) -> DataFrame:
     """Add ``seq_col`` = ``start`` + 1-based rank of the row by ascending ``order_col``, NULLs last.
 
+    ``order_col`` may list several columns (lexicographic order).
+
     Ranks are dense (``start+1 .. start+n``); equal keys get distinct, consecutive
     numbers in an unspecified order.  The range-partitioned rows stay persisted for
     the numbering pass; use ``sequenced`` to release them after a write.
@@ -32,7 +34,8 @@ def with_sequence(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
     spark = df.sparkSession
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    order: list[Column] = [F.col(order_col).asc_nulls_last(), tiebreak.asc()]
+    keys = [order_col] if isinstance(order_col, str) else list(order_col)
+    order: list[Column] = [F.col(k).asc_nulls_last() for k in keys] + [tiebreak.asc()]
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -67,3 +70,28 @@ def sequenced(df: DataFrame, order_col: str, seq_col: str, start: int = 0,
     finally:
         for cached in persisted:
             cached.unpersist()
+
+
+def with_neighbour(df: DataFrame, key: str, order: str, columns: list[str], offset: int,
+                   prefix: str) -> DataFrame:
+    """Attach columns of the row ``offset`` places away within the same ``key``, by ``order``.
+
+    ``offset=-1`` gives the previous row (like ``lag``), ``+1`` the next (like ``lead``);
+    the attached columns are NULL and ``{prefix}exists`` false when there is none.
+    Rows are numbered by (key, order) with ``with_sequence`` and joined to their
+    neighbour on the unique number, so no per-key window exists and one key holding a
+    large share of the rows costs no more than any other.
+    """
+    numbered = with_sequence(df, [key, order], "_seq")
+    neighbour = numbered.select(
+        (F.col("_seq") - F.lit(offset)).alias("_seq"), F.col(key).alias("_nkey"), F.lit(True).alias("_found"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+    )
+    joined = numbered.join(neighbour, "_seq", "left")
+    # NULL keys form one group, as in a window; _found tells a missing neighbour from a NULL key.
+    same = F.coalesce(F.col("_found"), F.lit(False)) & F.col("_nkey").eqNullSafe(F.col(key))
+    return joined.select(
+        *df.columns,
+        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns],
+        same.alias(f"{prefix}exists"),
+    )

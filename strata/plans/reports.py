@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import json_member_kind
+from strata.operators.sequence import with_neighbour
 from strata.operators.snapshot import latest
 from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_TABLES
@@ -206,21 +207,20 @@ PROFILE_FIELDS = ("email", "name", "phone", "promote_activated", "school", "scho
 
 
 def user_field_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Profile fields that changed between consecutive versions of each user, with old and new text."""
-    users = read_table(spark, root, "users").where(F.col("id").isNotNull())
-    window = Window.partitionBy("id").orderBy("sync_id")
-    prev = users.select(
-        "id", "sync_id",
-        *[F.col(f).cast("string").alias(f"new_{f}") for f in PROFILE_FIELDS],
-        *[F.lag(F.col(f).cast("string")).over(window).alias(f"old_{f}") for f in PROFILE_FIELDS],
-        F.lag("sync_id").over(window).alias("_prev"),
-    ).where(F.col("_prev").isNotNull())
+    """Profile fields that changed between consecutive versions of each user, with old and new text.
+
+    The previous version comes from ``with_neighbour`` (a join on a global (id, sync_id)
+    sequence), not a per-id window, so a user with a huge history is not one task.
+    """
+    users = read_table(spark, root, "users").where(F.col("id").isNotNull()).select(
+        "id", "sync_id", *[F.col(f).cast("string").alias(f) for f in PROFILE_FIELDS])
+    paired = with_neighbour(users, "id", "sync_id", list(PROFILE_FIELDS), -1, "old_").where("old_exists")
     changes = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old_value"), F.col(f"new_{f}").alias("new_value"),
-                 (~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}"))).alias("changed"))
+        F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old_value"), F.col(f).alias("new_value"),
+                 (~F.col(f"old_{f}").eqNullSafe(F.col(f))).alias("changed"))
         for f in PROFILE_FIELDS
     ])
-    exploded = prev.select("id", "sync_id", F.explode(changes).alias("c")).where("c.changed")
+    exploded = paired.select("id", "sync_id", F.explode(changes).alias("c")).where("c.changed")
     return exploded.select("id", "sync_id", "c.field", "c.old_value", "c.new_value")
 
 
@@ -237,11 +237,16 @@ WITH v AS (
 
 
 def users_history_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Validity interval of every user version in sync order: the next version's sync_id, and whether it is current."""
-    users = read_table(spark, root, "users").where(F.col("id").isNotNull())
-    nxt = F.lead("sync_id").over(Window.partitionBy("id").orderBy("sync_id"))
-    return users.select("id", "sync_id", nxt.alias("next_sync_id"), "email", "name", "updated_at").select(
-        "id", "sync_id", "next_sync_id", F.col("next_sync_id").isNull().alias("is_current"),
+    """Validity interval of every user version in sync order: the next version's sync_id, and whether it is current.
+
+    The next version comes from a join on a global (id, sync_id) sequence rather than a
+    per-id window, so one id with a very long history does not become one task.
+    """
+    users = read_table(spark, root, "users").where(F.col("id").isNotNull()).select(
+        "id", "sync_id", "email", "name", "updated_at")
+    paired = with_neighbour(users, "id", "sync_id", ["sync_id"], 1, "next_")
+    return paired.select(
+        "id", "sync_id", F.col("next_sync_id"), (~F.col("next_exists")).alias("is_current"),
         "email", "name", "updated_at",
     )
 

@@ -178,3 +178,21 @@ def test_concept_assignment_repeats_across_runs(spark, sf001):
     a = Counter(graph_jobs.concept_assignment(spark, sf001).collect())
     b = Counter(graph_jobs.concept_assignment(spark, sf001).collect())
     assert a == b
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from([1, 1, 1, 2, 3, None]), max_size=30), st.integers(1, 4))
+def test_neighbour_join_equals_lag_and_lead(spark, keys, parts):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.sequence import with_neighbour
+
+    df = spark.createDataFrame([(k, i + 1, f"v{i}") for i, k in enumerate(keys)], "id long, sync_id long, v string")
+    w = Window.partitionBy("id").orderBy("sync_id")
+    want = {(r["sync_id"], r["p"], r["n"]) for r in
+            df.select("sync_id", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()}
+    prev = with_neighbour(df.repartition(parts), "id", "sync_id", ["v"], -1, "p_")
+    both = with_neighbour(prev, "id", "sync_id", ["v"], 1, "n_")
+    got = {(r["sync_id"], r["p_v"], r["n_v"]) for r in both.collect()}
+    assert got == want
