@@ -204,8 +204,9 @@ def merge_edges(graph: Graph, etype: str, rows: DataFrame, src, dst, props: Sequ
     )
     edges = edges.withColumn("_eid", _edge_id(etype, props, undirected))
     if undirected:
-        # When a batch holds both directions of one edge, keep the one from the smaller src.
-        edges = edges.withColumn("_r", F.row_number().over(
+        # Identical rows collapse first, so each edge id keeps at most its two directions;
+        # when a batch holds both, keep the one from the smaller src.
+        edges = edges.distinct().withColumn("_r", F.row_number().over(
             Window.partitionBy("_eid").orderBy("src"))
         ).where("_r = 1").drop("_r")
     else:
