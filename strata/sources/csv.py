@@ -5,7 +5,9 @@ field as NULL.  Here fields are quoted and escaped with a double quote, white sp
 kept, NULL is written as an empty unquoted field and the empty string as ``""``; the
 reader uses a sentinel ``nullValue`` so only the unquoted empty field becomes NULL, and
 ``multiLine`` so quoted newlines (LF or CR LF) stay inside their field.  Multi-line
-files cannot be split, so writers should produce many files rather than one.
+files cannot be split, so writers should produce many files rather than one.  A field
+consisting of exactly U+0001 (the sentinel) would read back as NULL, and NUL characters
+are not supported.
 """
 
 from __future__ import annotations

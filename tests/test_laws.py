@@ -196,3 +196,19 @@ def test_neighbour_join_equals_lag_and_lead(spark, keys, parts):
     both = with_neighbour(prev, "id", "sync_id", ["v"], 1, "n_")
     got = {(r["sync_id"], r["p_v"], r["n_v"]) for r in both.collect()}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",),
+                                                                     blacklist_characters="\x00\x01"),
+                                             max_size=12)), max_size=12))
+def test_csv_round_trips_any_text(spark, values):
+    import tempfile
+
+    from strata.sources.csv import read_csv, write_csv
+
+    df = spark.createDataFrame(list(enumerate(values)), "k int, t string")
+    path = tempfile.mkdtemp(prefix="csv-law-") + "/out"
+    write_csv(df.repartition(2), path)
+    back = {int(r["k"]): r["t"] for r in read_csv(spark, path).collect()}
+    assert back == dict(enumerate(values))
