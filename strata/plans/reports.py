@@ -25,6 +25,12 @@ def _latest(spark: SparkSession, root: str, name: str) -> DataFrame:
     return latest(read_table(spark, root, name))
 
 
+def exact_mean(c: str):
+    """Mean as exact sum over count: the integer or decimal sum is exact, so the result does not
+    depend on how rows were partitioned, unlike a running sum of doubles.  NULL when no value."""
+    return F.sum(c).cast("double") / F.count(c).cast("double")
+
+
 def paper_score_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per paper: attempts, distinct students, scored attempts and the mean, min and max score."""
     up = _latest(spark, root, "users_papers").where(F.col("paper_id").isNotNull())
@@ -32,7 +38,7 @@ def paper_score_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.countDistinct("user_id").alias("students"),
         F.count("score").alias("scored"),
-        F.avg("score").cast("double").alias("avg_score"),
+        exact_mean("score").alias("avg_score"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
@@ -40,7 +46,7 @@ def paper_score_summary(spark: SparkSession, root: str) -> DataFrame:
 
 PAPER_SCORE_SUMMARY_SQL = f"""
 SELECT paper_id, count(*) AS attempts, count(DISTINCT user_id) AS students, count(score) AS scored,
-       avg(CAST(score AS DOUBLE)) AS avg_score, min(score) AS min_score, max(score) AS max_score
+       CAST(sum(score) AS DOUBLE) / count(score) AS avg_score, min(score) AS min_score, max(score) AS max_score
 FROM {_l('users_papers')} WHERE paper_id IS NOT NULL GROUP BY paper_id
 """
 
@@ -53,14 +59,14 @@ def question_response_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.countDistinct("user_id").alias("students"),
         scored.alias("scored"),
-        F.avg("score").cast("double").alias("mean_score"),
+        exact_mean("score").alias("mean_score"),
         (F.count(F.when(F.col("score") == 0, 1)) / F.when(scored > 0, scored)).cast("double").alias("zero_share"),
     )
 
 
 QUESTION_RESPONSE_STATS_SQL = f"""
 SELECT question_id, count(*) AS responses, count(DISTINCT user_id) AS students, count(score) AS scored,
-       avg(score) AS mean_score,
+       CAST(sum(score) AS DOUBLE) / count(score) AS mean_score,
        CASE WHEN count(score) > 0 THEN count(CASE WHEN score = 0 THEN 1 END) / count(score) END AS zero_share
 FROM {_l('users_questions')} WHERE question_id IS NOT NULL GROUP BY question_id
 """
