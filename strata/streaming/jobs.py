@@ -158,7 +158,8 @@ def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None
     logs, finds the responses it affects (new response versions, and responses whose
     answer got a new version), recomputes exactly their edges against static User and
     exam Question nodes, and records them, or a tombstone when a response no longer
-    yields an edge.  The edge set is the newest record per response.
+    yields an edge.  The edge set is the newest record per response.  The change logs
+    are scanned each micro-batch but filtered to the affected keys before any shuffle.
     """
     work = work or fresh_dir(spark, "stream-answers")
     uq_schema, ans_schema = LOG_SCHEMAS["users_questions"], LOG_SCHEMAS["answers"]
@@ -177,12 +178,17 @@ def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None
         ans_new = batch.where(F.col("_table") == "answers").select("ans.*")
         uq_log.write(uq_new, epoch)
         ans_log.write(ans_new, epoch)
-        responses = latest(uq_log.read().where(F.col("epoch") <= epoch).drop("epoch"))
-        answers = latest(ans_log.read().where(F.col("epoch") <= epoch).drop("epoch"))
+        uq_all = uq_log.read().where(F.col("epoch") <= epoch).drop("epoch")
+        ans_all = ans_log.read().where(F.col("epoch") <= epoch).drop("epoch")
+        # Affected responses: new response versions, and responses with any version pointing
+        # at an answer that got a new version.  Both key sets are small per micro-batch, so
+        # the logs are semi-joined to them before the per-id latest: only affected rows shuffle.
         touched_answers = ans_new.select(F.col("id").alias("answer_id")).distinct()
         affected = uq_new.select("id").unionByName(
-            responses.join(touched_answers, "answer_id", "left_semi").select("id")).distinct()
-        current = responses.join(affected, "id", "left_semi")
+            uq_all.join(F.broadcast(touched_answers), "answer_id", "left_semi").select("id")).distinct()
+        current = latest(uq_all.join(affected, "id", "left_semi"))
+        needed = current.select(F.col("answer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        answers = latest(ans_all.join(needed, "id", "left_semi"))
         rows = edu.answers_rows_from(current, answers)
         edges = rows.join(users, "user_id", "left_semi").join(questions, "question_id", "left_semi")
         edge_records = edges.withColumn("response_id", F.col("id").cast("bigint")).withColumn("present", F.lit(True))
