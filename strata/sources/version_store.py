@@ -86,9 +86,11 @@ class VersionStore:
 
     # -- commits / cursors
     def commits(self) -> DataFrame:
-        if not list_dir(self.spark, self.commit_path):
+        folders = [f"{self.commit_path}/{name}" for name in list_dir(self.spark, self.commit_path)
+                   if not name.startswith(("_", "."))]
+        if not folders:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commit_path}/*")
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*folders)
 
     def commit(self, record: dict) -> None:
         """Write one commit row, making its batch visible and advancing the feed's cursor.
