@@ -1,0 +1,111 @@
+"""Keyed state for the answers-edge stream: response versions routed to answers, answers joined in state.
+
+Two stateful operators, each keyed so that no key holds more than a few rows:
+
+1. ``route_responses`` (key: response id) keeps each response's current version and,
+   when a newer one arrives, emits a ``remove`` to the answer it pointed at and a
+   ``put`` to the answer it points at now.
+2. ``join_answers`` (key: answer id) keeps the answer's newest version and the
+   responses currently pointing at it, and emits an edge record (or a tombstone) for
+   every response whose edge may have changed.
+
+Per response, the edge record with the greatest ``(response_version, present,
+answer_version)`` wins: a newer response version always wins, at one version a present
+edge beats the tombstone its old answer group emitted, and answer versions only break
+ties within one answer group, where they are comparable.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+ROUTE_STATE = "sync_id long, answer_id long"
+DELTA_SCHEMA = ("answer_id long, response_id long, op string, version long, user_id long, question_id long, "
+                "score int")
+JOIN_STATE = "answer_version long, writing string, has_answer boolean, responses string"
+RECORD_SCHEMA = ("response_id long, response_version long, answer_version long, present boolean, user_id long, "
+                 "question_id long, writing string, score int")
+
+
+def _none(value):
+    """A plain Python int (or None) from a pandas cell, so it can be stored as JSON state."""
+    return None if pd.isna(value) else int(value)
+
+
+def _text(value):
+    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else str(value)
+
+
+def route_responses(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per response id: on a newer version, remove it from its old answer and put it to its new one."""
+    frame = pd.concat(list(batches), ignore_index=True)
+    newest = frame.loc[frame["sync_id"].idxmax()]
+    old_answer = None
+    if state.exists:
+        old_sync, old_answer = state.get
+        if newest["sync_id"] <= old_sync:
+            return
+    new_answer = _none(newest["answer_id"])
+    state.update((int(newest["sync_id"]), None if new_answer is None else int(new_answer)))
+    rows = []
+    if old_answer is not None:
+        rows.append((old_answer, key[0], "remove", int(newest["sync_id"]), None, None, None))
+    if new_answer is not None:
+        rows.append((int(new_answer), key[0], "put", int(newest["sync_id"]), _none(newest["user_id"]),
+                     _none(newest["question_id"]), _none(newest["score"])))
+    if rows:
+        yield pd.DataFrame(rows, columns=["answer_id", "response_id", "op", "version", "user_id", "question_id",
+                                          "score"]).astype({"user_id": "Int64", "question_id": "Int64",
+                                                            "score": "Int32"})
+
+
+def join_answers(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per answer id: apply answer versions and response deltas, then emit records of touched responses."""
+    frame = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        answer_version, writing, has_answer, encoded = state.get
+        responses = {int(k): v for k, v in json.loads(encoded).items()}
+    else:
+        answer_version, writing, has_answer, responses = -1, None, False, {}
+    touched: dict[int, int] = {}
+    answers = frame[frame["kind"] == "answer"]
+    answer_changed = False
+    if len(answers):
+        newest = answers.loc[answers["version"].idxmax()]
+        if int(newest["version"]) > answer_version:
+            answer_version, writing, has_answer = int(newest["version"]), _text(newest["writing"]), True
+            answer_changed = True
+    deltas = frame[frame["kind"] == "response"].sort_values(["version", "op"], ascending=[True, False])
+    for row in deltas.itertuples(index=False):
+        rid, version = int(row.response_id), int(row.version)
+        current = responses.get(rid)
+        if current is not None and current[0] > version:
+            continue
+        if row.op == "remove":
+            if current is not None and current[0] < version:
+                responses.pop(rid)
+                touched[rid] = version
+        else:
+            responses[rid] = [version, _none(row.user_id), _none(row.question_id), _none(row.score)]
+            touched[rid] = version
+    if answer_changed:
+        for rid, (version, *_rest) in responses.items():
+            touched.setdefault(rid, version)
+    state.update((answer_version, writing, has_answer, json.dumps({str(k): v for k, v in responses.items()})))
+    rows = []
+    for rid, version in touched.items():
+        entry = responses.get(rid)
+        if entry is None:
+            rows.append((rid, version, answer_version, False, None, None, None, None))
+        else:
+            present = bool(has_answer)
+            rows.append((rid, entry[0], answer_version, present, entry[1], entry[2], writing if present else None,
+                         entry[3]))
+    if rows:
+        yield pd.DataFrame(rows, columns=["response_id", "response_version", "answer_version", "present",
+                                          "user_id", "question_id", "writing", "score"]).astype(
+            {"user_id": "Int64", "question_id": "Int64", "score": "Int32"})

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.functions import text_or
 from strata.operators.graph import Graph
 from strata.operators.sequence import sequenced
 from strata.operators.snapshot import latest
@@ -19,6 +20,7 @@ from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_SCHEMAS
 from strata.session import fresh_dir, path_exists
 from strata.sources.version_store import VersionStore
+from strata.streaming import answers_state
 
 
 def log_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
@@ -145,72 +147,63 @@ def stream_sync_append(spark: SparkSession, root: str, work: str | None = None,
 
 # --- answers edges kept current ----------------------------------------------------------------------
 
-EDGE_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("present", T.BooleanType()),
-    *[T.StructField(c, T.StringType()) for c in ("id", "user_id", "question_id", "writing", "score")],
+RECORD_STRUCT = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("response_version", T.LongType()),
+    T.StructField("answer_version", T.LongType()), T.StructField("present", T.BooleanType()),
+    T.StructField("user_id", T.LongType()), T.StructField("question_id", T.LongType()),
+    T.StructField("writing", T.StringType()), T.StructField("score", T.IntegerType()),
 ])
 
 
 def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None, files_per_trigger=None) -> DataFrame:
-    """answers edges kept current while responses and answers stream in.
-
-    Both logs arrive on one stream.  Each micro-batch appends its versions to two change
-    logs, finds the responses it affects (new response versions, and responses whose
-    answer got a new version), recomputes exactly their edges against static User and
-    exam Question nodes, and records them, or a tombstone when a response no longer
-    yields an edge.  The edge set is the newest record per response.  The change logs
-    are scanned each micro-batch but filtered to the affected keys before any shuffle.
+    """answers edges kept current while responses and answers stream in, with all state in the state store.
+
+    A first query keyed by response id keeps each response's current version and
+    routes remove/put deltas to the old and new answer id (through an exactly-once
+    file sink).  A second query keyed by answer id unions those deltas with the answer
+    stream, keeps the newest answer and the responses pointing at it, and emits an edge
+    record or tombstone per touched response.  No micro-batch rescans a log.  The edge
+    set is, per response, the winning record (see ``answers_state``) whose User and exam
+    Question nodes exist.
     """
     work = work or fresh_dir(spark, "stream-answers")
-    uq_schema, ans_schema = LOG_SCHEMAS["users_questions"], LOG_SCHEMAS["answers"]
-    uq_log = EpochLog(spark, f"{work}/users_questions", uq_schema)
-    ans_log = EpochLog(spark, f"{work}/answers", ans_schema)
-    edges_log = EpochLog(spark, f"{work}/edges", EDGE_SCHEMA)
+    responses = log_stream(spark, root, "users_questions", files_per_trigger=files_per_trigger).where(
+        F.col("id").isNotNull()).select("id", "sync_id", "user_id", "question_id", "answer_id", "score")
+    deltas = responses.groupBy("id").applyInPandasWithState(
+        answers_state.route_responses, answers_state.DELTA_SCHEMA, answers_state.ROUTE_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    run_to_end(deltas.writeStream.format("parquet").option("path", f"{work}/deltas"), f"{work}/checkpoint-route")
+
+    routed = spark.readStream.schema(answers_state.DELTA_SCHEMA).parquet(f"{work}/deltas")
+    answers = log_stream(spark, root, "answers", files_per_trigger=files_per_trigger).where(F.col("id").isNotNull())
+    null_text = F.lit(None).cast("string")
+    both = routed.select(
+        "answer_id", F.lit("response").alias("kind"), "response_id", "op", "version", "user_id", "question_id",
+        "score", null_text.alias("writing"),
+    ).unionByName(answers.select(
+        F.col("id").alias("answer_id"), F.lit("answer").alias("kind"), F.lit(None).cast("long").alias("response_id"),
+        null_text.alias("op"), F.col("sync_id").alias("version"), F.lit(None).cast("long").alias("user_id"),
+        F.lit(None).cast("long").alias("question_id"), F.lit(None).cast("int").alias("score"), "writing",
+    ))
+    records = both.groupBy("answer_id").applyInPandasWithState(
+        answers_state.join_answers, answers_state.RECORD_SCHEMA, answers_state.JOIN_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    log = EpochLog(spark, f"{work}/records", RECORD_STRUCT)
+    run_to_end(records.writeStream.foreachBatch(lambda df, epoch: log.write(df, epoch)), f"{work}/checkpoint-join")
+
     src = edu.Sources.read(spark, root, ("users", "papers", "questions"))
     graph = edu.load_question_nodes(edu.load_papers(edu.load_users(Graph(), src), src), src)
     users = graph.nodes["User"].select(F.col("id").alias("user_id")).distinct()
     questions = graph.nodes["Question"].where(F.col("paper_id").isNotNull()).select(
         F.col("id").alias("question_id")).distinct()
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        uq_new = batch.where(F.col("_table") == "users_questions").select("uq.*")
-        ans_new = batch.where(F.col("_table") == "answers").select("ans.*")
-        uq_log.write(uq_new, epoch)
-        ans_log.write(ans_new, epoch)
-        uq_all = uq_log.read().where(F.col("epoch") <= epoch).drop("epoch")
-        ans_all = ans_log.read().where(F.col("epoch") <= epoch).drop("epoch")
-        # Affected responses: new response versions, and responses with any version pointing
-        # at an answer that got a new version.  Both key sets are small per micro-batch, so
-        # the logs are semi-joined to them before the per-id latest: only affected rows shuffle.
-        touched_answers = ans_new.select(F.col("id").alias("answer_id")).distinct()
-        affected = uq_new.select("id").unionByName(
-            uq_all.join(F.broadcast(touched_answers), "answer_id", "left_semi").select("id")).distinct()
-        current = latest(uq_all.join(affected, "id", "left_semi"))
-        needed = current.select(F.col("answer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        answers = latest(ans_all.join(needed, "id", "left_semi"))
-        rows = edu.answers_rows_from(current, answers)
-        edges = rows.join(users, "user_id", "left_semi").join(questions, "question_id", "left_semi")
-        edge_records = edges.withColumn("response_id", F.col("id").cast("bigint")).withColumn("present", F.lit(True))
-        tombstones = affected.join(edge_records.select(F.col("response_id").alias("id")), "id", "left_anti").select(
-            F.col("id").alias("response_id"), F.lit(False).alias("present"),
-            *[F.lit(None).cast("string").alias(c) for c in ("id", "user_id", "question_id", "writing", "score")])
-        edges_log.write(edge_records.select(*EDGE_SCHEMA.fieldNames()).unionByName(tombstones), epoch)
-        batch.unpersist()
-
-    uq_stream = log_stream(spark, root, "users_questions", files_per_trigger=files_per_trigger)
-    ans_stream = log_stream(spark, root, "answers", files_per_trigger=files_per_trigger)
-    empty_uq = F.lit(None).cast(uq_schema)
-    empty_ans = F.lit(None).cast(ans_schema)
-    both = uq_stream.select(F.lit("users_questions").alias("_table"), F.struct(*uq_stream.columns).alias("uq"),
-                            empty_ans.alias("ans")).unionByName(
-        ans_stream.select(F.lit("answers").alias("_table"), empty_uq.alias("uq"),
-                          F.struct(*ans_stream.columns).alias("ans")))
-    run_to_end(both.writeStream.foreachBatch(update), f"{work}/checkpoint")
-    records = edges_log.read()
-    newest = records.groupBy("response_id").agg(F.max("epoch").alias("epoch"))
-    current = records.join(newest, ["response_id", "epoch"]).where("present")
-    return current.select("id", "user_id", "question_id", "writing", "score")
+    newest = Window.partitionBy("response_id").orderBy(
+        F.col("response_version").desc(), F.col("present").desc(), F.col("answer_version").desc())
+    current = (log.read().withColumn("_rn", F.row_number().over(newest)).where("_rn = 1 AND present")
+               .select(F.col("response_id").cast("string").alias("id"), F.col("user_id").cast("string").alias("user_id"),
+                       F.col("question_id").cast("string").alias("question_id"),
+                       F.coalesce("writing", F.lit("")).alias("writing"), text_or("score", "0").alias("score")))
+    return current.join(users, "user_id", "left_semi").join(questions, "question_id", "left_semi").select(
+        "id", "user_id", "question_id", "writing", "score")
 
 
 # --- attempt counts per status with retraction ---------------------------------------------------------

@@ -67,3 +67,42 @@ def test_resume_after_stop_counts_nothing_twice(spark, split_root, sf001, tmp_pa
         shutil.copy(os.path.join(split_root, name), partial / name)
     got = streams.stream_daily_responses(spark, str(partial), work=work, files_per_trigger=1)
     assert oracle.spark_rows(got) == oracle.duck_rows(sf001, streams.STREAM_DAILY_RESPONSES_SQL)
+
+
+def _write_file(spark, df, dest, name):
+    staging = os.path.join(dest, f"_staging_{name}")
+    df.coalesce(1).write.parquet(staging)
+    part = next(n for n in os.listdir(staging) if n.endswith(".parquet"))
+    shutil.move(os.path.join(staging, part), os.path.join(dest, name))
+
+
+def test_answers_edges_follow_moves_late_answers_and_stale_versions(spark, tmp_path):
+    from helpers import log
+
+    folder = str(tmp_path / "data")
+    os.makedirs(folder)
+    _write_file(spark, log(spark, "users", [{"id": 1, "email": "u1@example.com"}]), folder, "users.parquet")
+    _write_file(spark, log(spark, "papers", [{"id": 1, "description": "p"}]), folder, "papers.parquet")
+    _write_file(spark, log(spark, "questions", [{"id": 10, "paper_id": 1, "score": 5}]), folder, "questions.parquet")
+
+    def responses(rows):
+        return log(spark, "users_questions", [{"user_id": 1, "question_id": 10, "score": 2, **r} for r in rows])
+
+    # Arrival order, one file per micro-batch (made-up rows for the test).
+    _write_file(spark, responses([{"sync_id": 1, "id": 100, "answer_id": 5},
+                                  {"sync_id": 2, "id": 101, "answer_id": 7}]), folder, "users_questions-0.parquet")
+    _write_file(spark, log(spark, "answers", [{"sync_id": 1, "id": 5, "writing": "a5 old"}]), folder,
+                "answers-0.parquet")
+    _write_file(spark, responses([{"sync_id": 3, "id": 100, "answer_id": 6}]), folder, "users_questions-1.parquet")
+    _write_file(spark, log(spark, "answers", [{"sync_id": 2, "id": 6, "writing": "a6 old"},
+                                              {"sync_id": 3, "id": 5, "writing": "a5 new"}]), folder,
+                "answers-1.parquet")
+    _write_file(spark, responses([{"sync_id": 4, "id": 101, "answer_id": None},
+                                  {"sync_id": 5, "id": 102, "answer_id": 6}]), folder, "users_questions-2.parquet")
+    _write_file(spark, log(spark, "answers", [{"sync_id": 4, "id": 6, "writing": "a6 new"}]), folder,
+                "answers-2.parquet")
+    _write_file(spark, responses([{"sync_id": 0, "id": 100, "answer_id": 5}]), folder, "users_questions-3.parquet")
+
+    out = streams.stream_edges_answers(spark, folder, work=str(tmp_path / "work"), files_per_trigger=1)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("100", "1", "10", "a6 new", "2"), ("102", "1", "10", "a6 new", "2")]
