@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators.graph import Graph, element_counts
 from strata.plans import education as edu
 from strata.plans.hierarchy import load_bank, load_bank_edges, load_bank_nodes
+from strata.plans.snapshots import USERS_QUESTIONS_EXPORT_SQL as _UQ
 from strata.plans.snapshots import latest_table, taggings_export, users_papers_export, users_questions_export
 from strata.schemas import LOG_SCHEMAS
 from strata.session import fresh_dir, list_dir, path_exists
@@ -176,3 +177,17 @@ def graph_load_merge(spark: SparkSession, root: str, store_root: str | None = No
 def graph_rebuild(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Element counts of a graph rebuilt from the current snapshots, whatever was stored before."""
     return rebuild(spark, root, GraphStore(spark, store_root or fresh_dir(spark, "graph")))
+
+
+# --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
+
+
+CSV_EXPORT_SQL = f"""
+SELECT CAST(sync_id AS VARCHAR) AS sync_id, CAST(id AS VARCHAR) AS id, CAST(score AS VARCHAR) AS score,
+       CAST(kind AS VARCHAR) AS kind, CAST(paper_pageable_type AS VARCHAR) AS paper_pageable_type,
+       CAST(user_id AS VARCHAR) AS user_id, CAST(question_id AS VARCHAR) AS question_id,
+       CAST(users_paper_id AS VARCHAR) AS users_paper_id, CAST(answer_id AS VARCHAR) AS answer_id,
+       CAST(correction_id AS VARCHAR) AS correction_id, CAST(created_at AS VARCHAR) AS created_at,
+       CAST(updated_at AS VARCHAR) AS updated_at, CAST(deleted_at AS VARCHAR) AS deleted_at, writing
+FROM ({_UQ})
+"""

@@ -40,3 +40,26 @@ def test_repeated_bank_rows_change_no_count(spark, sf001):
     once = _counts(element_counts(load_bank(Graph(), bank)))
     twice = _counts(element_counts(load_bank(load_bank(Graph(), bank), bank.unionAll(bank))))
     assert once == twice
+
+
+def test_counts_on_an_empty_graph_equal_the_element_jobs(spark, sf001, tmp_path):
+    from strata.plans import graph_jobs, hierarchy
+
+    counts = _counts(pipeline.graph_load_merge(spark, sf001, str(tmp_path / "g")))
+    bank = hierarchy.hierarchy_nodes(spark, sf001).groupBy("label").count().collect()
+    expected = {r["label"]: r["count"] for r in bank}
+    expected.update({
+        "User": graph_jobs.nodes_user(spark, sf001).count(),
+        "School": graph_jobs.nodes_school(spark, sf001).count(),
+        "Paper": graph_jobs.nodes_paper(spark, sf001).count(),
+        "Tag": graph_jobs.nodes_tag(spark, sf001).count(),
+        "Question": graph_jobs.nodes_question(spark, sf001).count() + hierarchy.bank_question_nodes(spark, sf001).count(),
+        "study_at": graph_jobs.edges_study_at(spark, sf001).count(),
+        "compose": graph_jobs.edges_compose(spark, sf001).count(),
+        "takes": graph_jobs.edges_takes(spark, sf001).count(),
+        "answers": graph_jobs.edges_answers(spark, sf001).count(),
+        "has_tag": graph_jobs.edges_has_tag(spark, sf001).count(),
+    })
+    edges = hierarchy.hierarchy_edges(spark, sf001).groupBy("edge_type").count().collect()
+    expected.update({r["edge_type"]: r["count"] for r in edges})
+    assert counts == expected

@@ -87,3 +87,16 @@ def test_restart_after_a_stop_equals_one_run(spark, folder, tmp_path, stop_at):
     for table in ("papers", "tags", "paper_titles"):
         schema = LOG_SCHEMAS["papers" if table == "paper_titles" else table]
         assert sorted(store.read(table, schema).collect()) == sorted(clean.read(table, schema).collect())
+
+
+def test_cursor_advance_and_backlog_agree_with_a_sync_run(spark, sf001):
+    from strata.plans import sync
+
+    run = {r["feed_id"]: r for r in sync.sync_all_feeds(spark, sf001).collect()}
+    cursors = {r["id"]: r for r in sync.advance_cursor(spark, sf001).collect()}
+    backlog = {r["feed_id"]: r for r in sync.feed_backlog(spark, sf001).collect()}
+    assert set(run) == set(cursors) == set(backlog)
+    for feed_id, row in run.items():
+        assert cursors[feed_id]["last_id"] == row["last_id"]
+        assert cursors[feed_id]["last_fetch"] == row["last_fetch"]
+        assert backlog[feed_id]["pending_rows"] == row["rows_appended"]
