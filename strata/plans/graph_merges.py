@@ -79,3 +79,40 @@ BULK_CREATE_NODES_SQL = """
 SELECT row_number() OVER (ORDER BY u.id NULLS LAST) AS node_id, u.name, u.id AS user_id
 FROM users u JOIN (SELECT id, max(sync_id) AS _s FROM users GROUP BY id) l ON u.sync_id = l._s
 """
+
+
+def _as_of_sql(table: str, cutoff: str | None) -> str:
+    where = f"WHERE updated_at < DATE '{cutoff}'" if cutoff else ""
+    return (f"(SELECT t.* FROM {table} t JOIN (SELECT id, max(sync_id) AS _s FROM {table} {where} GROUP BY id) l "
+            f"ON t.sync_id = l._s)")
+
+
+def _takes_sql(cutoff: str | None) -> str:
+    return f"""(SELECT DISTINCT CAST(id AS VARCHAR) AS id, CAST(user_id AS VARCHAR) AS user_id,
+       CAST(paper_id AS VARCHAR) AS paper_id, coalesce(CAST(score AS VARCHAR), 'unknown') AS score,
+       coalesce(CAST(accumulate_score AS VARCHAR), 'unknown') AS accumulate_score,
+       'unknown' AS submited_at, 'unknown' AS corrected_at, coalesce(CAST(teacher_id AS VARCHAR), 'unknown') AS teacher_id
+     FROM {_as_of_sql('users_papers', cutoff)} WHERE id IS NOT NULL)"""
+
+
+def _user_nodes_sql(cutoff: str | None) -> str:
+    return (f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id, coalesce(name, '') AS name, email "
+            f"FROM {_as_of_sql('users', cutoff)} WHERE id IS NOT NULL AND email IS NOT NULL)")
+
+
+def _paper_nodes_sql(cutoff: str | None) -> str:
+    return (f"(SELECT DISTINCT CAST(id AS VARCHAR) AS id, description AS name "
+            f"FROM {_as_of_sql('papers', cutoff)} WHERE id IS NOT NULL AND description IS NOT NULL)")
+
+
+MERGE_TAKES_INCREMENTAL_SQL = f"""
+WITH u_old AS {_user_nodes_sql(HISTORY_CUTOFF)}, p_old AS {_paper_nodes_sql(HISTORY_CUTOFF)},
+u_all AS (SELECT * FROM u_old UNION SELECT * FROM {_user_nodes_sql(None)}),
+p_all AS (SELECT * FROM p_old UNION SELECT * FROM {_paper_nodes_sql(None)}),
+e_old AS (SELECT u.name AS un, u.email AS ue, p.name AS pn, t.* FROM {_takes_sql(HISTORY_CUTOFF)} t
+          JOIN u_old u ON u.id = t.user_id JOIN p_old p ON p.id = t.paper_id),
+e_new AS (SELECT u.name AS un, u.email AS ue, p.name AS pn, t.* FROM {_takes_sql(None)} t
+          JOIN u_all u ON u.id = t.user_id JOIN p_all p ON p.id = t.paper_id),
+e AS (SELECT * FROM e_old UNION SELECT * FROM e_new)
+SELECT id, user_id, paper_id, score, accumulate_score, submited_at, corrected_at, teacher_id FROM e
+"""

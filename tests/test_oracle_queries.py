@@ -73,6 +73,7 @@ CASES = {
     "co_attempt_pairs": (traversal.co_attempt_pairs, traversal.CO_ATTEMPT_PAIRS_SQL),
     "merge_nodes_incremental": (graph_merges.merge_nodes_incremental, graph_merges.MERGE_NODES_INCREMENTAL_SQL),
     "bulk_create_nodes": (graph_merges.bulk_create_nodes, graph_merges.BULK_CREATE_NODES_SQL),
+    "merge_takes_incremental": (graph_merges.merge_takes_incremental, graph_merges.MERGE_TAKES_INCREMENTAL_SQL),
     "approx_top_questions": (estimates.approx_top_questions, estimates.APPROX_TOP_QUESTIONS_SQL),
     "stream_latest_responses": (streams.stream_latest_responses, streams.STREAM_LATEST_RESPONSES_SQL),
     "stream_daily_responses": (streams.stream_daily_responses, streams.STREAM_DAILY_RESPONSES_SQL),
