@@ -12,7 +12,8 @@ from strata.operators.graph import Graph, one_hop
 from strata.operators.pairs import shared_item_pairs
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
-from strata.plans.graph_jobs import EDGES_TAKES_SQL, NODES_PAPER_SQL
+from strata.plans.graph_jobs import (EDGES_ANSWERS_SQL, EDGES_HAS_TAG_SQL, EDGES_TAKES_SQL, NODES_PAPER_SQL,
+                                    NODES_TAG_SQL)
 from strata.session import shared_root
 from strata.sources.tables import read_table
 
@@ -122,3 +123,10 @@ SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_papers
 FROM up a JOIN up b ON a.paper_id = b.paper_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id HAVING count(*) >= {CO_ATTEMPT_MIN_SHARED}
 """
+
+STUDENT_TAG_PROFILE_SQL = f"""
+WITH a AS ({EDGES_ANSWERS_SQL}), h AS ({EDGES_HAS_TAG_SQL}), t AS ({NODES_TAG_SQL})
+SELECT a.user_id, h.tag_id, t.name AS tag_name, count(*) AS answers
+FROM a JOIN h ON h.taggable_type = 'Question' AND h.taggable_id = a.question_id JOIN t ON t.id = h.tag_id
+GROUP BY a.user_id, h.tag_id, t.name
+"""
