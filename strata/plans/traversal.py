@@ -12,8 +12,8 @@ from strata.operators.graph import Graph, one_hop
 from strata.operators.pairs import shared_item_pairs
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
-from strata.plans.graph_jobs import (EDGES_ANSWERS_SQL, EDGES_HAS_TAG_SQL, EDGES_TAKES_SQL, NODES_PAPER_SQL,
-                                    NODES_TAG_SQL)
+from strata.plans.graph_jobs import (EDGES_ANSWERS_SQL, EDGES_HAS_TAG_SQL, EDGES_STUDY_AT_SQL, EDGES_TAKES_SQL,
+                                    NODES_PAPER_SQL, NODES_TAG_SQL, NODES_USER_SQL)
 from strata.session import shared_root
 from strata.sources.tables import read_table
 
@@ -51,7 +51,11 @@ def k_hop(graph: Graph, start_label: str, start_id: str, k: int, edge_types) ->
     edges = [graph.edges[t].select("src", "dst") for t in edge_types if t in graph.edges]
     adjacency = reduce(DataFrame.unionByName,
                        [e for df in edges for e in (df, df.select(F.col("dst").alias("src"), F.col("src").alias("dst")))])
-    adjacency = adjacency.distinct()
+    # Every hop reuses the adjacency list and the node table: checkpoint them once (to the
+    # shared folder) so hops do not re-derive the graph.
+    shared_root(adjacency.sparkSession)
+    adjacency = adjacency.distinct().checkpoint()
+    nodes = nodes.checkpoint()
     frontier = nodes.where((F.col("label") == start_label) & (F.col("node_id") == start_id)).select("vid").distinct()
     visited = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, k + 1):
@@ -130,3 +134,18 @@ SELECT a.user_id, h.tag_id, t.name AS tag_name, count(*) AS answers
 FROM a JOIN h ON h.taggable_type = 'Question' AND h.taggable_id = a.question_id JOIN t ON t.id = h.tag_id
 GROUP BY a.user_id, h.tag_id, t.name
 """
+
+K_HOP_NEIGHBORS_SQL = f"""
+WITH adj AS (
+  SELECT 'User' AS la, user_id AS a, 'School' AS lb, school_id AS b FROM ({EDGES_STUDY_AT_SQL})
+  UNION SELECT 'User', user_id, 'Paper', paper_id FROM ({EDGES_TAKES_SQL})
+  UNION SELECT 'User', user_id, 'Question', question_id FROM ({EDGES_ANSWERS_SQL})
+), und AS (SELECT la, a, lb, b FROM adj UNION SELECT lb, b, la, a FROM adj),
+start AS (SELECT 'User' AS label, id AS node_id FROM ({NODES_USER_SQL}) WHERE id = '{K_HOP_START_ID}'),
+h1 AS (SELECT DISTINCT und.lb AS label, und.b AS node_id FROM und JOIN start s ON und.la = s.label AND und.a = s.node_id),
+h2 AS (SELECT DISTINCT und.lb AS label, und.b AS node_id FROM und JOIN h1 ON und.la = h1.label AND und.a = h1.node_id)
+SELECT label, node_id, CAST(min(h) AS INT) AS hops FROM (
+  SELECT label, node_id, 0 AS h FROM start UNION ALL SELECT label, node_id, 1 FROM h1
+  UNION ALL SELECT label, node_id, 2 FROM h2
+) GROUP BY label, node_id
+"""
