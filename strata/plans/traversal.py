@@ -149,3 +149,17 @@ SELECT label, node_id, CAST(min(h) AS INT) AS hops FROM (
   UNION ALL SELECT label, node_id, 2 FROM h2
 ) GROUP BY label, node_id
 """
+
+USER_PAPER_COMPONENTS_SQL = """
+WITH RECURSIVE up AS (
+  SELECT DISTINCT u.user_id, u.paper_id FROM users_papers u
+  JOIN (SELECT id, max(sync_id) AS _s FROM users_papers GROUP BY id) l ON u.sync_id = l._s
+  WHERE u.user_id IS NOT NULL AND u.paper_id IS NOT NULL
+), e AS (
+  SELECT 'u' || user_id AS a, 'p' || paper_id AS b FROM up UNION SELECT 'p' || paper_id, 'u' || user_id FROM up
+), reach(v, uid) AS (
+  SELECT DISTINCT 'u' || user_id, user_id FROM up
+  UNION SELECT e.b, reach.uid FROM reach JOIN e ON e.a = reach.v
+)
+SELECT CAST(substr(v, 2) AS BIGINT) AS user_id, min(uid) AS component FROM reach WHERE v LIKE 'u%' GROUP BY v
+"""

@@ -73,6 +73,7 @@ CASES = {
     "co_attempt_pairs": (traversal.co_attempt_pairs, traversal.CO_ATTEMPT_PAIRS_SQL),
     "student_tag_profile": (traversal.student_tag_profile, traversal.STUDENT_TAG_PROFILE_SQL),
     "k_hop_neighbors": (traversal.k_hop_neighbors, traversal.K_HOP_NEIGHBORS_SQL),
+    "user_paper_components": (traversal.user_paper_components, traversal.USER_PAPER_COMPONENTS_SQL),
     "merge_nodes_incremental": (graph_merges.merge_nodes_incremental, graph_merges.MERGE_NODES_INCREMENTAL_SQL),
     "bulk_create_nodes": (graph_merges.bulk_create_nodes, graph_merges.BULK_CREATE_NODES_SQL),
     "merge_takes_incremental": (graph_merges.merge_takes_incremental, graph_merges.MERGE_TAKES_INCREMENTAL_SQL),
