@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import oracle
-from strata.plans import (estimates, graph_jobs, graph_merges, hierarchy, pipeline, reports, snapshots, sync,
+from strata.plans import (estimates, graph_jobs, graph_merges, hierarchy, publish, reports, snapshots, sync,
                           traversal)
 from strata.streaming import jobs as streams
 
@@ -68,7 +68,7 @@ CASES = {
     "check_unique_keys": (sync.check_unique_keys, sync.CHECK_UNIQUE_KEYS_SQL),
     "check_foreign_keys": (sync.check_foreign_keys, sync.CHECK_FOREIGN_KEYS_SQL),
     "log_compaction": (sync.log_compaction, sync.LOG_COMPACTION_SQL),
-    "csv_export": (pipeline.csv_export, pipeline.CSV_EXPORT_SQL),
+    "csv_export": (publish.csv_export, publish.CSV_EXPORT_SQL),
     "one_hop_neighbors": (traversal.one_hop_neighbors, traversal.ONE_HOP_NEIGHBORS_SQL),
     "co_attempt_pairs": (traversal.co_attempt_pairs, traversal.CO_ATTEMPT_PAIRS_SQL),
     "student_tag_profile": (traversal.student_tag_profile, traversal.STUDENT_TAG_PROFILE_SQL),

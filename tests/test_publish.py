@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import oracle
-from strata.plans import pipeline
+from strata.plans import publish
 from strata.plans.hierarchy import load_bank
 from strata.operators.graph import Graph, element_counts
 from strata.sources.csv import read_csv
@@ -15,8 +15,8 @@ def _counts(df):
 
 def test_exports_read_back_equal_to_the_snapshots(spark, odd, tmp_path):
     dest = str(tmp_path / "export")
-    written = {r["export"]: r["rows"] for r in pipeline.snapshot_export_all(spark, odd, dest).collect()}
-    snaps = pipeline.snapshot_exports(spark, odd)
+    written = {r["export"]: r["rows"] for r in publish.snapshot_export_all(spark, odd, dest).collect()}
+    snaps = publish.snapshot_exports(spark, odd)
     assert set(written) == set(snaps)
     for name, df in snaps.items():
         back = read_csv(spark, f"{dest}/{name}")
@@ -27,10 +27,10 @@ def test_exports_read_back_equal_to_the_snapshots(spark, odd, tmp_path):
 
 
 def test_second_merge_adds_nothing_and_rebuild_matches_first_build(spark, sf001, tmp_path):
-    store = pipeline.GraphStore(spark, str(tmp_path / "graph"))
-    first = _counts(pipeline.load_merge(spark, sf001, store))
-    second = _counts(pipeline.load_merge(spark, sf001, store))
-    rebuilt = _counts(pipeline.rebuild(spark, sf001, store))
+    store = publish.GraphStore(spark, str(tmp_path / "graph"))
+    first = _counts(publish.load_merge(spark, sf001, store))
+    second = _counts(publish.load_merge(spark, sf001, store))
+    rebuilt = _counts(publish.rebuild(spark, sf001, store))
     assert first == second == rebuilt
     assert store.current() == 3 and store.versions() == [1, 2, 3]
 
@@ -45,7 +45,7 @@ def test_repeated_bank_rows_change_no_count(spark, sf001):
 def test_counts_on_an_empty_graph_equal_the_element_jobs(spark, sf001, tmp_path):
     from strata.plans import graph_jobs, hierarchy
 
-    counts = _counts(pipeline.graph_load_merge(spark, sf001, str(tmp_path / "g")))
+    counts = _counts(publish.graph_load_merge(spark, sf001, str(tmp_path / "g")))
     bank = hierarchy.hierarchy_nodes(spark, sf001).groupBy("label").count().collect()
     expected = {r["label"]: r["count"] for r in bank}
     expected.update({
