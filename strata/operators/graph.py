@@ -20,6 +20,7 @@ matching none drops the row.  AQE splits skewed join partitions (hot users).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -290,3 +291,23 @@ def element_counts(graph: Graph) -> DataFrame:
     for part in parts[1:]:
         union = union.unionByName(part)
     return union.groupBy("element", "kind").agg(F.count(F.lit(1)).alias("count"))
+
+
+def dangling_edges(graph: Graph) -> DataFrame:
+    """Edges whose ``src`` or ``dst`` vid is in no node table of its label (an anti join per end).
+
+    One row per missing end: edge_type, the end (``src`` or ``dst``), its label and key.
+    Merges never remove nodes and loads only link nodes they found, so a healthy graph
+    yields no rows; a graph assembled from separately written tables might not.
+    """
+    node_vids = reduce(DataFrame.unionByName, [
+        df.select(F.col("vid").alias("_vid"), F.lit(label).alias("_label")) for label, df in graph.nodes.items()
+    ]).distinct()
+    parts = []
+    for etype, edges in graph.edges.items():
+        for end in ("src", "dst"):
+            missing = edges.join(node_vids, (edges[end] == node_vids["_vid"]) &
+                                 (edges[f"{end}_label"] == node_vids["_label"]), "left_anti")
+            parts.append(missing.select(F.lit(etype).alias("edge_type"), F.lit(end).alias("end"),
+                                        F.col(f"{end}_label").alias("label"), F.col(f"{end}_key").alias("key")))
+    return reduce(DataFrame.unionByName, parts)

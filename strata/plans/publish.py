@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.graph import Graph, element_counts
+from strata.operators.graph import Graph, dangling_edges, element_counts
 from strata.plans import education as edu
 from strata.plans.hierarchy import load_bank, load_bank_edges, load_bank_nodes
 from strata.plans.snapshots import USERS_QUESTIONS_EXPORT_SQL as _UQ
@@ -191,3 +191,10 @@ SELECT CAST(sync_id AS VARCHAR) AS sync_id, CAST(id AS VARCHAR) AS id, CAST(scor
        CAST(updated_at AS VARCHAR) AS updated_at, CAST(deleted_at AS VARCHAR) AS deleted_at, writing
 FROM ({_UQ})
 """
+
+
+def graph_dangling_edges(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Build the graph into a store, then report edges of the stored version whose endpoint node is missing."""
+    store = GraphStore(spark, store_root or fresh_dir(spark, "graph-check"))
+    version = build_into(spark, root, Graph(), store)
+    return dangling_edges(store.read(version))

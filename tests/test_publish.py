@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import oracle
 from strata.plans import publish
+from strata.plans.publish import graph_dangling_edges as dangling_job
 from strata.plans.hierarchy import load_bank
 from strata.operators.graph import Graph, element_counts
 from strata.sources.csv import read_csv
@@ -63,3 +64,19 @@ def test_counts_on_an_empty_graph_equal_the_element_jobs(spark, sf001, tmp_path)
     edges = hierarchy.hierarchy_edges(spark, sf001).groupBy("edge_type").count().collect()
     expected.update({r["edge_type"]: r["count"] for r in edges})
     assert counts == expected
+
+
+def test_a_built_graph_has_no_dangling_edges(spark, sf001, tmp_path):
+    assert dangling_job(spark, sf001, str(tmp_path / "g")).count() == 0
+
+
+def test_a_removed_node_table_shows_up_as_dangling(spark):
+    from strata.operators.graph import Lookup, dangling_edges, merge_edges, merge_nodes
+
+    users = spark.createDataFrame([("1",)], "id string")
+    schools = spark.createDataFrame([("9",)], "id string")
+    graph = merge_nodes(merge_nodes(Graph(), "User", users, ("id",)), "School", schools, ("id",))
+    rows = spark.createDataFrame([("1", "9")], "user_id string, school_id string")
+    graph = merge_edges(graph, "study_at", rows, Lookup("user_id", "User"), Lookup("school_id", "School"))
+    broken = Graph({"User": graph.nodes["User"]}, graph.edges)
+    assert [tuple(r) for r in dangling_edges(broken).collect()] == [("study_at", "dst", "School", "9")]
