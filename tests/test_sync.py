@@ -100,3 +100,21 @@ def test_cursor_advance_and_backlog_agree_with_a_sync_run(spark, sf001):
         assert cursors[feed_id]["last_id"] == row["last_id"]
         assert cursors[feed_id]["last_fetch"] == row["last_fetch"]
         assert backlog[feed_id]["pending_rows"] == row["rows_appended"]
+
+
+def test_cursors_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from strata.plans import sync
+
+    def snapshot():
+        extracted = sync.incremental_extract(spark, sf001).count()
+        cursors = sorted(tuple(r) for r in sync.advance_cursor(spark, sf001).collect())
+        return extracted, cursors
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
