@@ -78,12 +78,15 @@ def _drop_null_props(rows: DataFrame, props: Sequence[str], on_null: str) -> Dat
 
 
 def merge_nodes(graph: Graph, label: str, rows: DataFrame, props: Sequence[str],
-                on_null: str = "drop") -> Graph:
+                on_null: str = "drop", key: Sequence[str] | None = None) -> Graph:
     """Add a node per distinct property tuple unless an equal node of ``label`` exists.
 
     ``rows`` must hold one column per property, already carrying any defaults.  A
     row with a NULL property adds nothing (``on_null='drop'``) or fails the job
     (``'error'``).  Merging the same rows twice changes nothing.
+
+    With ``key`` (a subset of ``props``), nodes are matched on those properties only:
+    an existing node whose key reappears is replaced by the new one, as in an upsert.
     """
     props = list(props)
     candidates = _drop_null_props(rows.select(*props), props, on_null)
@@ -93,6 +96,11 @@ def merge_nodes(graph: Graph, label: str, rows: DataFrame, props: Sequence[str],
     existing = graph.node_table(label)
     if existing is None:
         return graph.with_nodes(label, new.select("vid", *props))
+    if key:
+        keys = new.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+        cond = reduce(lambda a, b: a & b, [existing[k] == keys[f"_k_{k}"] for k in key])
+        kept = existing.join(keys, cond, "left_anti")
+        return graph.with_nodes(label, kept.unionByName(new.select("vid", *props), allowMissingColumns=True))
     added = new.join(existing.select("vid"), "vid", "left_anti")
     return graph.with_nodes(label, existing.unionByName(added.select("vid", *props), allowMissingColumns=True))
 

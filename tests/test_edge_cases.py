@@ -248,3 +248,11 @@ def test_rebuild_drops_stale_nodes(spark):
     rebuilt = edu.load_users(Graph(), new)
     assert merged.nodes["User"].count() == 2
     assert rebuilt.nodes["User"].count() == 1
+
+
+def test_merge_by_key_replaces_the_node(spark):
+    rows = spark.createDataFrame([("1", "A", "e"), ("1", "A", "e")], "id string, name string, email string")
+    graph = merge_nodes(Graph(), "User", rows, ("id", "name", "email"), key=("id",))
+    changed = spark.createDataFrame([("1", "B", "e")], "id string, name string, email string")
+    graph = merge_nodes(graph, "User", changed, ("id", "name", "email"), key=("id",))
+    assert _users(graph) == [("1", "B", "e")]
