@@ -256,3 +256,12 @@ def test_merge_by_key_replaces_the_node(spark):
     changed = spark.createDataFrame([("1", "B", "e")], "id string, name string, email string")
     graph = merge_nodes(graph, "User", changed, ("id", "name", "email"), key=("id",))
     assert _users(graph) == [("1", "B", "e")]
+
+
+def test_null_property_fails_the_merge_when_asked(spark):
+    import pytest
+
+    rows = spark.createDataFrame([("1", None)], "id string, email string")
+    graph = merge_nodes(Graph(), "User", rows, ("id", "email"), on_null="error")
+    with pytest.raises(Exception, match="NULL in a merged property"):
+        graph.nodes["User"].collect()
