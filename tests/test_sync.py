@@ -118,3 +118,13 @@ def test_cursors_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_sync_then_snapshot_equals_the_source(spark, folder, tmp_path):
+    from strata.operators.snapshot import latest
+
+    store = VersionStore(spark, str(tmp_path / "store"))
+    run_feeds(spark, folder, store, RUN1)
+    synced = latest(store.read("papers", LOG_SCHEMAS["papers"])).select(*PAPER_COLUMNS)
+    source = spark.read.parquet(f"{folder}/papers.parquet").select(*PAPER_COLUMNS)
+    assert sorted(synced.collect()) == sorted(source.collect())
