@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 Each language has a dictionary: a bounded sample of its labelled texts, given to Zstandard as raw content.  A text takes
-the fewest bytes when it is compressed with the dictionary of its own language.  Long texts are compressed in blocks, so
+the fewest bytes when it is compressed with the dictionary of its own language.  Case is ignored.  Long texts are compressed in blocks, so
 that the dictionary counts in every part of them and not only at the start.  A text whose best two languages need almost
 the same number of bytes is rejected.
 """
@@ -35,7 +35,7 @@ def language_samples(labelled: DataFrame, texts: int = 256, chars: int = 1000) -
     share = F.lit(float(texts)) / F.col("n")
     chosen = rows.join(counts, "lang").where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
-    pieces = chosen.groupBy("lang", "hash").agg(F.first(F.substr("text", start, F.lit(chars))).alias("piece"))
+    pieces = chosen.groupBy("lang", "hash").agg(F.first(F.lower(F.substr("text", start, F.lit(chars)))).alias("piece"))
     samples: dict[str, list[str]] = {}
     for row in pieces.orderBy("lang", "hash").collect():
         samples.setdefault(row["lang"], []).append(row["piece"])
@@ -78,7 +78,7 @@ def language_classifier(samples: dict[str, bytes], min_margin: float = 0.002, le
             if not names or not text or not _LETTER.search(text):
                 rows.append((UNKNOWN, 0.0, False))
                 continue
-            sizes = compressed_sizes(text.encode(), made)
+            sizes = compressed_sizes(text.lower().encode(), made)
             best = int(sizes.argmin())
             weights = np.exp2((sizes[best] - sizes) / np.sqrt(sizes[best]))
             others = np.delete(sizes, best)
