@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import fold_case
+from strata.llm.text import fold_case, packed, unpacked
 from strata.sources.tables import read_table
 
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"  # ASCII but for digits and small letters
@@ -49,6 +49,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Da
     return found.select("doc_id", "text_hash", start.alias("start"), F.size("window").alias("length"), "items")
 
 
+def _covered(spans: Column) -> Column:
+    """The places of words, from 0, that lie in any of the spans."""
+    return F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_words``, ``hit`` (places of words inside a benchmark window, from
     0, or null) and ``items`` (ids of the benchmark items found, as sorted strings, or null).
@@ -57,14 +62,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     """
     hits = benchmark_hits(docs, benchmark, width).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("items").alias("items"))
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     hits = hits.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),
-                       F.array_distinct(covered).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+                       _covered(F.col("spans")).alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.coalesce(F.size(normal_words(F.col("text"))), F.lit(0)).alias("n_words"))
+                       F.size(F.coalesce(normal_words(F.col("text")), F.array().cast("array<string>"))).alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    return rows.join(hits, same, "left").select("doc_id", "text_hash", F.greatest("n_words", F.lit(0)).alias("n_words"),
-                                                "hit", "items")
+    return rows.join(hits, same, "left").select("doc_id", "text_hash", "n_words", "hit", "items")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10, spans: bool = False) -> DataFrame:
@@ -73,25 +76,28 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10, sp
     Documents in which a benchmark window occurs go; with ``spans``, they stay and lose only the words inside such
     windows, each with the punctuation and blanks after it.
     """
-    hits = contamination(docs, benchmark, width).where("hit is not null").select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("hit").alias("_hit")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
+    hits = benchmark_hits(docs, benchmark, width).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("start", "length")).alias("found")).select(
+        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "found")
+    rows = docs.select(packed(docs))
+    same = F.col("row.doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("row.text") == F.col("hit_hash"))
     if not spans:
-        return docs.join(hits, same, "left_anti")
+        return rows.join(hits, same, "left_anti").select(*unpacked(docs.columns))
     letters = SEPARATORS.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")  # as it stands, capitals are letters too
-    pieces = F.regexp_extract_all("text", F.lit(f"[^{letters}]+[{letters}]*"), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_hit"))
-    text = F.concat(F.regexp_extract("text", f"^[{letters}]*", 0),
-                    F.array_join(F.transform(kept, lambda i: F.get(F.col("_pieces"), i)), ""))
-    return docs.join(hits, same, "left").withColumn("_pieces", pieces).withColumn(
-        "text", F.when(F.col("_hit").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    pieces = F.regexp_extract_all("row.text", F.lit(f"[^{letters}]+[{letters}]*"), F.lit(0))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), _covered(F.col("found")))
+    left = F.concat(F.regexp_extract("row.text", f"^[{letters}]*", 0),
+                    F.array_join(F.transform(kept, lambda i: F.get(F.col("pieces"), i)), ""))
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(left).alias("text")
+    return rows.join(hits, same, "left").withColumn("pieces", pieces).select(
+        *[text if c == "text" else column for c, column in zip(docs.columns, unpacked(docs.columns), strict=True)])
 
 
 def documents_with_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark text and which benchmark items it holds."""
     found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    n_hit = F.coalesce(F.size("hit"), F.lit(0)).cast("long")
+    n_hit = F.when(F.col("hit").isNull(), 0).otherwise(F.size("hit")).cast("long")
     return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))

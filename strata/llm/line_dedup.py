@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.text import packed, unpacked
 from strata.sources.tables import read_table
 
 WINDOW = 3
@@ -39,18 +40,18 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``n_removed`` is replaced.
     """
     covered = F.flatten(F.transform(F.collect_set("start"), lambda i: F.sequence(i, i + window - 1)))
-    hits = repeated_windows(docs, window).groupBy("doc_id", "text_hash").agg(F.array_distinct(covered).alias("_covered"))
-    hits = hits.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "_covered")
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    lines = F.split("text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
-    kept = F.array_join(F.transform(places, lambda i: F.get(F.col("_lines"), i)), "\n")
+    hits = repeated_windows(docs, window).groupBy("doc_id", "text_hash").agg(F.array_distinct(covered).alias("covered"))
+    hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "covered")
+    rows = docs.select(packed(docs), F.split("text", "\n").alias("lines"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("row.text") == F.col("hit_hash"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
+    kept = F.array_join(F.transform(places, lambda i: F.get(F.col("lines"), i)), "\n")
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(kept).alias("text")
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.select(*columns).join(hits, same, "left").withColumn("_lines", lines)
-            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")))
-            .withColumn("n_removed", F.coalesce(F.size("_covered"), F.lit(0)))
-            .withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept))
-            .select(*columns, "n_lines", "n_removed"))
+    return rows.join(hits, same, "left").select(
+        *[text if c == "text" else column for c, column in zip(columns, unpacked(columns), strict=True)],
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+        F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

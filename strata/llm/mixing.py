@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.text import packed, unpacked
 from strata.sources.tables import read_table
 
 MAX_BROADCAST_SOURCES = 100_000
@@ -61,23 +62,23 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if weights is not None:
         if any(not math.isfinite(w) or w < 0 for w in weights.values()):
             raise ValueError("weights must be finite and not negative")
-        given = spark.createDataFrame([*weights.items()], "_source string, _weight double")
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "_source string, _weight double")
         sizes = sizes.join(given, sizes["source"].eqNullSafe(given["_source"])).drop("_source")
     else:
         sizes = sizes.withColumn("_weight", F.lit(1.0))
     totals = sizes.agg(F.count("*"), F.sum("_weight")).first()
     wanted = docs.count() if rows is None else rows
     mean = F.col("_weight") / F.lit(totals[1] or 1.0) * F.lit(float(wanted)) / F.col("_size")
-    means = sizes.select(F.col("source").alias("_source"), mean.alias("_mean"))
+    means = sizes.select(F.col("source").alias("mean_of"), mean.alias("mean"))
     if totals[0] <= MAX_BROADCAST_SOURCES:
         means = F.broadcast(means)
     columns = [c for c in docs.columns if c != "copy"]
-    counted = docs.select(*columns).join(means, F.col("source").eqNullSafe(F.col("_source")))
-    count = poisson_count(F.col("_mean"), _uniform(F.lit(seed), F.col("doc_id")))
-    copies = counted.withColumn("_count", count).where("_count > 0").select(
-        *columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    count = poisson_count(F.col("mean"), _uniform(F.lit(seed), F.col("row.doc_id")))
+    counted = docs.select(packed(docs)).join(means, F.col("row.source").eqNullSafe(F.col("mean_of"))).select(
+        "row", count.alias("count")).where("count > 0")
+    copies = counted.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
+    return placed.repartition("place").sortWithinPartitions("place").select(*unpacked(columns), "copy")
 
 
 def balanced_sources(spark: SparkSession, root: str) -> DataFrame:

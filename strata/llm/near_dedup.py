@@ -200,10 +200,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (smallest ``doc_id`` that links reach, the
     document itself included) and ``kept`` (whether that is the document itself).  A null or blank text has no shingles
-    and is linked with nothing.  Repeated rows of one ``doc_id`` each give a row.  An empty table gives no rows.
+    and is linked with nothing.  Rows without a ``doc_id`` are left out.  Repeated rows of one ``doc_id`` each give a row.  An empty table gives no rows.
     """
     bits = most_differing_bits(percent / 100)
-    texts_of = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts_of = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     signed = written(texts_of.mapInArrow(_signatures(width), _SIGNATURE), "signatures")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "classes")

@@ -20,6 +20,15 @@ def fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def packed(df: DataFrame) -> Column:
+    """All columns of a row as one, ``row``, so that added columns can't clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
+def unpacked(columns: list[str]) -> list[Column]:
+    return [F.col(f"row.`{c}`") for c in columns]
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text in an Arrow column; null gives an empty text."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
