@@ -32,15 +32,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where("u != v").distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes: equal for equal sets of distinct edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges(u, v)``; component = smallest vertex id in it."""
     current = edges.select(F.col("u").cast("long"), F.col("v").cast("long")).where("u != v").distinct().checkpoint()
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest vertex.

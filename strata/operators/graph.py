@@ -141,6 +141,22 @@ class Direct:
         return node_vid(self.label, {p: F.col(c) for p, c in zip(self.props, cols)})
 
 
+@dataclass(frozen=True)
+class Known:
+    """An endpoint whose vid is a column of the row, read from the graph before."""
+
+    label: str
+    vid_col: str
+    key_col: str
+
+    @property
+    def columns(self) -> Sequence[str]:
+        return (self.vid_col,)
+
+    def vid(self) -> Column:
+        return F.col(self.vid_col)
+
+
 def _lookup_table(graph: Graph, lookup: Lookup) -> DataFrame | None:
     labels = [lookup.label] if lookup.label else list(lookup.labels)
     parts = []
@@ -168,7 +184,7 @@ def _lookup_table(graph: Graph, lookup: Lookup) -> DataFrame | None:
 
 def _resolve(graph: Graph, rows: DataFrame, end, side: str) -> DataFrame | None:
     vid, label, key = f"_{side}", f"_{side}_label", f"_{side}_key"
-    if isinstance(end, Direct):
+    if isinstance(end, Direct | Known):
         # The node is merged from these same columns, and a row with a NULL in them merges no node.
         for c in end.columns or end.props:
             rows = rows.where(F.col(c).isNotNull())
@@ -192,7 +208,7 @@ def merge_edges(graph: Graph, etype: str, rows: DataFrame, src, dst, props: Sequ
     """MERGE ``(src)-[etype {props}]->(dst)`` for every row.
 
     Endpoints are ``Lookup`` (match nodes by a property; no match drops the row,
-    several fan out) or ``Direct`` (the vid computed from the row).  An edge is added
+    several fan out), ``Direct`` (the vid computed from the row) or ``Known`` (the vid in the row).  An edge is added
     unless one of ``etype`` with the same endpoints and equal properties exists; with
     ``undirected=True`` an existing edge in either direction counts, and new edges
     point from ``src`` to ``dst``.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.graph import Graph
+from strata.operators.graph import Direct, Graph, Known, merge_edges
 from strata.plans import education as edu
-from strata.plans.hierarchy import ASSIGNMENT_SEED, FILED_SQL, assign_concepts, load_bank
+from strata.plans.hierarchy import ASSIGNMENT_SEED, FILED_SQL, assign_concepts, load_bank_nodes
+from strata.session import fresh_dir
+from strata.sources.graph_store import GraphStore
 from strata.sources.tables import read_table
 from strata.plans.snapshots import latest_sql as _l
 
@@ -95,18 +97,31 @@ def region_attempts_students(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def concept_assignment(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED) -> DataFrame:
-    """has_concept edges: each exam and bank Question gets one seeded pseudo-random Concept."""
+def _question_keys(questions: DataFrame) -> DataFrame:
+    """Question nodes with ``question_kind`` (exam or bank), ``question_id`` and ``key``."""
+    kind = F.when(F.col("paper_id").isNotNull(), F.lit("exam")).otherwise(F.lit("bank"))
+    return questions.select("vid", kind.alias("question_kind"), F.col("id").alias("question_id"),
+                            F.concat(kind, F.lit(":"), "id").alias("key"))
+
+
+def merge_concepts(graph: Graph, seed: str = ASSIGNMENT_SEED) -> Graph:
+    """Merge a has_concept edge from every Question node to its seeded pseudo-random Concept."""
+    concepts = graph.nodes["Concept"].select(F.col("name").alias("concept"))
+    assigned = assign_concepts(_question_keys(graph.nodes["Question"]), concepts, seed)
+    return merge_edges(graph, "has_concept", assigned, Known("Question", "vid", "question_id"),
+                       Direct("Concept", ("name",), "concept", columns=("concept",)))
+
+
+def concept_assignment(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, store_root: str | None = None) -> DataFrame:
+    """Merge has_concept edges into the stored graph and list them: one Concept per exam and bank Question."""
+    store = GraphStore(spark, store_root or fresh_dir(spark, "concepts"))
     src = edu.Sources.read(spark, root)
-    graph = edu.load_questions(edu.load_papers(Graph(), src), src)
-    graph = load_bank(graph, read_table(spark, root, "question_bank"))
-    questions = graph.nodes["Question"]
-    keyed = questions.select(
-        F.when(F.col("paper_id").isNotNull(), F.lit("exam")).otherwise(F.lit("bank")).alias("question_kind"),
-        F.col("id").alias("question_id"),
-    ).distinct().withColumn("key", F.concat("question_kind", F.lit(":"), "question_id"))
-    assigned = assign_concepts(keyed, graph.nodes["Concept"].select(F.col("name").alias("concept")), seed)
-    return assigned.select("question_kind", "question_id", "concept")
+    graph = edu.load_questions(edu.load_papers(store.read(), src), src)
+    store.write(load_bank_nodes(graph, read_table(spark, root, "question_bank")))
+    store.write(merge_concepts(store.read(), seed))
+    graph = store.read()
+    edges = graph.edges["has_concept"].select(F.col("src").alias("vid"), F.col("dst_key").alias("concept"))
+    return _question_keys(graph.nodes["Question"]).join(edges, "vid").select("question_kind", "question_id", "concept").distinct()
 
 
 # --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------

@@ -19,6 +19,8 @@ from strata.functions import path_name, seeded_bucket
 from strata.operators.graph import Direct, Graph, element_counts, merge_edges, merge_nodes
 from strata.operators.sequence import with_sequence
 from strata.schemas import QUESTION_BANK_COLUMNS
+from strata.session import fresh_dir
+from strata.sources.graph_store import GraphStore
 from strata.sources.tables import read_table
 
 LEVELS = ("TextBook", "Chapter", "SubChapter", "Concept")
@@ -64,7 +66,7 @@ def load_bank_nodes(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
 
 def load_bank_edges(graph: Graph, bank: DataFrame, sep: str = "-") -> Graph:
     """Merge the four level edges; both endpoints are computed from the row, so no lookup is needed."""
-    rows = filed_rows(bank, sep).dropDuplicates()
+    rows = filed_rows(bank, sep)
     for etype, src, dst in HIERARCHY_EDGES:
         graph = merge_edges(graph, etype, rows, _endpoint(src), _endpoint(dst))
     return graph
@@ -187,9 +189,12 @@ def hierarchy_closure(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def question_bank_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the bank into an empty graph and count its elements per label and edge type."""
-    return element_counts(bank_graph(spark, root))
+def question_bank_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Merge the bank into the stored graph and count the stored elements per label and edge type."""
+    store = GraphStore(spark, store_root or fresh_dir(spark, "bank"))
+    store.write(load_bank_nodes(store.read(), read_table(spark, root, "question_bank")))
+    store.write(load_bank_edges(store.read(), read_table(spark, root, "question_bank")))
+    return element_counts(store.read())
 
 
 ASSIGNMENT_SEED = "17"

@@ -7,19 +7,16 @@ over the folder it reads, and then points ``CURRENT`` at it.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators.graph import Graph, dangling_edges, element_counts
 from strata.plans import education as edu
-from strata.plans.hierarchy import load_bank, load_bank_edges, load_bank_nodes
+from strata.plans.hierarchy import load_bank_edges, load_bank_nodes
 from strata.plans.snapshots import USERS_QUESTIONS_EXPORT_SQL as _UQ
 from strata.plans.snapshots import latest_table, taggings_export, users_papers_export, users_questions_export
-from strata.schemas import LOG_SCHEMAS
-from strata.session import fresh_dir, list_dir, path_exists
+from strata.session import fresh_dir
 from strata.sources.csv import read_csv, write_csv
+from strata.sources.graph_store import GraphStore
 from strata.sources.tables import read_table
 
 # --- CSV exports ---------------------------------------------------------------------------------
@@ -54,83 +51,7 @@ def csv_export(spark: SparkSession, root: str, dest: str | None = None) -> DataF
     return read_csv(spark, path)
 
 
-def sources_from_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Snapshot exports read back from CSV, typed by their log schemas where they have one."""
-    out = {}
-    for name in list_dir(spark, folder):
-        df = read_csv(spark, f"{folder}/{name}")
-        schema = LOG_SCHEMAS.get(name)
-        if schema is not None:
-            keep = [f for f in schema.fields if f.name in df.columns]
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in keep],
-                           *[c for c in df.columns if c not in {f.name for f in keep}])
-        out[name] = df
-    return out
-
-
-# --- graph storage -----------------------------------------------------------------------------------
-
-
-class GraphStore:
-    """Versioned graph storage: ``v<n>/nodes/<label>``, ``v<n>/edges/<type>`` and a ``CURRENT`` pointer."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        return sorted(int(n[1:]) for n in list_dir(self.spark, self.root) if n.startswith("v") and n[1:].isdigit())
-
-    def current(self) -> int | None:
-        pointer = f"{self.root}/CURRENT"
-        if not path_exists(self.spark, pointer):
-            return None
-        return int(self.spark.read.text(pointer).collect()[0][0])
-
-    def read(self, version: int | None = None) -> Graph:
-        version = self.current() if version is None else version
-        if version is None:
-            return Graph()
-        base = f"{self.root}/v{version}"
-        nodes = {label: self.spark.read.parquet(f"{base}/nodes/{label}") for label in list_dir(self.spark, f"{base}/nodes")}
-        edges = {t: self.spark.read.parquet(f"{base}/edges/{t}") for t in list_dir(self.spark, f"{base}/edges")}
-        return Graph(nodes, edges)
-
-    def next_version(self) -> int:
-        versions = self.versions()
-        return (max(versions) + 1) if versions else 1
-
-    def write_tables(self, version: int, graph: Graph, nodes: bool = True, edges: bool = True) -> None:
-        """Write the tables of one version; independent tables are submitted as concurrent jobs."""
-        base = f"{self.root}/v{version}"
-        jobs = []
-        if nodes:
-            jobs += [(df, f"{base}/nodes/{label}") for label, df in graph.nodes.items()]
-        if edges:
-            jobs += [(df, f"{base}/edges/{etype}") for etype, df in graph.edges.items()]
-        if not jobs:
-            return
-        with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
-            for future in [pool.submit(df.write.mode("errorifexists").parquet, path) for df, path in jobs]:
-                future.result()
-
-    def publish(self, version: int) -> None:
-        """Point ``CURRENT`` at a fully written version."""
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/CURRENT")
-
-    def write(self, graph: Graph) -> int:
-        """Write ``graph`` as the next version, then make it current."""
-        version = self.next_version()
-        self.write_tables(version, graph)
-        self.publish(version)
-        return version
-
-
-def build(spark: SparkSession, root: str, graph: Graph) -> Graph:
-    """Merge the snapshots, then the question bank, into ``graph`` (random concept edges are not added)."""
-    graph = edu.load_all(graph, edu.Sources.read(spark, root))
-    return load_bank(graph, read_table(spark, root, "question_bank"))
+# --- the graph build ------------------------------------------------------------------------------
 
 
 def build_into(spark: SparkSession, root: str, base: Graph, store: GraphStore) -> int:

@@ -333,21 +333,12 @@ TOP_ACTIVE_LIMIT = 100
 def top_active_students(spark: SparkSession, root: str, k: int = TOP_ACTIVE_LIMIT) -> DataFrame:
     """The ``k`` most active students by current responses, keeping every user tied at the cut.
 
-    Counting per user combines map-side.  The cut is the k-th largest count, taken with
-    a distributed top-k (each task keeps k rows); ranks come from the per-count
-    histogram above the cut, which has at most k rows, so no global window runs.
+    Counting per user combines map-side, and each task passes on only the users who can still be among the ``k``.
     """
     counts = (_latest(spark, root, "users_questions").where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("responses")))
-    top = counts.orderBy(F.col("responses").desc()).limit(k).agg(F.min("responses").alias("cut")).collect()
-    cut = top[0]["cut"]
-    if cut is None:
-        return counts.select("user_id", "responses", F.lit(None).cast("int").alias("rank")).limit(0)
-    kept = counts.where(F.col("responses") >= cut)
-    histogram = kept.groupBy("responses").agg(F.count(F.lit(1)).alias("_users"))
-    above = F.sum("_users").over(Window.orderBy(F.col("responses").desc()).rowsBetween(Window.unboundedPreceding, -1))
-    ranks = histogram.select("responses", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("rank"))
-    return kept.join(F.broadcast(ranks), "responses").select("user_id", "responses", "rank")
+    rank = F.rank().over(Window.orderBy(F.desc("responses")))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 TOP_ACTIVE_STUDENTS_SQL = f"""

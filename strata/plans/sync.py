@@ -11,11 +11,12 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import ntz_literal
@@ -54,18 +55,23 @@ def read_feeds(spark: SparkSession, root: str) -> list[Feed]:
                  r["last_id"], r["last_fetch"]) for r in rows]
 
 
-def source_table(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """The feed's source rows (the source table is named by ``source_table_name``; no ``sync_id``)."""
-    df = read_table(spark, root, feed.source_table_name)
-    return df.drop("sync_id") if "sync_id" in df.columns else df
+# Reads a table by name from one source database.
+Reader = Callable[[str], DataFrame]
 
 
-def feed_extract(spark: SparkSession, root: str, feed: Feed, last_id=None, last_fetch=None,
-                 use_feed_cursor: bool = True) -> DataFrame:
-    """Rows a run of ``feed`` extracts under a cursor, before projection to the feed's columns."""
-    if use_feed_cursor:
-        last_id, last_fetch = feed.last_id, feed.last_fetch
-    return extract_changed(source_table(spark, root, feed), last_id, last_fetch)
+def source_table(spark: SparkSession, root: str, feed: Feed, sources: dict[str, Reader] | None = None) -> DataFrame:
+    """The feed's source rows (the source table is named by ``source_table_name``; no ``sync_id``).
+
+    ``sources`` maps a ``source_db`` to its reader; a database that it doesn't name is the data folder.
+    """
+    reader = (sources or {}).get(feed.source_db)
+    df = reader(feed.source_table_name) if reader else read_table(spark, root, feed.source_table_name)
+    return df.drop("sync_id")
+
+
+def feed_extract(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """Rows a run of ``feed`` extracts under its configured cursor, before projection to the feed's columns."""
+    return extract_changed(source_table(spark, root, feed), feed.last_id, feed.last_fetch)
 
 
 # --- the sync run -----------------------------------------------------------------------------------
@@ -76,76 +82,89 @@ class StopRequested(Exception):
 
 
 def run_feeds(spark: SparkSession, root: str, store: VersionStore, run_time: dt.datetime = DEFAULT_RUN_TIME,
-              on_batch_written=None, parallel: bool = True) -> DataFrame:
+              on_batch_written=None, sources: dict[str, Reader] | None = None, transform=None) -> DataFrame:
     """Run every feed once, in id order; resume a run with the same ``run_time`` after a stop.
 
     Feeds already committed under this run are skipped; an unfinished batch is
-    rewritten in place.  ``on_batch_written(feed)`` is called after a batch's data is
-    written and before its cursor is committed.  Feeds writing the same target run in
-    id order (their sync_ids continue each other); with ``parallel``, feeds of
-    different targets are submitted concurrently.  Returns one row per feed.
+    rewritten in place.  Feeds of different targets write their batches at the same
+    time; those of one target write in id order, as their sync_ids continue each
+    other.  Cursors are committed in id order, so a stop never leaves a later feed
+    committed and an earlier one not.
+
+    Args:
+        on_batch_written: called with each feed after its batch is written and before its cursor is committed.
+        sources: a reader per ``source_db``, as for ``source_table``.
+        transform: called with each feed and its extracted rows; returns the rows to store.
+
+    Returns one row per feed.
     """
     run_id = run_time.isoformat()
     commits = store.commits().cache()
     done = {r["feed_id"] for r in commits.where(F.col("run_id") == run_id).select("feed_id").collect()}
     cursors = {r["feed_id"]: (r["last_id"], r["last_fetch"]) for r in
-               latest(commits, "feed_id", "committed_at").select("feed_id", "last_id", "last_fetch").collect()}
+               latest(commits, "feed_id", "commit_no").select("feed_id", "last_id", "last_fetch").collect()}
     tops = {r["target_table"]: r["top"] for r in
             commits.groupBy("target_table").agg(F.max("last_sync_id").alias("top")).collect()}
     commits.unpersist()
-    groups: dict[str, list[Feed]] = {}
-    for feed in read_feeds(spark, root):
-        if feed.id not in done:
-            groups.setdefault(feed.target_table, []).append(feed)
+    feeds = [feed for feed in read_feeds(spark, root) if feed.id not in done]
+    written: dict[int, Future] = {feed.id: Future() for feed in feeds}
 
-    def run_group(feeds: list[Feed]) -> None:
+    def write_target(target: str) -> None:
         for feed in feeds:
-            cursor = cursors.get(feed.id, (feed.last_id, feed.last_fetch))
-            _run_feed(spark, root, store, feed, cursor, tops, run_time, on_batch_written)
-
-    if parallel and len(groups) > 1:
-        with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
-            for future in [pool.submit(run_group, feeds) for feeds in groups.values()]:
-                future.result()
-    else:
-        for feed in sorted((f for feeds in groups.values() for f in feeds), key=lambda f: f.id):
-            run_group([feed])
+            if feed.target_table == target:
+                cursor = cursors.get(feed.id, (feed.last_id, feed.last_fetch))
+                rows = extract_changed(source_table(spark, root, feed, sources), *cursor)
+                try:
+                    written[feed.id].set_result(_write_feed(
+                        store, feed, transform(feed, rows) if transform else rows, cursor[0], tops, run_time))
+                except Exception as error:
+                    written[feed.id].set_exception(error)
+                    return
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        targets = {pool.submit(write_target, target): target for target in dict.fromkeys(f.target_table for f in feeds)}
+        try:
+            for feed in feeds:
+                record = written[feed.id].result()
+                if on_batch_written is not None:
+                    on_batch_written(feed)
+                store.commit(record)
+        finally:
+            for waiting in targets:
+                waiting.cancel()
+    store.gather_commits()
     result = store.commits().where(F.col("run_id") == run_id)
     return result.select("feed_id", "target_table", "rows_appended", "first_sync_id", "last_sync_id",
                          "last_id", "last_fetch")
 
 
-def _run_feed(spark, root, store: VersionStore, feed: Feed, cursor, tops: dict, run_time, on_batch_written) -> None:
-    """Extract, number, write and commit one feed's batch.
+def _write_feed(store: VersionStore, feed: Feed, extracted: DataFrame, last_id: int | None, tops: dict,
+                run_time: dt.datetime) -> dict:
+    """Number and write one feed's batch; returns its commit record.
 
     The batch's marks are aggregated from the stored partition (only ``id`` and
     ``sync_id`` are read), so they describe exactly the rows written.
     """
-    last_id, last_fetch = cursor
-    extracted = feed_extract(spark, root, feed, last_id, last_fetch, use_feed_cursor=False)
     log_schema = LOG_SCHEMAS[feed.source_table_name]
     rows = conform(extracted.select(*feed.source_columns), source_schema(feed.source_table_name))
     store.ensure(feed.target_table, log_schema)
-    start = int(tops.get(feed.target_table) or 0)
     batch = f"{run_time.strftime('%Y%m%dT%H%M%S')}-feed{feed.id}"
-    with sequenced(rows, "id", "sync_id", start=start) as numbered:
+    with sequenced(rows, "id", "sync_id", start=int(tops.get(feed.target_table) or 0)) as numbered:
         store.write_batch(feed.target_table, batch, numbered.select(*log_schema.fieldNames()))
-    if on_batch_written is not None:
-        on_batch_written(feed)
-    written = store.read_batch(feed.target_table, batch, log_schema)
-    mark = written.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n"),
-                       F.min("sync_id").alias("first"), F.max("sync_id").alias("last")).collect()[0]
-    if mark["max_id"] is None:
-        new_last_id = last_id
-    else:
-        new_last_id = mark["max_id"] if last_id is None else max(last_id, mark["max_id"])
-    store.commit({
-        "feed_id": feed.id, "run_id": run_time.isoformat(), "target_table": feed.target_table, "batch": batch,
-        "rows_appended": mark["n"], "first_sync_id": mark["first"], "last_sync_id": mark["last"],
-        "last_id": new_last_id, "last_fetch": run_time,
-    })
+    mark = batch_marks(store.read_batch(feed.target_table, batch, log_schema))
     if mark["last"] is not None:
         tops[feed.target_table] = mark["last"]
+    return {
+        "feed_id": feed.id, "run_id": run_time.isoformat(), "target_table": feed.target_table, "batch": batch,
+        "rows_appended": mark["n"], "first_sync_id": mark["first"], "last_sync_id": mark["last"],
+        "last_id": max((i for i in (last_id, mark["max_id"]) if i is not None), default=None), "last_fetch": run_time,
+    }
+
+
+def batch_marks(batch: DataFrame) -> Row:
+    """Greatest id, size, and first and last sync_id of a stored batch."""
+    return batch.agg(F.max("id").alias("max_id"), F.count("*").alias("n"), F.min("sync_id").alias("first"),
+                     F.max("sync_id").alias("last")).first()
 
 
 def sync_all_feeds(spark: SparkSession, root: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
@@ -171,8 +190,7 @@ def sync_restart_after_stop(spark: SparkSession, root: str, run_time: dt.datetim
             raise StopRequested(f"stopped after the data write of feed {feed.id}")
 
     try:
-        # Sequential, so "the n-th feed" is the n-th in id order.
-        run_feeds(spark, root, store, run_time, on_batch_written=stop_once, parallel=False)
+        run_feeds(spark, root, store, run_time, on_batch_written=stop_once)
     except StopRequested:
         pass
     return run_feeds(spark, root, store, run_time)
@@ -252,18 +270,23 @@ def append_versions(spark: SparkSession, root: str, since: str = APPEND_SINCE,
                     store_root: str | None = None) -> DataFrame:
     """Append a batch to the responses log with sync_ids continuing the log's sequence in id order.
 
-    The batch (latest version per id among rows updated since ``since``) is written as
-    one partition of a batch folder; re-running replaces that partition.
+    The batch is the latest version per id among rows updated since ``since``.  It is committed to the
+    store, so the next batch continues after it; appending the same batch again replaces it.
     """
     log = read_table(spark, root, "users_questions")
-    top = log.agg(F.max("sync_id")).collect()[0][0] or 0
     batch = latest(log.where(F.col("updated_at") >= F.lit(since).cast("date"))).drop("sync_id")
     schema = LOG_SCHEMAS["users_questions"]
     store = VersionStore(spark, store_root or fresh_dir(spark, "append"))
     name = f"since-{since}"
-    with sequenced(batch, "id", "sync_id", start=top) as numbered:
+    earlier = store.commits().where((F.col("target_table") == "users_questions") & (F.col("batch") != name))
+    tops = log.agg(F.max("sync_id")).first()[0], earlier.agg(F.max("last_sync_id")).first()[0]
+    with sequenced(batch, "id", "sync_id", start=max(top or 0 for top in tops)) as numbered:
         store.write_batch("users_questions", name, numbered.select(*schema.fieldNames()))
-    return store.read_batch("users_questions", name, schema)
+    written = store.read_batch("users_questions", name, schema)
+    mark = batch_marks(written)
+    store.commit({"run_id": name, "target_table": "users_questions", "batch": name, "rows_appended": mark["n"],
+                  "first_sync_id": mark["first"], "last_sync_id": mark["last"]})
+    return written
 
 
 def batch_high_water_mark(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with this package's defaults."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with this package's defaults.
+
+    Without ``shuffle_partitions``, the number is that of the cluster's configuration.
+    """
     builder = SparkSession.builder.master(master).appName("strata")
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+    if shuffle_partitions is not None:
+        conf = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+    for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
@@ -53,11 +58,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
@@ -76,4 +76,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "shared_root", "fresh_dir", "local_path", "path_exists", "list_dir"]
+__all__ = ["build_session", "shared_root", "fresh_dir", "path_exists", "list_dir"]

@@ -3,22 +3,23 @@
 Spark's defaults trim white space, escape with a backslash and read an empty quoted
 field as NULL.  Here fields are quoted and escaped with a double quote, white space is
 kept, NULL is written as an empty unquoted field and the empty string as ``""``; the
-reader uses a sentinel ``nullValue`` so only the unquoted empty field becomes NULL, and
-``multiLine`` so quoted newlines (LF or CR LF) stay inside their field.  Multi-line
-files cannot be split, so writers should produce many files rather than one.  A field
-consisting of exactly U+0001 (the sentinel) would read back as NULL, and NUL characters
-are not supported.
+reader takes a random text as ``nullValue``, so only the unquoted empty field becomes
+NULL, and ``multiLine`` so quoted newlines (LF or CR LF) stay inside their field.
+Multi-line files cannot be split, so files have a bounded number of rows.  NUL
+characters are not supported.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.incremental import conform
 
-_NULL_SENTINEL = "\u0001"  # never produced by the writer, so only empty unquoted fields read as NULL
+ROWS_PER_FILE = 1_000_000
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -36,24 +37,17 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": _NULL_SENTINEL,
     "inferSchema": "false",
     "mode": "FAILFAST",
 }
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a headed CSV folder, replacing any previous one; returns the rows written.
-
-    The rows are persisted (memory, spilling to disk) while they are written, so the
-    count that follows reads the persisted blocks instead of recomputing the plan.
-    """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored.write.options(**WRITE_OPTIONS).mode("overwrite").csv(path)
-        return stored.count()
-    finally:
-        stored.unpersist()
+    """Write ``df`` as a headed CSV folder, replacing any previous one; returns the rows written."""
+    rows = Observation()
+    counted = df.observe(rows, F.count(F.lit(1)).alias("n"))
+    counted.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
+    return rows.get["n"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -62,5 +56,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     With ``schema``, columns are matched by name: missing ones are NULL, unknown ones
     dropped and values cast to the declared types.
     """
-    df = spark.read.options(**READ_OPTIONS).csv(path)
+    df = spark.read.options(**READ_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
     return df if schema is None else conform(df, schema)

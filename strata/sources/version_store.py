@@ -3,19 +3,19 @@
 Layout under a store root (a shared folder)::
 
     logs/<table>/batch=<name>/part-*.parquet   one partition per appended batch
-    commits/<feed>-<run>-<uuid>/part-*.parquet   commit log: one folder per finished feed run
+    commits/<number>/part-*.parquet            commit log: one folder per commit, numbered from 1
+    commits/<number>-all/part-*.parquet        all commits up to that number in one table
 
 A batch becomes visible only once its commit row exists, and readers read only
 committed partitions.  A retry of an unfinished batch overwrites the same partition,
 so a crash between the data write and the cursor write never duplicates rows.  The
-commit log is also the cursor log: a feed's cursor is its newest commit row, and
-earlier cursors stay readable.
+commit log is also the cursor log: a feed's cursor is its commit row with the greatest
+number, whatever the clock said, and earlier cursors stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from strata.session import list_dir, path_exists
 INITIAL_BATCH = "init"
 
 COMMIT_SCHEMA = T.StructType([
+    T.StructField("commit_no", T.LongType()),
     T.StructField("feed_id", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("target_table", T.StringType()),
@@ -85,23 +86,34 @@ class VersionStore:
         return self.spark.read.schema(schema).parquet(self.batch_path(table, batch))
 
     # -- commits / cursors
+    def _commit_folders(self) -> list[str]:
+        """Commit folders in the order of their numbers, which are padded to equal length."""
+        return [name for name in list_dir(self.spark, self.commit_path) if name[:1].isdigit()]
+
     def commits(self) -> DataFrame:
-        folders = [f"{self.commit_path}/{name}" for name in list_dir(self.spark, self.commit_path)
-                   if not name.startswith(("_", "."))]
-        if not folders:
+        """All commits: the newest table of all of them so far, and the single ones since."""
+        names = self._commit_folders()
+        if not names:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*folders)
+        start = max((i for i, name in enumerate(names) if name.endswith("-all")), default=0)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*[f"{self.commit_path}/{name}" for name in names[start:]])
 
     def commit(self, record: dict) -> None:
         """Write one commit row, making its batch visible and advancing the feed's cursor.
 
-        Every commit gets its own folder, so concurrent feeds never share a job's
-        temporary output directory, and a half-written commit is never listed.
+        The commit takes the next number.  If another writer takes the same one first, this one fails.
         """
-        row = {**record, "committed_at": dt.datetime.now()}
-        name = f"{row.get('feed_id')}-{row.get('run_id')}-{uuid.uuid4().hex}".replace(":", "")
+        names = self._commit_folders()
+        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        row = {**record, "commit_no": number, "committed_at": dt.datetime.now()}
         self.spark.createDataFrame([tuple(row.get(f.name) for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_path}/{name}")
+            .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_path}/{number:012d}")
+
+    def gather_commits(self) -> None:
+        """Write all commits so far as one table, so that later readers open one file instead of many."""
+        names = self._commit_folders()
+        if names and not names[-1].endswith("-all"):
+            self.commits().coalesce(1).write.mode("overwrite").parquet(f"{self.commit_path}/{names[-1]}-all")
 
     def last_sync_id(self, table: str) -> int:
         """Greatest sync_id committed to ``table`` (0 when none), read from the commit log, not the data."""

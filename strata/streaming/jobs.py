@@ -25,12 +25,14 @@ from strata.streaming import answers_state
 
 def log_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
                files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<table>.parquet`` and ``<table>-<n>.parquet`` arriving in ``folder``, as a stream."""
-    pattern = "{" + f"{table}.parquet,{table}-*.parquet" + "}"
-    reader = spark.readStream.schema(schema or LOG_SCHEMAS[table]).option("pathGlobFilter", pattern)
+    """Rows of ``<table>.parquet`` and ``<table>-<n>.parquet`` arriving in ``folder``, as a stream.
+
+    Each may be a single file or a folder of part files, as Spark writes it.
+    """
+    reader = spark.readStream.schema(schema or LOG_SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def run_to_end(writer, checkpoint: str) -> None:

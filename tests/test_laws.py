@@ -200,7 +200,7 @@ def test_neighbour_join_equals_lag_and_lead(spark, keys, parts):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",),
-                                                                     blacklist_characters="\x00\x01"),
+                                                                     blacklist_characters="\x00"),
                                              max_size=12)), max_size=12))
 def test_csv_round_trips_any_text(spark, values):
     import tempfile
