@@ -32,7 +32,7 @@ from strata.sources.tables import read_table
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-BLOCK = 2048  # members of a bucket in one part; two parts are compared at a time
+BLOCK = 1024  # members of a bucket in one part; two parts are compared at a time
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, digest string, sketch array<long>, buckets array<long>"
 
@@ -130,9 +130,13 @@ def _compared(doc_ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray, buc
             yield i, near
 
 
-def _members(value: list[dict]) -> tuple[np.ndarray, ...]:
-    """Ids, labels, sketches and buckets of a list of members."""
-    return tuple(np.array([m[k] for m in value], np.int64) for k in ("doc_id", "label", "sketch", "buckets"))
+def _members(batch: pa.RecordBatch) -> Iterator[tuple[int, list[pa.Array], tuple[np.ndarray, ...]]]:
+    """Of each row: the bucket, its members' columns, and their ids, labels, sketches and buckets as arrays of numbers."""
+    for bucket, members in zip(batch.column(0), batch.column(1), strict=True):
+        columns = members.values.flatten()
+        doc_ids, labels = (c.to_numpy() for c in columns[:2])
+        sketches, buckets = (c.flatten().to_numpy().reshape(len(doc_ids), -1) for c in columns[2:4])
+        yield bucket.as_py(), columns, (doc_ids, labels.copy(), sketches, buckets)
 
 
 def _candidates(bits: int):
@@ -140,12 +144,11 @@ def _candidates(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for bucket, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                columns = _members(members)
-                chosen = np.zeros(len(members), bool)
-                for i, near in _compared(*columns, bucket, bits):
+            for bucket, _, numbers in _members(batch):
+                chosen = np.zeros(len(numbers[0]), bool)
+                for i, near in _compared(*numbers, bucket, bits):
                     chosen[i] = chosen[near] = True
-                found += [(bucket, int(d)) for d in columns[0][chosen]]
+                found += [(bucket, int(d)) for d in numbers[0][chosen]]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)],
                                              ["bucket", "doc_id"])
     return run
@@ -156,10 +159,10 @@ def _links(bits: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for bucket, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                doc_ids, labels, sketches, buckets = _members(members)
-                sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
-                for i, near in _compared(doc_ids, labels, sketches, buckets, bucket, bits):
+            for bucket, columns, numbers in _members(batch):
+                doc_ids, labels = numbers[:2]
+                sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in columns[4]]
+                for i, near in _compared(*numbers, bucket, bits):
                     for j in near:
                         if labels[i] != labels[j] and _similar(sets[i], sets[j], percent):
                             found.append((int(doc_ids[i]), int(doc_ids[j])))
