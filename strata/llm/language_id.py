@@ -31,9 +31,12 @@ def language_samples(labelled: DataFrame, texts: int = 256, chars: int = 1000) -
     characters from a place that the hash chooses too.  Equal texts count once.  Null texts and languages are left out.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    counts = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"))
-    share = F.lit(float(texts)) / F.col("n")
-    chosen = rows.join(counts, "lang").where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30))
+    # Every task holds a dictionary per language, so there are few; their counts go along, and no text is shuffled.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    if not counts:
+        return {}
+    count = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
+    chosen = rows.where(F.pmod("hash", F.lit(1 << 30)) < float(texts << 30) / count)
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
     pieces = chosen.groupBy("lang", "hash").agg(F.first(F.lower(F.substr("text", start, F.lit(chars)))).alias("piece"))
     samples: dict[str, list[str]] = {}
