@@ -19,7 +19,7 @@ MAX_BROADCAST_WINDOWS = 1_000_000
 
 def normal_words(text: Column) -> Column:
     """The words of a text in lower case, without ASCII punctuation."""
-    return F.regexp_extract_all(fold_case(text), F.lit(f"[^{SEPARATORS}]+"), F.lit(0))
+    return F.array_remove(F.split(fold_case(text), f"[{SEPARATORS}]+"), "")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
