@@ -142,18 +142,31 @@ def _reach(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         .select("origin", F.col("_next").alias("node")).distinct()
 
 
+def _question_counts(concepts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct questions below each origin of the (origin, node) pairs ``concepts``.
+
+    Most questions are filed under one concept and can't be met twice, so their counts per concept add up.  Only
+    questions under several concepts are paired with the origins.
+    """
+    filed = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("concepts"), F.min("src").alias("node"))
+    alone = filed.where("concepts = 1").groupBy("node").agg(F.count(F.lit(1)).alias("questions"))
+    shared = edges.join(filed.where("concepts > 1").select("dst"), "dst", "left_semi")
+    parts = concepts.join(alone, "node").select("origin", "questions").unionByName(
+        _reach(concepts, shared).select("origin", F.lit(1).cast("bigint").alias("questions")))
+    return parts.groupBy("origin").agg(F.sum("questions").alias("questions"))
+
+
 def textbook_outline_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per textbook: distinct chapters, subchapters, concepts and questions reachable by forward edges."""
     graph = bank_graph(spark, root)
     chapters = graph.edges["chapters"].select(F.col("src").alias("origin"), F.col("dst").alias("node")).distinct()
     subchapters = _reach(chapters, graph.edges["subchapters"])
     concepts = _reach(subchapters, graph.edges["concepts"])
-    questions = _reach(concepts, graph.edges["questions"])
     counts = [
         level.groupBy("origin").agg(F.count(F.lit(1)).alias(name))
-        for level, name in ((chapters, "chapters"), (subchapters, "subchapters"),
-                            (concepts, "concepts"), (questions, "questions"))
+        for level, name in ((chapters, "chapters"), (subchapters, "subchapters"), (concepts, "concepts"))
     ]
+    counts.append(_question_counts(concepts, graph.edges["questions"]))
     books = graph.nodes["TextBook"].select(F.col("vid").alias("origin"), F.col("name").alias("textbook"))
     out = reduce(lambda a, b: a.join(b, "origin", "left"), counts, books)
     return out.select("textbook", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
