@@ -193,11 +193,16 @@ def load_tags(graph: Graph, src: Sources) -> Graph:
     return merge_nodes(graph, "Tag", tag_rows(src.tags), TAG_PROPS)
 
 
-def load_takes(graph: Graph, src: Sources) -> Graph:
-    return merge_edges(graph, "takes", takes_rows(src.users_papers),
+def merge_takes(graph: Graph, attempts: DataFrame) -> Graph:
+    """takes edges between the User and Paper nodes of ``attempts``, as ``takes_rows`` gives them."""
+    return merge_edges(graph, "takes", attempts,
                        Lookup("user_id", "User"), Lookup("paper_id", "Paper"), TAKES_PROPS, undirected=True)
 
 
+def load_takes(graph: Graph, src: Sources) -> Graph:
+    return merge_takes(graph, takes_rows(src.users_papers))
+
+
 def load_answers(graph: Graph, src: Sources) -> Graph:
     return merge_edges(graph, "answers", answers_rows(src.users_questions, src.answers),
                        Lookup("user_id", "User"), Lookup("question_id", "Question", require=EXAM_ONLY),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
-from strata.operators.graph import Graph, one_hop
+from strata.operators.graph import Graph, merge_nodes, one_hop
 from strata.operators.pairs import shared_item_pairs
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
@@ -30,8 +30,14 @@ ONE_HOP_START_ID = "1"
 
 
 def one_hop_neighbors(spark: SparkSession, root: str, start_id: str = ONE_HOP_START_ID) -> DataFrame:
-    """Names of the papers reached by every takes edge leaving the User nodes with the given id."""
-    graph = _graph(spark, root, edu.load_users, edu.load_papers, edu.load_takes)
+    """Names of the papers reached by every takes edge leaving the User nodes with the given id.
+
+    Only the start user's nodes and attempts are merged, so no other edge is built.
+    """
+    src = edu.Sources.read(spark, root, ("users", "papers", "users_papers"))
+    start = edu.user_rows(src.users).where(F.col("id") == start_id)
+    graph = edu.load_papers(merge_nodes(Graph(), "User", start, edu.USER_PROPS), src)
+    graph = edu.merge_takes(graph, edu.takes_rows(src.users_papers).where(F.col("user_id") == start_id))
     return one_hop(graph, "User", "id", start_id, "takes", "name", alias="paper_name")
 
 
