@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.text import written
 from strata.sources.tables import read_table
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
@@ -154,6 +155,7 @@ def toxicity_model(labelled: DataFrame, per_label: int = 6000) -> Callable[[Colu
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_label / counts.get(1, 1)).otherwise(per_label / counts.get(0, 1))
     sample = rows.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["hash", "toxic"]).select("text", "toxic")
+    sample = written(sample, "toxicity-sample")  # read three times; the texts it is drawn from are shuffled once
     scorer = ClauseScorer(learn_insults(sample))
 
     @F.pandas_udf("double")
