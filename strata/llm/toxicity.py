@@ -145,17 +145,22 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int =
     return float(beta[0]), float(beta[1])
 
 
-def toxicity_model(labelled: DataFrame, per_label: int = 6000) -> Callable[[Column], Column]:
-    """A column function from text to the probability that it is toxic, learned from ``labelled(text, toxic)``.
+def toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> Callable[[Column], Column]:
+    """A column function from text to the probability that it is toxic, learned from ``docs(doc_id, text)`` and
+    ``labels(doc_id, toxic)``.
 
-    Learns from a bounded sample of about ``per_label`` texts of each label, chosen by hash.  Null texts and labels are left
-    out; without any label the probability is 0.5 throughout, and a null text counts as empty.
+    Learns from a bounded sample of about ``per_label`` documents of each label, chosen by a hash of their ids; equal texts
+    count once.  Null ids, texts and labels are left out; without any label the probability is 0.5 throughout, and a null
+    text counts as empty.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic", F.xxhash64("text").alias("hash"))
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_label / counts.get(1, 1)).otherwise(per_label / counts.get(0, 1))
-    sample = rows.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["hash", "toxic"]).select("text", "toxic")
-    sample = written(sample, "toxicity-sample")  # read three times; the texts it is drawn from are shuffled once
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    # ``per_label`` bounds the chosen ids, so they go to the texts: only texts of the sample are shuffled.
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy(F.xxhash64("text").alias("hash"), "toxic").agg(F.first("text").alias("text")).select("text", "toxic")
+    sample = written(sample, "toxicity-sample")  # read three times
     scorer = ClauseScorer(learn_insults(sample))
 
     @F.pandas_udf("double")
@@ -171,7 +176,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; a fifth of them, by id, is held out from learning."""
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity_model(docs.where(~held_out).join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity_model(docs.where(~held_out), read_table(spark, root, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -264,11 +264,13 @@ def test_toxic_clauses_are_learned(spark):
     insults = ["grobian", "grobiane", "lurch"]  # made up for the test
     rows = [(" ".join([sentence(rng, 12), "you", rng.choice(insults), sentence(rng, 8)]), 1) for _ in range(80)]
     rows += [(sentence(rng, 25), 0) for _ in range(200)] + [(None, 1), ("x", None)]
-    model = toxicity.toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = [(i, text, toxic) for i, (text, toxic) in enumerate(rows)] + [(None, "x", 1), (0, "another text of this id", 1)]
+    frame = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
+    model = toxicity.toxicity_model(frame.drop("toxic"), frame.drop("text"))
     tested = [("tuden. you grobianen! zemo", 1), (sentence(rng, 30), 0), (None, 0), ("", 0), ("you lurch " * 5000, 1)]
     found = spark.createDataFrame(tested, "text string, toxic int").select(model(F.col("text")).alias("p"), "toxic").collect()
     assert [int(r["p"] >= 0.5) for r in found] == [r["toxic"] for r in found]
-    nothing = toxicity.toxicity_model(spark.createDataFrame([], "text string, toxic int"))
+    nothing = toxicity.toxicity_model(frame.drop("toxic"), frame.drop("text").limit(0))
     assert spark.createDataFrame(tested, "text string, toxic int").select(nothing(F.col("text")).alias("p")).first()["p"] == 0.5
 
 
