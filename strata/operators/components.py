@@ -20,7 +20,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     mins = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
     return (both.where(F.col("v") > F.col("u")).join(mins, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -32,25 +32,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where("u != v").distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Number of edges and a sum of their hashes: equal for equal sets of distinct edges."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every component of the distinct ``edges`` (``u`` greater than ``v``) is a star around its smallest vertex.
+
+    That is so when each vertex has one smaller neighbour at most, and none if it has greater ones.
+    """
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("vertex"), F.lit(1).alias("smaller"), F.lit(0).alias("greater")),
+                                          F.struct(F.col("v").alias("vertex"), F.lit(0).alias("smaller"), F.lit(1).alias("greater")))
+                                  ).alias("end")).select("end.*")
+    degrees = ends.groupBy("vertex").agg(F.sum("smaller").alias("smaller"), F.max("greater").alias("greater"))
+    return degrees.where("smaller + greater > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges(u, v)``; component = smallest vertex id in it."""
-    current = edges.select(F.col("u").cast("long"), F.col("v").cast("long")).where("u != v").distinct().checkpoint()
-    before = _fingerprint(current)
+    current = edges.select(F.greatest("u", "v").cast("long").alias("u"), F.least("u", "v").cast("long").alias("v"))
+    current = current.where("u != v").distinct().checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        after = _fingerprint(current)
-        if after == before:
+        if _all_stars(current):
             break
-        before = after
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
-    # Converged: every component is a star around its smallest vertex.
-    labels = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
+    labels = current.withColumnRenamed("v", "m")  # the vertices with a smaller one in their component
     vertices = edges.select(F.col("u").cast("long").alias("vertex")).unionByName(
         edges.select(F.col("v").cast("long").alias("vertex"))).distinct()
     return vertices.join(labels, vertices["vertex"] == labels["u"], "left").select(
