@@ -1,4 +1,4 @@
-"""Data checks: duplicate keys and dangling references."""
+"""Data checks: duplicate keys, dangling references and differences between copies."""
 
 from __future__ import annotations
 
@@ -21,3 +21,23 @@ def dangling_references(child: DataFrame, fk: str, parent: DataFrame, child_tabl
     missing = child.where(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("_pk"), "left_anti")
     return missing.select(F.lit(child_table).alias("child_table"), F.lit(fk).alias("fk_column"),
                           F.col(child_key).cast("bigint").alias("child_id"), F.col(fk).cast("bigint").alias("fk_value"))
+
+
+def row_differences(source: DataFrame, target: DataFrame, table_name: str, key: str = "id") -> DataFrame:
+    """Keys whose rows in a copy differ from the source: one row per key, none for equal copies.
+
+    ``difference`` is ``missing`` (only in ``source``), ``gone`` (only in ``target``) or ``changed``; ``changed_columns``
+    names the differing columns in the order of ``source`` and is empty for the other two.  NULL equals NULL.  Keys are
+    unique and not NULL on both sides, and both sides have the same columns.
+    """
+    columns = [c for c in source.columns if c != key]
+    sides = [df.select(F.col(key).alias(f"{side}_key"), F.struct(*columns).alias(side))
+             for side, df in (("source", source), ("target", target))]
+    both = sides[0].join(sides[1], F.col("source_key") == F.col("target_key"), "full_outer")
+    differing = F.array(*[F.when(~F.col(f"source.{c}").eqNullSafe(F.col(f"target.{c}")), F.lit(c)) for c in columns])
+    difference = F.when(F.col("target_key").isNull(), "missing").when(F.col("source_key").isNull(), "gone").otherwise("changed")
+    found = both.select(F.lit(table_name).alias("table_name"), F.coalesce("source_key", "target_key").alias(key),
+                        difference.alias("difference"),
+                        F.when(difference == "changed", F.array_compact(differing)).otherwise(
+                            F.array().cast("array<string>")).alias("changed_columns"))
+    return found.where("difference != 'changed' or size(changed_columns) > 0")

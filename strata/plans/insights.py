@@ -9,7 +9,7 @@ from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import merge_concepts
 from strata.operators.graph import Graph
-from strata.plans.hierarchy import load_bank_nodes
+from strata.plans.hierarchy import filed_rows, load_bank_nodes
 from strata.plans.snapshots import latest_table, users_questions_export
 from strata.sources.tables import read_table
 
@@ -101,3 +101,18 @@ def student_concept_mastery(spark: SparkSession, root: str) -> DataFrame:
     return responses.select("user_id", "question_id", "score").join(questions, "question_id").groupBy("user_id", "concept").agg(
         F.count("*").alias("responses"), F.sum("score").cast("long").alias("earned"), F.sum("marks").alias("available")).withColumn(
         "mastery", F.col("earned") / F.col("available"))
+
+
+def practice_plan(spark: SparkSession, root: str, questions: int = 5) -> DataFrame:
+    """Up to ``questions`` questions of the question bank for every student, on the concept that the student masters least.
+
+    Of equally weak concepts, the one with more marks at stake counts, then the first by name.
+    """
+    mastery = student_concept_mastery(spark, root)
+    weakest = mastery.groupBy("user_id").agg(
+        F.min(F.struct("mastery", (-F.col("available")).alias("stake"), "concept")).alias("weakest")).select(
+        "user_id", "weakest.concept", "weakest.mastery")
+    filed = filed_rows(read_table(spark, root, "question_bank")).select(F.col("kp").alias("concept"), F.col("id").alias("question_id"))
+    order = Window.partitionBy("concept").orderBy(F.xxhash64("question_id"), "question_id")
+    chosen = filed.distinct().withColumn("position", F.row_number().over(order)).where(F.col("position") <= questions)
+    return weakest.join(chosen, "concept").select("user_id", "position", "concept", "mastery", "question_id")

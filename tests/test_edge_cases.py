@@ -9,6 +9,7 @@ from helpers import day, log, sources
 from strata.functions import json_member, json_member_kind
 from strata.operators.graph import Graph, Lookup, merge_edges, merge_nodes
 from strata.operators.incremental import conform, extract_changed, upsert
+from strata.operators.quality import row_differences
 from strata.operators.sequence import with_sequence
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
@@ -265,3 +266,12 @@ def test_null_property_fails_the_merge_when_asked(spark):
     graph = merge_nodes(Graph(), "User", rows, ("id", "email"), on_null="error")
     with pytest.raises(Exception, match="NULL in a merged property"):
         graph.nodes["User"].collect()
+
+
+def test_differences_between_copies(spark):
+    schema = "id long, text string, n int"
+    source = spark.createDataFrame([(1, "a", 1), (2, None, 1), (3, "a", None), (4, "a", 1), (5, None, None)], schema)
+    target = spark.createDataFrame([(1, "a", 1), (2, "", 2), (3, "a", 1), (5, None, None), (6, None, None)], schema)
+    found = {r["id"]: (r["difference"], r["changed_columns"]) for r in row_differences(source, target, "t").collect()}
+    assert found == {2: ("changed", ["text", "n"]), 3: ("changed", ["n"]), 4: ("missing", []), 6: ("gone", [])}
+    assert row_differences(source, source, "t").isEmpty()

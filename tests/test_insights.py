@@ -63,3 +63,20 @@ def test_discrimination_is_the_correlation_with_the_rest(spark, tables):
                   + [{"id": 20, "users_paper_id": 3, "question_id": 3, "score": 0}])
     found = {r["question_id"]: (r["responses"], r["discrimination"]) for r in insights.question_discrimination(spark, root).collect()}
     assert found[1] == (3, pytest.approx(0.993399)) and found[2][0] == 3 and found[3] == (1, None)
+
+
+def test_practice_is_on_the_weakest_concept(spark, sf001):
+    mastery = {}
+    for r in insights.student_concept_mastery(spark, sf001).collect():
+        mastery.setdefault(r["user_id"], []).append((r["mastery"], -r["available"], r["concept"].encode()))
+    bank = {}
+    for r in spark.read.parquet(f"{sf001}/question_bank.parquet").dropna().collect():
+        bank.setdefault(r["knowledge_point"], set()).add(r["id"])
+    plan = {}
+    for r in insights.practice_plan(spark, sf001).collect():
+        plan.setdefault((r["user_id"], r["concept"], r["mastery"]), {})[r["position"]] = r["question_id"]
+    assert {(user, concept.encode()) for user, concept, _ in plan} == {(user, min(rows)[2]) for user, rows in mastery.items()}
+    for (user, concept, share), chosen in plan.items():
+        assert share == min(mastery[user])[0]
+        assert sorted(chosen) == list(range(1, min(5, len(bank[concept])) + 1))
+        assert len(set(chosen.values())) == len(chosen) and set(chosen.values()) <= bank[concept]
