@@ -250,6 +250,16 @@ def test_class_model_scores(spark, docs, texts, empty, monkeypatch):
     assert class_model.class_model_scores(docs, F.lit(False)).where("n_known > 0 or isnan(score)").count() == 0
 
 
+def test_rare_words_get_classes_of_their_own(spark):
+    # Made-up words with one ending: those of each pair stand before and behind "ko".
+    pairs = [(f"w{i}en", f"v{i}en") for i in range(1200)]
+    rows = [(i, f"{a} ko {b}") for i, (a, b) in enumerate(pairs)] * 3
+    rows += [(10_000 + i, f"{a} ko {b}") for i, (a, b) in enumerate(pairs)] + [(20_000 + i, f"{b} ko {a}") for i, (a, b) in enumerate(pairs)]
+    scored = class_model.class_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 10_000)
+    scores = {r["doc_id"]: r["score"] for r in scored.where("not training").collect()}
+    assert all(scores[10_000 + i] > scores[20_000 + i] + 1 for i in range(len(pairs)))
+
+
 def test_exchange_finds_classes_that_alternate():
     follows = np.zeros((9, 9))
     # Words of one half are followed by the other half, some more often than others.
