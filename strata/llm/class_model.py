@@ -128,10 +128,11 @@ def _plogp(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.ndarray:
+def exchange_clusters(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """A class for every item, from how often items follow each other, by the exchange method.
 
-    The last item, the end of a text, has the last class to itself.  Ends when a sweep over all items moves none.
+    The last item, the end of a text, has the last class to itself.  Ends when a sweep over all items moves none.  An item
+    moves if that gains more than 1e-10 for each time that items follow each other, which is above the error of rounding.
     """
     n, free = len(follows), classes - 1
     follows = follows.astype(float)
@@ -142,7 +143,8 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     member = np.eye(classes)[of]
     after, before = follows @ member, follows.T @ member  # items by the class behind and before them
     pairs = member.T @ after
-    for _ in range(sweeps):
+    least, moved = 1e-6 + 1e-10 * follows.sum(), True
+    while moved:
         moved = False
         for w in order:
             own, old = follows[w, w], of[w]
@@ -158,7 +160,7 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
             gain += _plogp(here + behind + ahead + own) - _plogp(here + behind) - _plogp(here + ahead) + _plogp(here)
             gain -= _plogp(rows + behind.sum() + own) - _plogp(rows) + _plogp(columns + ahead.sum() + own) - _plogp(columns)
             new = int(gain[:free].argmax())
-            if gain[new] <= gain[old] + 1e-6:
+            if gain[new] <= gain[old] + least:
                 new = old
             pairs[new] += behind
             pairs[:, new] += ahead
@@ -169,8 +171,6 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
                 after[:, new] += follows[:, w]
                 before[:, old] -= follows[w]
                 before[:, new] += follows[w]
-        if not moved:
-            break
     return of
 
 

@@ -269,6 +269,22 @@ def test_exchange_finds_classes_that_alternate():
     assert len(set(of[:4])) == len(set(of[4:8])) == 1 and of[0] != of[4] and of[8] == 2
 
 
+def test_exchange_goes_on_until_nothing_moves():
+    def likelihood(of):
+        member = np.eye(8)[of]
+        pairs = member.T @ follows @ member
+        return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((pairs, 1), (pairs.sum(axis=0), -1), (pairs.sum(axis=1), -1)))
+
+    follows = np.random.default_rng(0).poisson(0.2, (400, 400))  # takes more than 20 sweeps
+    of = class_model.exchange_clusters(follows, classes=8)
+    best = likelihood(of)
+    for item in range(399):
+        for other in range(7):
+            moved = of.copy()
+            moved[item] = other
+            assert likelihood(moved) <= best + 1e-4
+
+
 def test_toxic_clauses_are_learned(spark):
     rng = random.Random(6)
     insults = ["grobian", "grobiane", "lurch"]  # made up for the test
