@@ -34,9 +34,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps one document of each group of near-duplicates.
+
+    Of rows with equal ``doc_id`` and text one stays.  Rows with a null ``doc_id`` aren't compared and all stay.
+    """
+    kept = near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
+    kept = written(kept, "kept-ids")
+    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (chat_format, class_model, decontaminate, language_id, line_dedup, mixing, near_dedup, passage_dedup,
                         toxicity, vector_search)
 
@@ -69,6 +70,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_stage_keeps_unnamed_rows_and_one_of_repeated_rows(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, c), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(1, a), (3, b), (0, c), (0, "")])
+
+
 def test_buckets_of_many_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
     rng = random.Random(1)
