@@ -49,12 +49,14 @@ def compact(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def _path_tables(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The paths of all texts of a task, in bounded tables: landmark, path, doc_id, start, edges, and whether the path
-    occurs earlier in the same table."""
+    occurs at an earlier place in the same table."""
     def table(parts: list[tuple]) -> tuple[np.ndarray, ...]:
         landmark, path, doc_id, start, edges = (np.concatenate(c) for c in zip(*parts, strict=True))
         order = np.lexsort((start, doc_id, path))
+        new = np.concatenate(([True], path[order[1:]] != path[order[:-1]]))
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         repeated = np.zeros(len(path), bool)
-        repeated[order[1:]] = path[order[1:]] == path[order[:-1]]
+        repeated[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
         return landmark, path, doc_id, start, edges, repeated
 
     parts, held = [], 0
@@ -145,14 +147,15 @@ def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
     rows = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     key = Window.partitionBy("key", "state")
-    equal_before = F.lag("path").over(key.orderBy("path", "doc_id", "start")) == F.col("path")
+    place = F.struct("doc_id", "start")
+    # Repeated rows have equal places, of which none is earlier.
+    earlier = F.first(place).over(Window.partitionBy("key", "state", "path").orderBy("doc_id", "start")) < place
     gathered = rows.mapInArrow(_paths(width, _busy_landmarks(rows, width)), _PATHS).withColumns({
-        "again": (F.col("state") == REPEATED) | F.coalesce(equal_before, F.lit(False)),
+        "again": (F.col("state") == REPEATED) | earlier,
         "branches": (F.col("state") == CROWDED) | (F.min("path").over(key) != F.max("path").over(key))})
     found = written(gathered.where("again or branches").select("doc_id", "start", "edges", "again"), "paths")
-    branching = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", F.col("edges").cast("int").alias("edges"))).alias("paths"))
+    branching = found.where("not again").groupBy("doc_id").agg(F.collect_set(F.struct("start", F.col("edges").cast("int").alias("edges"))).alias("paths"))
     edges = written(rows.join(branching, "doc_id").mapInArrow(_edges(width), "edge long, doc_id long, start long"), "edges")
-    place = F.struct("doc_id", "start")
     first = edges.groupBy("edge").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = edges.join(first.drop("last"), "edge").where(place > F.col("first"))
     return found.where("again").select("doc_id", "start", (F.col("edges").cast("int") + width - 1).alias("words")).unionByName(
@@ -168,7 +171,7 @@ def without_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     Returns ``doc_id``, ``kept`` (the remaining words, joined by single blanks), ``n_words`` and ``n_removed``.  A null text has
     no words.  Rows with a null ``doc_id`` lose nothing and aren't compared; repeated rows each lose the same words.
     """
-    spans = repeated_spans(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
+    spans = repeated_spans(docs, width).groupBy("doc_id").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     kept = rows.join(spans, "doc_id", "left").mapInArrow(_kept, "doc_id long, kept binary, n_words long, n_removed long")
     return kept.withColumn("kept", F.col("kept").cast("string"))

@@ -112,6 +112,16 @@ def test_repeated_passages_equal_all_windows(docs, texts, empty, monkeypatch, bu
     assert passage_dedup.without_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("busy", [1000, 3])
+@pytest.mark.parametrize("parts", [1, 6])
+def test_repeated_rows_keep_passages_that_start_nowhere_earlier(docs, texts, monkeypatch, busy, parts):
+    monkeypatch.setattr(passage_dedup, "_BUSY", busy)
+    rows = passage_dedup.without_repeated_passages(docs.unionByName(docs).repartition(parts)).collect()
+    assert len(rows) == 2 * len(texts)
+    want = _without_passages(texts, 20)
+    assert all((r["n_words"], r["n_removed"], r["kept"]) == want[r["doc_id"]] for r in rows)
+
+
 def test_repeated_lines_equal_all_windows(spark, empty):
     rng = random.Random(2)
     lines = [sentence(rng, 3) for _ in range(12)] + ["", "  "]
