@@ -114,8 +114,7 @@ def learn_insults(sample: DataFrame, most: int = 300) -> dict[str, float]:
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 counts[toxic].update({stem for word in set(_WORD.findall(text.lower())) for stem in _stems(word)})
-        stems = list(counts[1])  # the others can't mark anything
-        clean = [(s, n) for s, n in counts[0].items() if n > 1 or s in counts[1]]
+        stems, clean = list(counts[1]), list(counts[0].items())
         yield pa.RecordBatch.from_arrays(
             [pa.array(stems + [s for s, _ in clean], pa.string()),
              pa.array([*counts[1].values()] + [0] * len(clean), pa.int64()),

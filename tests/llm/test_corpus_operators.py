@@ -320,6 +320,14 @@ def test_toxic_clauses_are_learned(spark):
     assert spark.createDataFrame(tested, "text string, toxic int").select(nothing(F.col("text")).alias("p")).first()["p"] == 0.5
 
 
+def test_learned_insults_do_not_depend_on_partitions(spark):
+    # Made-up texts: "lurch" is an insult, "tisch" stands in every text.
+    rows = [("tisch lurch", 1)] * 4 + [(f"tisch {w}", 0) for w in WORDS[:32]]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "text string, toxic int")
+    found = toxicity.learn_insults(apart)
+    assert found == toxicity.learn_insults(apart.coalesce(1)) and "lurc" in found and "tisc" not in found
+
+
 def test_context_changes_the_weight_of_an_insult():
     score = toxicity.ClauseScorer({"lurch": 1.0}).evidence
     assert score("you lurch") > score("a lurch") > score("they wrote a lurch") > 0
