@@ -1,7 +1,7 @@
 """A class-based bigram language model that scores documents.
 
 Words are clustered into classes by the exchange method: each is moved, in turn, to the class that gives the training text
-the highest probability, until nothing moves.  A word's probability is then that of its class after the class before it,
+the highest probability, until that gains next to nothing.  A word's probability is then that of its class after the class before it,
 times that of the word within its class, mixed with its plain frequency.
 
 Exchange looks at all words at once, so it clusters what one machine can hold: the most frequent words, and all others by
@@ -13,6 +13,7 @@ Words grow with the corpus: the most frequent ones go to every task, and all oth
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 from strata.llm.text import mix, texts, word_hashes, written
 from strata.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SINGLE_WORDS = 1000  # words that take part in the exchange on their own
 FAMILIES = 400
 CLASSES = 48
 LISTED_WORDS = 1 << 18  # most frequent words, whose counts and classes every task holds
+LEAST_GAIN = 1e-6  # mean log probability of a token that a sweep of the exchange must gain for another to follow
 MIX = 0.8  # weight of the class model against plain frequency
 _HELD_WORDS = 1_000_000  # distinct words that a task counts before it passes them on
 _HELD_TOKENS = 2_000_000  # words in running text whose neighbours a task counts before it passes them on
@@ -131,8 +135,8 @@ def _plogp(x: np.ndarray) -> np.ndarray:
 def exchange_clusters(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """A class for every item, from how often items follow each other, by the exchange method.
 
-    The last item, the end of a text, has the last class to itself.  Ends when a sweep over all items moves none.  An item
-    moves if that gains more than 1e-10 for each time that items follow each other, which is above the error of rounding.
+    The last item, the end of a text, has the last class to itself.  Every move raises the log probability of the items' order,
+    so no state comes twice.  Ends when a sweep over all items raises it by less than ``LEAST_GAIN`` for each item in the order.
     """
     n, free = len(follows), classes - 1
     follows = follows.astype(float)
@@ -143,9 +147,10 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray
     member = np.eye(classes)[of]
     after, before = follows @ member, follows.T @ member  # items by the class behind and before them
     pairs = member.T @ after
-    least, moved = 1e-6 + 1e-10 * follows.sum(), True
-    while moved:
-        moved = False
+    rounding, wanted = 1e-6 + 1e-10 * follows.sum(), LEAST_GAIN * follows.sum()
+    gained, sweeps = wanted + 1, 0
+    while gained > wanted:
+        gained, sweeps = 0.0, sweeps + 1
         for w in order:
             own, old = follows[w, w], of[w]
             behind, ahead = after[w].copy(), before[w].copy()
@@ -154,23 +159,25 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray
             pairs[old] -= behind
             pairs[:, old] -= ahead
             pairs[old, old] -= own
-            rows, columns = pairs.sum(axis=1), pairs.sum(axis=0)
+            # What precedes or follows the item counts for the classes around it, whichever class it gets.
+            rows, columns = pairs.sum(axis=1) + ahead, pairs.sum(axis=0) + behind
             here = np.diag(pairs)
             gain = (_plogp(pairs + behind) - _plogp(pairs)).sum(axis=1) + (_plogp(pairs.T + ahead) - _plogp(pairs.T)).sum(axis=1)
             gain += _plogp(here + behind + ahead + own) - _plogp(here + behind) - _plogp(here + ahead) + _plogp(here)
             gain -= _plogp(rows + behind.sum() + own) - _plogp(rows) + _plogp(columns + ahead.sum() + own) - _plogp(columns)
             new = int(gain[:free].argmax())
-            if gain[new] <= gain[old] + least:
+            if gain[new] <= gain[old] + rounding:
                 new = old
             pairs[new] += behind
             pairs[:, new] += ahead
             pairs[new, new] += own
             if new != old:
-                moved, of[w] = True, new
+                gained, of[w] = gained + gain[new] - gain[old], new
                 after[:, old] -= follows[:, w]
                 after[:, new] += follows[:, w]
                 before[:, old] -= follows[w]
                 before[:, new] += follows[w]
+        log.info("Sweep %d over %d items gained %.3g", sweeps, n - 1, gained)
     return of
 
 
