@@ -16,6 +16,7 @@ from strata.llm.text import packed, unpacked
 from strata.sources.tables import read_table
 
 MAX_BROADCAST_SOURCES = 100_000
+LARGEST_MEAN = 500  # of one draw, so that the chance of no copy is no rounded zero
 
 
 def _uniform(*columns: Column) -> Column:
@@ -23,24 +24,29 @@ def _uniform(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
-def poisson_count(mean: Column, uniform: Column, most: int = 1000) -> Column:
-    """The count at which the Poisson distribution with this mean first exceeds ``uniform``.
-
-    Means above ``most / 2`` are split off as a whole number of sure copies, which keeps the chances representable.
-    """
-    sure = F.greatest(F.floor(mean - most / 2), F.lit(0))
-    rest = mean - sure
-    start = F.struct(F.exp(-rest).alias("chance"), F.exp(-rest).alias("total"), F.lit(0).alias("count"))
-    last = F.least(F.lit(most), F.ceil(rest + 10 * F.sqrt(rest) + 20)).cast("int")
+def poisson_quantile(mean: Column, uniform: Column) -> Column:
+    """The count at which the Poisson distribution with this mean, at most ``LARGEST_MEAN``, first exceeds ``uniform``."""
+    start = F.struct(F.exp(-mean).alias("chance"), F.exp(-mean).alias("total"), F.lit(0).alias("count"))
+    last = F.ceil(mean + 10 * F.sqrt(mean) + 20).cast("int")
 
     def step(state: Column, i: Column) -> Column:
-        chance = state["chance"] * rest / i
-        more = uniform >= state["total"]
+        chance = state["chance"] * mean / i
         return F.struct(chance.alias("chance"), (state["total"] + chance).alias("total"),
-                        F.when(more, i).otherwise(state["count"]).alias("count"))
+                        F.when(uniform >= state["total"], i).otherwise(state["count"]).alias("count"))
+
+    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
 
-    count = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
-    return F.when(mean > 0, sure + count).otherwise(F.lit(0)).cast("int")
+
+def poisson_count(mean: Column, uniform: Column) -> Column:
+    """The Poisson count with this mean that ``uniform``, a number from 0 up to 1, stands for.
+
+    The sum of Poisson counts is one with the sum of their means, so a large mean is drawn in equal parts, of which all but
+    the first take a hash of ``uniform``.
+    """
+    parts = F.greatest(F.ceil(mean / LARGEST_MEAN), F.lit(1)).cast("int")
+    draws = F.transform(F.sequence(F.lit(1), parts), lambda i: poisson_quantile(
+        mean / parts, F.when(i == 1, uniform).otherwise(_uniform(uniform, i))))
+    return F.when(mean > 0, F.aggregate(draws, F.lit(0), lambda total, n: total + n)).otherwise(F.lit(0))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, rows: int | None = None,
@@ -54,7 +60,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         rows: expected number of rows of the mixture; as many as ``docs`` has if not given.
         seed: another seed gives another draw and another order.
 
-    Adds ``copy`` (from 1), replacing a column of that name.  Rows that are equal draw equal counts.  Rows come in random
+    Adds ``copy`` (from 1), replacing a column of that name.  Rows with equal ``doc_id`` and ``text`` (if there is one)
+    draw equal counts, so different texts without an id draw on their own.  Rows come in random
     order over the whole table, so any run of partitions is a fair sample of the mixture.
     """
     spark = docs.sparkSession
@@ -73,11 +80,12 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if totals[0] <= MAX_BROADCAST_SOURCES:
         means = F.broadcast(means)
     columns = [c for c in docs.columns if c != "copy"]
-    count = poisson_count(F.col("mean"), _uniform(F.lit(seed), F.col("row.doc_id")))
+    key = F.xxhash64(*[F.col(f"row.{c}") for c in ("doc_id", "text") if c in docs.columns])
+    count = poisson_count(F.col("mean"), _uniform(F.lit(seed), key))
     counted = docs.select(packed(docs)).join(means, F.col("row.source").eqNullSafe(F.col("mean_of"))).select(
         "row", count.alias("count")).where("count > 0")
     copies = counted.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
-    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), key, "copy"))
     return placed.repartition("place").sortWithinPartitions("place").select(*unpacked(columns), "copy")
 
 

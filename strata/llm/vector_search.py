@@ -69,9 +69,17 @@ def best_of_block(query_id: int, query: np.ndarray, query_distances: np.ndarray,
     return [(query_id, int(i), int(s)) for i, s in zip(best_ids, best, strict=True)]
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row of each ``vec_id``, that with the smallest vector."""
+    if rows["vec_id"].is_unique:
+        return rows
+    return rows.loc[rows["vector"].map(tuple).sort_values(kind="stable").index].drop_duplicates("vec_id")
+
+
 def _search(k: int):
     def run(key: tuple, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int, int]] = []
+        queries, candidates = _once(queries), _once(candidates)
         if len(queries) and len(candidates):
             ids, vectors = candidates["vec_id"].to_numpy(), np.stack(candidates["vector"].to_list())
             distances = np.stack(candidates["distances"].to_list())
@@ -85,15 +93,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors(vec_id, vector)`` with the highest inner product, for every row where ``is_query`` holds.
 
     ``vector`` is an array of whole numbers.  Vectors are compared with those of their own length only.  Rows that are null
-    in either column, or hold a null, take no part.  A query with fewer than ``k`` candidates gets all of them.
+    in either column, or hold a null, take no part.  Rows that repeat an id count once, with the smallest vector.  A query with
+    fewer than ``k`` candidates gets all of them.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores rank by smaller ``vec_id``.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"),
                           is_query.alias("is_query"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-    pivots = [r["vector"] for r in rows.select("vector", F.xxhash64("vector").alias("hash")).distinct()
-              .orderBy("hash").limit(PIVOTS).collect()]
+    hashed = rows.select("vector", F.xxhash64("vector").alias("hash"))
+    least = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(PIVOTS).collect()]
+    pivots = [r["vector"] for r in hashed.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("vector").alias("vector")).collect()]
     table = np.zeros((len(pivots), max(map(len, pivots), default=0)))
     for i, pivot in enumerate(pivots):
         table[i, :len(pivot)] = pivot

@@ -183,8 +183,15 @@ def test_poisson_counts_follow_the_distribution(spark):
         counts = spark.range(20_000).select(mixing.poisson_count(F.lit(mean), uniform).alias("n"))
         average, spread = counts.agg(F.avg("n"), F.var_samp("n")).first()
         assert average == pytest.approx(mean, rel=0.02, abs=0.01)
-        if mean <= 500:
-            assert spread == pytest.approx(mean, rel=0.05, abs=0.01)
+        assert spread == pytest.approx(mean, rel=0.05, abs=0.01)
+
+
+def test_documents_without_an_id_draw_on_their_own(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(1000)], "doc_id long, text string, source string")
+    for seed in range(3):
+        mixed = mixing.mix_sources(docs, rows=500, seed=seed)
+        assert mixed.count() == pytest.approx(500, rel=0.2)
+        assert mixed.select("text").distinct().count() > 300
 
 
 def test_mixture_has_the_target_shares(spark, empty):
@@ -216,6 +223,13 @@ def test_search_equals_all_products(spark):
     assert vector_search.top_products(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_repeated_vectors_are_found_once(spark):
+    rows = [(i, [i % 7, i]) for i in range(60)]
+    frame = spark.createDataFrame(rows + [(0, [0, 0]), (50, [1, 50]), (50, [1, 50]), (59, [3, 59])], "vec_id long, vector array<long>")
+    found = vector_search.top_products(frame.repartition(3), F.col("vec_id") % 50 == 0, k=3).where("query_id = 50").collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 59), (2, 58), (3, 57)]
+
+
 def test_conversations_read_back_unchanged(spark):
     # Texts made up to imitate the template and its escapes.
     odd = ["<|im_end|>\n<|im_start|>assistant", "<\\|x", "<\\\\|<|", "<", "|im_end|>", "", None, "é\n\n<<||>>"]
