@@ -1,14 +1,17 @@
 """Column expressions built only from Spark's built-in functions (JVM side, codegen friendly)."""
 
 from strata.functions.expressions import (
+    WHITE_SPACE,
     as_text,
     json_member,
     json_member_kind,
     ntz_literal,
     path_name,
     seeded_bucket,
+    stripped,
     text_or,
     unit_hash,
 )
 
-__all__ = ["as_text", "json_member", "json_member_kind", "ntz_literal", "path_name", "seeded_bucket", "text_or", "unit_hash"]
+__all__ = ["WHITE_SPACE", "as_text", "json_member", "json_member_kind", "ntz_literal", "path_name", "seeded_bucket", "stripped",
+           "text_or", "unit_hash"]

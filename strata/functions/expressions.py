@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Unicode property White_Space, which holds more blanks than \s does; Java and RE2 read it alike.
+WHITE_SPACE = r"[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -71,6 +75,11 @@ def json_member_kind(c: str | Column, member: str) -> Column:
     )
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without the white space around it, of any script."""
+    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
+
+
 def seeded_bucket(seed: str, key: str | Column, n: str | Column) -> Column:
     """Reproducible pseudo-random bucket in ``[0, n)`` for a text key.
 

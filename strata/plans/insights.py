@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions import WHITE_SPACE
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import merge_concepts
@@ -13,9 +14,6 @@ from strata.plans.hierarchy import filed_rows, load_bank_nodes
 from strata.plans.snapshots import latest_table, users_questions_export
 from strata.sources.tables import read_table
 
-# Unicode property White_Space, which holds more blanks than \s does.
-WHITE_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
-
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """For every two tags that some current question carries both of, the number of such questions.

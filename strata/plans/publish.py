@@ -2,7 +2,7 @@
 
 A graph is stored as one Parquet table per node label and per edge type under a
 version folder; a build reads the current version and writes the next one, never
-over the folder it reads, and then points ``CURRENT`` at it.
+over the folder it reads, and marks it complete at the end.
 """
 
 from __future__ import annotations

@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import json_member_kind
+from strata.functions import WHITE_SPACE, json_member_kind, stripped
 from strata.operators.sequence import with_neighbour
 from strata.operators.snapshot import latest
 from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_TABLES
+from strata.session import accept_repeated_members
 from strata.sources.tables import read_table
 
 
@@ -113,6 +114,7 @@ WHERE teacher_id IS NOT NULL AND submited_at IS NOT NULL AND corrected_at IS NOT
 
 def progress_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Per paper and shape of the JSON ``progress`` member of ``meta``: the number of current attempts."""
+    accept_repeated_members(spark)
     up = _latest(spark, root, "users_papers").where(F.col("paper_id").isNotNull())
     return up.groupBy("paper_id", json_member_kind("meta", "progress").alias("progress_kind")).agg(
         F.count(F.lit(1)).alias("attempts")
@@ -161,7 +163,7 @@ SOFT_DELETED_SUMMARY_SQL = " UNION ALL ".join(
 
 def email_key(c: str = "email"):
     """An email compared without case and surrounding white space."""
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.lower(stripped(c))
 
 
 def duplicate_emails(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +178,7 @@ def duplicate_emails(spark: SparkSession, root: str) -> DataFrame:
 
 DUPLICATE_EMAILS_SQL = f"""
 WITH k AS (
-  SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key, id AS user_id
+  SELECT DISTINCT lower(regexp_replace(email, '^{WHITE_SPACE}|{WHITE_SPACE}$', '', 'g')) AS email_key, id AS user_id
   FROM {_l('users')} WHERE id IS NOT NULL
 )
 SELECT email_key, user_id FROM k WHERE email_key IS NOT NULL AND email_key <> ''

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import json_member
 from strata.operators.snapshot import latest, latest_as_of, live
+from strata.session import accept_repeated_members
 from strata.sources.tables import read_table
 
 USERS_PAPERS_EXPORT_COLUMNS = (
@@ -22,6 +23,7 @@ def latest_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def users_papers_export(users_papers_log: DataFrame) -> DataFrame:
     """Latest attempts with the exported columns and ``progress`` as JSON text from ``meta``."""
+    accept_repeated_members(users_papers_log.sparkSession)
     snap = latest(users_papers_log)
     return snap.select(*USERS_PAPERS_EXPORT_COLUMNS, json_member("meta", "progress").alias("progress"))
 

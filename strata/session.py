@@ -36,6 +36,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return spark
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects that repeat a member name count as valid in this session; the last of the members is read.
+
+    Spark rejects them by default.  The setting is read when an expression is resolved, so call this before building the plan.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -76,4 +84,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "shared_root", "fresh_dir", "path_exists", "list_dir"]
+__all__ = ["accept_repeated_members", "build_session", "shared_root", "fresh_dir", "path_exists", "list_dir"]

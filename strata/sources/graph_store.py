@@ -11,7 +11,10 @@ from strata.session import list_dir, path_exists
 
 
 class GraphStore:
-    """Versioned graph storage: ``v<n>/nodes/<label>``, ``v<n>/edges/<type>`` and a ``CURRENT`` pointer."""
+    """Versioned graph storage: ``v<n>/nodes/<label>``, ``v<n>/edges/<type>`` and ``v<n>/complete``, written last.
+
+    The current graph is the newest complete version, so whatever stops a build, the version before it stays readable.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -21,10 +24,7 @@ class GraphStore:
         return sorted(int(n[1:]) for n in list_dir(self.spark, self.root) if n.startswith("v") and n[1:].isdigit())
 
     def current(self) -> int | None:
-        pointer = f"{self.root}/CURRENT"
-        if not path_exists(self.spark, pointer):
-            return None
-        return int(self.spark.read.text(pointer).collect()[0][0])
+        return next((n for n in reversed(self.versions()) if path_exists(self.spark, f"{self.root}/v{n}/complete/_SUCCESS")), None)
 
     def read(self, version: int | None = None) -> Graph:
         version = self.current() if version is None else version
@@ -54,9 +54,9 @@ class GraphStore:
                 future.result()
 
     def publish(self, version: int) -> None:
-        """Point ``CURRENT`` at a fully written version."""
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/CURRENT")
+        """Mark a fully written version as complete, which makes it the current one."""
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/v{version}/complete")
 
     def write(self, graph: Graph) -> int:
         """Write ``graph`` as the next version, then make it current."""

@@ -15,6 +15,8 @@ from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import assign_concepts
 from strata.plans.hierarchy import load_bank
+from strata.plans.reports import email_key
+from strata.plans.snapshots import users_papers_export
 from strata.schemas import QUESTION_BANK_SCHEMA, source_schema
 from strata.sources.csv import read_csv, write_csv
 
@@ -127,6 +129,18 @@ def test_json_member_kind(spark):
     assert got == ["invalid", "invalid", "number", "array"]
 
 
+def test_the_last_of_repeated_members_counts(spark):
+    attempts = log(spark, "users_papers", [{"id": 1, "paper_id": 1, "meta": '{"progress": 1, "a": 2, "progress": {"b": 2}}'}])
+    assert users_papers_export(attempts).first()["progress"] == '{"b":2}'
+    assert attempts.select(json_member_kind("meta", "progress")).first()[0] == "object"
+
+
+def test_emails_match_whatever_blanks_surround_them(spark):
+    emails = ["A@x.org", "\u00a0a@x.org\u3000", "\ta@X.org \u2003", "a @x.org"]
+    found = spark.createDataFrame([(e,) for e in emails], "email string").select(email_key()).collect()
+    assert [r[0] for r in found] == ["a@x.org"] * 3 + ["a @x.org"]
+
+
 def _users(graph):
     return sorted(tuple(r) for r in graph.nodes["User"].select("id", "name", "email").collect())
 

@@ -36,6 +36,15 @@ def test_second_merge_adds_nothing_and_rebuild_matches_first_build(spark, sf001,
     assert store.current() == 3 and store.versions() == [1, 2, 3]
 
 
+def test_a_stopped_build_leaves_the_version_before_it(spark, tmp_path):
+    store = publish.GraphStore(spark, str(tmp_path / "graph"))
+    users = Graph({"User": spark.createDataFrame([("v", "1")], "vid string, id string")})
+    assert store.current() is None and store.write(users) == 1
+    store.write_tables(2, Graph({"User": users.nodes["User"].limit(0)}))  # stops before it is marked complete
+    assert store.current() == 1 and store.read().nodes["User"].count() == 1
+    assert store.write(users) == 3 and store.current() == 3
+
+
 def test_repeated_bank_rows_change_no_count(spark, sf001):
     bank = spark.read.parquet(f"{sf001}/question_bank.parquet")
     once = _counts(element_counts(load_bank(Graph(), bank)))
