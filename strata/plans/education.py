@@ -16,12 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import as_text, text_or
 from strata.operators.graph import Direct, Graph, Lookup, merge_edges, merge_nodes
 from strata.operators.snapshot import latest
-from strata.plans.snapshots import taggings_export, users_papers_export, users_questions_export
+from strata.plans.snapshots import (USERS_PAPERS_EXPORT_COLUMNS, taggings_export, users_papers_export,
+                                    users_questions_export)
 from strata.schemas import LOG_SCHEMAS
+from strata.sources.csv import read_csv
 from strata.sources.tables import read_table
 
 USER_PROPS = ("id", "name", "email")
@@ -66,49 +69,78 @@ class Sources:
             for name in cls.__dataclass_fields__
         })
 
+    def snapshot(self, name: str) -> DataFrame:
+        """The latest version per id of a log."""
+        return latest(getattr(self, name))
+
+    def attempts(self) -> DataFrame:
+        return users_papers_export(self.users_papers)
+
+    def responses(self) -> DataFrame:
+        return users_questions_export(self.users_questions, self.answers)
+
+    def tag_links(self) -> DataFrame:
+        return taggings_export(self.taggings, self.tags)
+
+
+@dataclass(frozen=True)
+class ExportedFiles:
+    """The same snapshots, read back from the CSV exports in ``folder`` and fitted to the types that they had."""
+
+    spark: SparkSession
+    folder: str
+
+    def snapshot(self, name: str, *more: str) -> DataFrame:
+        fields = LOG_SCHEMAS[name].fields + [T.StructField(c, T.StringType()) for c in more]
+        return read_csv(self.spark, f"{self.folder}/{name}", T.StructType(fields))
+
+    def attempts(self) -> DataFrame:
+        return self.snapshot("users_papers", "progress").select(*USERS_PAPERS_EXPORT_COLUMNS, "progress")
+
+    def responses(self) -> DataFrame:
+        return self.snapshot("users_questions", "writing")
+
+    def tag_links(self) -> DataFrame:
+        return self.snapshot("taggings", "name")
+
 
 # --- row builders: snapshot -> property rows -----------------------------------------------------
 
 
-def user_rows(users_log: DataFrame) -> DataFrame:
-    snap = latest(users_log)
+def user_rows(snap: DataFrame) -> DataFrame:
     return snap.select(as_text("id").alias("id"), text_or("name", "").alias("name"), as_text("email").alias("email"))
 
 
-def school_rows(schools_log: DataFrame) -> DataFrame:
-    snap = latest(schools_log)
+def school_rows(snap: DataFrame) -> DataFrame:
     return snap.select(*[as_text(c).alias(c) for c in SCHOOL_PROPS])
 
 
-def paper_rows(papers_log: DataFrame) -> DataFrame:
-    snap = latest(papers_log).where(F.col("description").isNotNull())
+def paper_rows(snap: DataFrame) -> DataFrame:
+    snap = snap.where(F.col("description").isNotNull())
     return snap.select(as_text("id").alias("id"), F.col("description").alias("name"))
 
 
-def question_rows(questions_log: DataFrame) -> DataFrame:
-    snap = latest(questions_log).where(F.col("score").isNotNull() & F.col("paper_id").isNotNull())
-    content = F.col("content") if "content" in questions_log.columns else F.lit(None).cast("string")
+def question_rows(snap: DataFrame) -> DataFrame:
+    snap = snap.where(F.col("score").isNotNull() & F.col("paper_id").isNotNull())
+    content = F.col("content") if "content" in snap.columns else F.lit(None).cast("string")
     return snap.select(
         as_text("id").alias("id"), as_text("paper_id").alias("paper_id"),
         F.coalesce(content, F.lit("")).alias("content"), as_text("score").alias("score"),
     )
 
 
-def tag_rows(tags_log: DataFrame) -> DataFrame:
-    snap = latest(tags_log)
+def tag_rows(snap: DataFrame) -> DataFrame:
     return snap.select(*[as_text(c).alias(c) for c in TAG_PROPS])
 
 
-def study_at_rows(school_users_log: DataFrame) -> DataFrame:
-    snap = latest(school_users_log)
+def study_at_rows(snap: DataFrame) -> DataFrame:
     return snap.select(
         as_text("user_id").alias("user_id"), as_text("school_id").alias("school_id"),
         *[as_text(c).alias(c) for c in STUDY_AT_PROPS],
     )
 
 
-def takes_rows(users_papers_log: DataFrame) -> DataFrame:
-    export = users_papers_export(users_papers_log)
+def takes_rows(export: DataFrame) -> DataFrame:
     # The export has no submission or correction dates, so those properties take their default.
     submitted = F.col("submited_at") if "submited_at" in export.columns else F.lit(None)
     corrected = F.col("corrected_at") if "corrected_at" in export.columns else F.lit(None)
@@ -120,26 +152,21 @@ def takes_rows(users_papers_log: DataFrame) -> DataFrame:
     )
 
 
-def answers_rows(users_questions_log: DataFrame, answers_log: DataFrame) -> DataFrame:
-    return _answers_props(users_questions_export(users_questions_log, answers_log))
-
-
 def answers_rows_from(responses: DataFrame, answers: DataFrame) -> DataFrame:
     """answers edge rows from current responses and current answers (both already one row per id)."""
     joined = responses.join(answers.select(F.col("id").alias("_answer_id"), "writing"),
                             responses["answer_id"] == F.col("_answer_id"), "inner")
-    return _answers_props(joined)
+    return answers_rows(joined)
 
 
-def _answers_props(export: DataFrame) -> DataFrame:
+def answers_rows(export: DataFrame) -> DataFrame:
     return export.select(
         as_text("id").alias("id"), as_text("user_id").alias("user_id"), as_text("question_id").alias("question_id"),
         F.coalesce(F.col("writing"), F.lit("")).alias("writing"), text_or("score", "0").alias("score"),
     )
 
 
-def has_tag_rows(taggings_log: DataFrame, tags_log: DataFrame) -> DataFrame:
-    export = taggings_export(taggings_log, tags_log)
+def has_tag_rows(export: DataFrame) -> DataFrame:
     return export.select(
         F.col("taggable_type"), as_text("taggable_id").alias("taggable_id"), as_text("tag_id").alias("tag_id")
     )
@@ -148,49 +175,49 @@ def has_tag_rows(taggings_log: DataFrame, tags_log: DataFrame) -> DataFrame:
 # --- loads: one per element kind ---------------------------------------------------------------
 
 
-def load_users(graph: Graph, src: Sources) -> Graph:
-    return merge_nodes(graph, "User", user_rows(src.users), USER_PROPS)
+def load_users(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_nodes(graph, "User", user_rows(src.snapshot("users")), USER_PROPS)
 
 
-def load_schools(graph: Graph, src: Sources) -> Graph:
-    return merge_nodes(graph, "School", school_rows(src.schools), SCHOOL_PROPS)
+def load_schools(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_nodes(graph, "School", school_rows(src.snapshot("schools")), SCHOOL_PROPS)
 
 
-def load_study_at(graph: Graph, src: Sources) -> Graph:
-    return merge_edges(graph, "study_at", study_at_rows(src.school_users),
+def load_study_at(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_edges(graph, "study_at", study_at_rows(src.snapshot("school_users")),
                        Lookup("user_id", "User"), Lookup("school_id", "School"), STUDY_AT_PROPS)
 
 
-def load_papers(graph: Graph, src: Sources) -> Graph:
-    return merge_nodes(graph, "Paper", paper_rows(src.papers), PAPER_PROPS)
+def load_papers(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_nodes(graph, "Paper", paper_rows(src.snapshot("papers")), PAPER_PROPS)
 
 
-def exam_question_rows(graph: Graph, src: Sources) -> DataFrame:
+def exam_question_rows(graph: Graph, src: Sources | ExportedFiles) -> DataFrame:
     """Scored questions whose Paper node exists (the rows both Question nodes and compose edges come from)."""
-    rows = question_rows(src.questions)
+    rows = question_rows(src.snapshot("questions"))
     papers = graph.node_table("Paper")
     if papers is None:
         return rows.limit(0)
     return rows.join(papers.select(F.col("id").alias("paper_id")).distinct(), "paper_id", "left_semi")
 
 
-def load_question_nodes(graph: Graph, src: Sources) -> Graph:
+def load_question_nodes(graph: Graph, src: Sources | ExportedFiles) -> Graph:
     return merge_nodes(graph, "Question", exam_question_rows(graph, src), QUESTION_PROPS)
 
 
-def load_compose(graph: Graph, src: Sources) -> Graph:
+def load_compose(graph: Graph, src: Sources | ExportedFiles) -> Graph:
     """compose edges from each exam Question node, computed from its own row, to its Paper."""
     return merge_edges(graph, "compose", exam_question_rows(graph, src),
                        Direct("Question", QUESTION_PROPS, "id"), Lookup("paper_id", "Paper"))
 
 
-def load_questions(graph: Graph, src: Sources) -> Graph:
+def load_questions(graph: Graph, src: Sources | ExportedFiles) -> Graph:
     """Question nodes for scored questions whose Paper node exists, each linked to it by compose."""
     return load_compose(load_question_nodes(graph, src), src)
 
 
-def load_tags(graph: Graph, src: Sources) -> Graph:
-    return merge_nodes(graph, "Tag", tag_rows(src.tags), TAG_PROPS)
+def load_tags(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_nodes(graph, "Tag", tag_rows(src.snapshot("tags")), TAG_PROPS)
 
 
 def merge_takes(graph: Graph, attempts: DataFrame) -> Graph:
@@ -199,18 +226,18 @@ def merge_takes(graph: Graph, attempts: DataFrame) -> Graph:
                        Lookup("user_id", "User"), Lookup("paper_id", "Paper"), TAKES_PROPS, undirected=True)
 
 
-def load_takes(graph: Graph, src: Sources) -> Graph:
-    return merge_takes(graph, takes_rows(src.users_papers))
+def load_takes(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_takes(graph, takes_rows(src.attempts()))
 
 
-def load_answers(graph: Graph, src: Sources) -> Graph:
-    return merge_edges(graph, "answers", answers_rows(src.users_questions, src.answers),
+def load_answers(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    return merge_edges(graph, "answers", answers_rows(src.responses()),
                        Lookup("user_id", "User"), Lookup("question_id", "Question", require=EXAM_ONLY),
                        ANSWERS_PROPS)
 
 
-def load_has_tag(graph: Graph, src: Sources) -> Graph:
-    rows = has_tag_rows(src.taggings, src.tags)
+def load_has_tag(graph: Graph, src: Sources | ExportedFiles) -> Graph:
+    rows = has_tag_rows(src.tag_links())
     return merge_edges(graph, "has_tag", rows,
                        Lookup("taggable_id", label_col="taggable_type", labels=TAGGABLE_LABELS, require=EXAM_ONLY),
                        Lookup("tag_id", "Tag"))
@@ -224,7 +251,7 @@ NODE_LOADS = (load_users, load_schools, load_papers, load_question_nodes, load_t
 EDGE_LOADS = (load_study_at, load_compose, load_takes, load_answers, load_has_tag)
 
 
-def load_all(graph: Graph, src: Sources) -> Graph:
+def load_all(graph: Graph, src: Sources | ExportedFiles) -> Graph:
     """Merge every table into ``graph`` in dependency order (nodes before the edges that need them)."""
     for load in LOAD_ORDER:
         graph = load(graph, src)

@@ -7,13 +7,18 @@ over the folder it reads, and marks it complete at the end.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.graph import Graph, dangling_edges, element_counts
 from strata.plans import education as edu
-from strata.plans.hierarchy import load_bank_edges, load_bank_nodes
+from strata.plans.graph_jobs import merge_concepts
+from strata.plans.hierarchy import ASSIGNMENT_SEED, load_bank_edges, load_bank_nodes
 from strata.plans.snapshots import USERS_QUESTIONS_EXPORT_SQL as _UQ
 from strata.plans.snapshots import latest_table, taggings_export, users_papers_export, users_questions_export
+from strata.schemas import QUESTION_BANK_SCHEMA
 from strata.session import fresh_dir
 from strata.sources.csv import read_csv, write_csv
 from strata.sources.graph_store import GraphStore
@@ -54,15 +59,13 @@ def csv_export(spark: SparkSession, root: str, dest: str | None = None) -> DataF
 # --- the graph build ------------------------------------------------------------------------------
 
 
-def build_into(spark: SparkSession, root: str, base: Graph, store: GraphStore) -> int:
+def build_into(src: edu.Sources | edu.ExportedFiles, bank: DataFrame, base: Graph, store: GraphStore) -> int:
     """Merge everything into ``base`` and store the result as a new version, nodes first.
 
     The merged node tables are written and read back before any edge is loaded, so the
     edge loads look endpoints up in stored tables instead of recomputing every node
     merge; this keeps plans short as the graph grows.
     """
-    src = edu.Sources.read(spark, root)
-    bank = read_table(spark, root, "question_bank")
     graph = base
     for load in edu.NODE_LOADS:
         graph = load(graph, src)
@@ -78,15 +81,19 @@ def build_into(spark: SparkSession, root: str, base: Graph, store: GraphStore) -
     return version
 
 
+def _tables(spark: SparkSession, root: str) -> tuple[edu.Sources, DataFrame]:
+    return edu.Sources.read(spark, root), read_table(spark, root, "question_bank")
+
+
 def load_merge(spark: SparkSession, root: str, store: GraphStore) -> DataFrame:
     """Merge into the store's current graph, write the result as a new version and count its elements."""
-    version = build_into(spark, root, store.read(), store)
+    version = build_into(*_tables(spark, root), store.read(), store)
     return element_counts(store.read(version))
 
 
 def rebuild(spark: SparkSession, root: str, store: GraphStore) -> DataFrame:
     """Discard the current graph and build from an empty one, replacing it as the current version."""
-    version = build_into(spark, root, Graph(), store)
+    version = build_into(*_tables(spark, root), Graph(), store)
     return element_counts(store.read(version))
 
 
@@ -100,6 +107,25 @@ def graph_rebuild(spark: SparkSession, root: str, store_root: str | None = None)
     return rebuild(spark, root, GraphStore(spark, store_root or fresh_dir(spark, "graph")))
 
 
+def load_files(spark: SparkSession, folder: str, store: GraphStore, seed: str = ASSIGNMENT_SEED) -> DataFrame:
+    """Merge a graph from CSV files alone into the store's current one, then give every question a concept.
+
+    ``folder`` holds the exports that ``export_all`` writes and the question bank, ``question_bank``, as a tenth.  Returns
+    the stored edges by the ids of their ends, or by the names of catalogue nodes.
+    """
+    bank = read_csv(spark, f"{folder}/question_bank", QUESTION_BANK_SCHEMA)
+    build_into(edu.ExportedFiles(spark, folder), bank, store.read(), store)
+    store.write(merge_concepts(store.read(), seed))
+    return edge_list(store.read())
+
+
+def edge_list(graph: Graph) -> DataFrame:
+    """Every edge: ``edge_type``, ``src_label``, ``src``, ``dst_label``, ``dst``, the ends given by the key they are found by."""
+    return reduce(DataFrame.unionByName, [
+        edges.select(F.lit(kind).alias("edge_type"), "src_label", F.col("src_key").alias("src"), "dst_label",
+                     F.col("dst_key").alias("dst")) for kind, edges in graph.edges.items()])
+
+
 # --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 
@@ -117,5 +143,5 @@ FROM ({_UQ})
 def graph_dangling_edges(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Build the graph into a store, then report edges of the stored version whose endpoint node is missing."""
     store = GraphStore(spark, store_root or fresh_dir(spark, "graph-check"))
-    version = build_into(spark, root, Graph(), store)
+    version = build_into(*_tables(spark, root), Graph(), store)
     return dangling_edges(store.read(version))

@@ -35,9 +35,9 @@ def one_hop_neighbors(spark: SparkSession, root: str, start_id: str = ONE_HOP_ST
     Only the start user's nodes and attempts are merged, so no other edge is built.
     """
     src = edu.Sources.read(spark, root, ("users", "papers", "users_papers"))
-    start = edu.user_rows(src.users).where(F.col("id") == start_id)
+    start = edu.user_rows(src.snapshot("users")).where(F.col("id") == start_id)
     graph = edu.load_papers(merge_nodes(Graph(), "User", start, edu.USER_PROPS), src)
-    graph = edu.merge_takes(graph, edu.takes_rows(src.users_papers).where(F.col("user_id") == start_id))
+    graph = edu.merge_takes(graph, edu.takes_rows(src.attempts()).where(F.col("user_id") == start_id))
     return one_hop(graph, "User", "id", start_id, "takes", "name", alias="paper_name")
 
 

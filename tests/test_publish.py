@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import oracle
-from strata.plans import publish
+from strata.plans import graph_jobs, publish
 from strata.plans.publish import graph_dangling_edges as dangling_job
 from strata.plans.hierarchy import load_bank
 from strata.operators.graph import Graph, element_counts
-from strata.sources.csv import read_csv
+from strata.sources.csv import read_csv, write_csv
 
 
 def _counts(df):
@@ -36,6 +36,30 @@ def test_second_merge_adds_nothing_and_rebuild_matches_first_build(spark, sf001,
     assert store.current() == 3 and store.versions() == [1, 2, 3]
 
 
+def test_a_graph_from_files_equals_one_from_tables(spark, odd, tmp_path):
+    files, store = str(tmp_path / "files"), publish.GraphStore(spark, str(tmp_path / "from-files"))
+    publish.export_all(spark, odd, files)
+    write_csv(spark.read.parquet(f"{odd}/question_bank.parquet"), f"{files}/question_bank")
+    edges = publish.load_files(spark, files, store)
+
+    tables = publish.GraphStore(spark, str(tmp_path / "from-tables"))
+    publish.load_merge(spark, odd, tables)
+    want = tables.read()
+    assigned = graph_jobs.concept_assignment(spark, odd).selectExpr("question_id as src", "concept as dst")
+    loaded = store.read()
+    for label, nodes in want.nodes.items():
+        assert oracle.spark_rows(loaded.nodes[label]) == oracle.spark_rows(nodes)
+    for kind, table in want.edges.items():
+        assert oracle.spark_rows(loaded.edges[kind]) == oracle.spark_rows(table)
+    concepts = edges.where("edge_type = 'has_concept'").select("src", "dst")
+    assert {tuple(r) for r in concepts.collect()} == {tuple(r) for r in assigned.collect()}
+    assert set(edges.select("edge_type").distinct().toPandas()["edge_type"]) == {*want.edges, "has_concept"}
+
+    before = _counts(element_counts(loaded))
+    publish.load_files(spark, files, store)
+    assert _counts(element_counts(store.read())) == before
+
+
 def test_a_stopped_build_leaves_the_version_before_it(spark, tmp_path):
     store = publish.GraphStore(spark, str(tmp_path / "graph"))
     users = Graph({"User": spark.createDataFrame([("v", "1")], "vid string, id string")})
