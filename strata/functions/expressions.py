@@ -57,22 +57,25 @@ def json_member(c: str | Column, member: str) -> Column:
     return F.when(is_object & value.isNotNull(), F.to_json(value))
 
 
+def variant_kind(value: Column) -> Column:
+    """JSON type of a variant: string, number, object, array, boolean or null; NULL for a NULL variant."""
+    kind = F.upper(F.schema_of_variant(value))
+    return (
+        F.when(kind == "VOID", F.lit("null"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(kind.isNotNull(), F.lit("number"))
+    )
+
+
 def json_member_kind(c: str | Column, member: str) -> Column:
     """Shape of a top-level JSON member: invalid, missing, string, number, object, array, boolean or null."""
     parsed = F.try_parse_json(_col(c))
-    kind = F.schema_of_variant(parsed)
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     value = F.try_variant_get(parsed, f"$.{member}", "variant")
-    value_kind = F.upper(F.schema_of_variant(value))
-    return (
-        F.when(parsed.isNull() | ~kind.startswith("OBJECT"), F.lit("invalid"))
-        .when(value.isNull(), F.lit("missing"))
-        .when(value_kind == "VOID", F.lit("null"))
-        .when(value_kind == "STRING", F.lit("string"))
-        .when(value_kind == "BOOLEAN", F.lit("boolean"))
-        .when(value_kind.startswith("OBJECT"), F.lit("object"))
-        .when(value_kind.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    return F.when(parsed.isNull() | ~is_object, F.lit("invalid")).otherwise(F.coalesce(variant_kind(value), F.lit("missing")))
 
 
 def stripped(c: str | Column) -> Column:

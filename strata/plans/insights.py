@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import WHITE_SPACE
+from strata.operators.as_of import with_version_as_of
+from strata.operators.json_shape import json_shape
 from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import merge_concepts
 from strata.operators.graph import Graph
 from strata.plans.hierarchy import filed_rows, load_bank_nodes
-from strata.plans.snapshots import latest_table, users_questions_export
+from strata.plans.snapshots import latest_sql, latest_table, users_questions_export
 from strata.sources.tables import read_table
 
 
@@ -114,3 +116,29 @@ def practice_plan(spark: SparkSession, root: str, questions: int = 5) -> DataFra
     order = Window.partitionBy("concept").orderBy(F.xxhash64("question_id"), "question_id")
     chosen = filed.distinct().withColumn("position", F.row_number().over(order)).where(F.col("position") <= questions)
     return weakest.join(chosen, "concept").select("user_id", "position", "concept", "mastery", "question_id")
+
+
+PROFILE = ("school", "school_region", "grade", "banbie")
+
+
+def attempt_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every submitted attempt with the student's school, region, grade and class as they stood on the day of submission."""
+    attempts = latest_table(spark, root, "users_papers").where("submited_at is not null").select("id", "user_id", "submited_at")
+    users = read_table(spark, root, "users")
+    found = with_version_as_of(attempts, users, "user_id", "submited_at", "id", "updated_at", "sync_id", ["sync_id", *PROFILE], "profile")
+    return found.select("id", "user_id", "submited_at", F.col("profile.sync_id").alias("profile_sync_id"), *[f"profile.{c}" for c in PROFILE])
+
+
+ATTEMPT_PROFILES_SQL = f"""
+SELECT a.id, a.user_id, a.submited_at, p.sync_id AS profile_sync_id, p.school, p.school_region, p.grade, p.banbie
+FROM {latest_sql('users_papers')} a LEFT JOIN (
+  SELECT a.sync_id AS attempt, u.*, row_number() OVER (PARTITION BY a.sync_id ORDER BY u.updated_at DESC, u.sync_id DESC) AS place
+  FROM {latest_sql('users_papers')} a JOIN users u ON u.id = a.user_id AND u.updated_at <= a.submited_at
+) p ON p.attempt = a.sync_id AND p.place = 1
+WHERE a.submited_at IS NOT NULL
+"""
+
+
+def meta_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Every field in the attempts' JSON ``meta``, old versions included, with its types and the number of rows that have it."""
+    return json_shape(read_table(spark, root, "users_papers"), "meta", "sync_id")

@@ -80,3 +80,14 @@ def test_practice_is_on_the_weakest_concept(spark, sf001):
         assert share == min(mastery[user])[0]
         assert sorted(chosen) == list(range(1, min(5, len(bank[concept])) + 1))
         assert len(set(chosen.values())) == len(chosen) and set(chosen.values()) <= bank[concept]
+
+
+def test_profiles_are_those_of_the_day(spark, tables):
+    root = tables(
+        users=[{"id": 1, "grade": "7", "updated_at": day("2022-01-01")}, {"id": 1, "grade": "8", "updated_at": day("2022-03-01")},
+               {"id": 1, "grade": None, "updated_at": day("2022-03-01")}, {"id": 1, "grade": "9"}, {"grade": "0", "updated_at": day("2021-01-01")}],
+        users_papers=[{"id": i, "user_id": u, "submited_at": d and day(d)} for i, u, d in
+                      [(1, 1, "2021-12-31"), (2, 1, "2022-01-01"), (3, 1, "2022-02-28"), (4, 1, "2022-03-01"), (5, None, "2022-03-01"),
+                       (6, 9, "2022-03-01"), (7, 1, None), (8, 1, "2022-03-01")]])
+    found = {r["id"]: (r["profile_sync_id"], r["grade"]) for r in insights.attempt_profiles(spark, root).collect()}
+    assert found == {1: (None, None), 2: (1, "7"), 3: (1, "7"), 4: (3, None), 5: (None, None), 6: (None, None), 8: (3, None)}

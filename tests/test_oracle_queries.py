@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import oracle
-from strata.plans import (estimates, graph_jobs, graph_merges, hierarchy, publish, reports, snapshots, sync,
+from strata.plans import (estimates, graph_jobs, graph_merges, hierarchy, insights, publish, reports, snapshots, sync,
                           traversal)
 from strata.streaming import jobs as streams
 
@@ -78,6 +78,7 @@ CASES = {
     "bulk_create_nodes": (graph_merges.bulk_create_nodes, graph_merges.BULK_CREATE_NODES_SQL),
     "merge_takes_incremental": (graph_merges.merge_takes_incremental, graph_merges.MERGE_TAKES_INCREMENTAL_SQL),
     "approx_top_questions": (estimates.approx_top_questions, estimates.APPROX_TOP_QUESTIONS_SQL),
+    "attempt_profiles": (insights.attempt_profiles, insights.ATTEMPT_PROFILES_SQL),
     "stream_latest_responses": (streams.stream_latest_responses, streams.STREAM_LATEST_RESPONSES_SQL),
     "stream_daily_responses": (streams.stream_daily_responses, streams.STREAM_DAILY_RESPONSES_SQL),
     "stream_attempt_status_counts": (streams.stream_attempt_status_counts, streams.STREAM_ATTEMPT_STATUS_COUNTS_SQL),
