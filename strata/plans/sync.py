@@ -85,28 +85,25 @@ def run_feeds(spark: SparkSession, root: str, store: VersionStore, run_time: dt.
               on_batch_written=None, sources: dict[str, Reader] | None = None, transform=None) -> DataFrame:
     """Run every feed once, in id order; resume a run with the same ``run_time`` after a stop.
 
-    Feeds already committed under this run are skipped; an unfinished batch is
-    rewritten in place.  Feeds of different targets write their batches at the same
-    time; those of one target write in id order, as their sync_ids continue each
-    other.  Cursors are committed in id order, so a stop never leaves a later feed
-    committed and an earlier one not.
+    Feeds of different targets write their batches at the same time; those of one target
+    write in id order, as their sync_ids continue each other.  The cursors move together,
+    once all batches are stored.  A run that is started again after a stop replaces the
+    batches it had written, and one that has finished is only reported.
 
     Args:
-        on_batch_written: called with each feed after its batch is written and before its cursor is committed.
+        on_batch_written: called with each feed after its batch is written and before any cursor moves.
         sources: a reader per ``source_db``, as for ``source_table``.
         transform: called with each feed and its extracted rows; returns the rows to store.
 
     Returns one row per feed.
     """
     run_id = run_time.isoformat()
-    commits = store.commits().cache()
-    done = {r["feed_id"] for r in commits.where(F.col("run_id") == run_id).select("feed_id").collect()}
-    cursors = {r["feed_id"]: (r["last_id"], r["last_fetch"]) for r in
-               latest(commits, "feed_id", "commit_no").select("feed_id", "last_id", "last_fetch").collect()}
-    tops = {r["target_table"]: r["top"] for r in
-            commits.groupBy("target_table").agg(F.max("last_sync_id").alias("top")).collect()}
-    commits.unpersist()
-    feeds = [feed for feed in read_feeds(spark, root) if feed.id not in done]
+    runs = store.runs().collect()  # a row per feed and run
+    feeds = [] if any(r["run_id"] == run_id for r in runs) else read_feeds(spark, root)
+    cursors, tops = {}, {}
+    for r in sorted(runs, key=lambda r: r["run_no"]):
+        cursors[r["feed_id"]] = r["last_id"], r["last_fetch"]
+        tops[r["target_table"]] = max(tops.get(r["target_table"], 0), r["last_sync_id"] or 0)
     written: dict[int, Future] = {feed.id: Future() for feed in feeds}
 
     def write_target(target: str) -> None:
@@ -123,24 +120,25 @@ def run_feeds(spark: SparkSession, root: str, store: VersionStore, run_time: dt.
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         targets = {pool.submit(write_target, target): target for target in dict.fromkeys(f.target_table for f in feeds)}
+        batches = []
         try:
             for feed in feeds:
-                record = written[feed.id].result()
+                batches.append(written[feed.id].result())
                 if on_batch_written is not None:
                     on_batch_written(feed)
-                store.commit(record)
         finally:
             for waiting in targets:
                 waiting.cancel()
-    store.gather_commits()
-    result = store.commits().where(F.col("run_id") == run_id)
+    if batches:
+        store.finish_run(batches)
+    result = store.runs().where(F.col("run_id") == run_id)
     return result.select("feed_id", "target_table", "rows_appended", "first_sync_id", "last_sync_id",
                          "last_id", "last_fetch")
 
 
 def _write_feed(store: VersionStore, feed: Feed, extracted: DataFrame, last_id: int | None, tops: dict,
                 run_time: dt.datetime) -> dict:
-    """Number and write one feed's batch; returns its commit record.
+    """Number and write one feed's batch; returns what the log of runs says about it.
 
     The batch's marks are aggregated from the stored partition (only ``id`` and
     ``sync_id`` are read), so they describe exactly the rows written.
@@ -178,8 +176,8 @@ def sync_restart_after_stop(spark: SparkSession, root: str, run_time: dt.datetim
                             stop_at_feed: int = 3) -> DataFrame:
     """Stop a run after the n-th feed's data write, before its cursor write, then run again to completion.
 
-    The second run skips committed feeds and rewrites the unfinished batch, so the
-    result equals one uninterrupted run.
+    The second run replaces the batches of the first, so the result equals one
+    uninterrupted run.
     """
     store = VersionStore(spark, fresh_dir(spark, "sync-restart"))
     seen = []
@@ -270,22 +268,22 @@ def append_versions(spark: SparkSession, root: str, since: str = APPEND_SINCE,
                     store_root: str | None = None) -> DataFrame:
     """Append a batch to the responses log with sync_ids continuing the log's sequence in id order.
 
-    The batch is the latest version per id among rows updated since ``since``.  It is committed to the
-    store, so the next batch continues after it; appending the same batch again replaces it.
+    The batch is the latest version per id among rows updated since ``since``.  The store records
+    it, so the next batch continues after it; appending the same batch again replaces it.
     """
     log = read_table(spark, root, "users_questions")
     batch = latest(log.where(F.col("updated_at") >= F.lit(since).cast("date"))).drop("sync_id")
     schema = LOG_SCHEMAS["users_questions"]
     store = VersionStore(spark, store_root or fresh_dir(spark, "append"))
     name = f"since-{since}"
-    earlier = store.commits().where((F.col("target_table") == "users_questions") & (F.col("batch") != name))
+    earlier = store.runs().where((F.col("target_table") == "users_questions") & (F.col("batch") != name))
     tops = log.agg(F.max("sync_id")).first()[0], earlier.agg(F.max("last_sync_id")).first()[0]
     with sequenced(batch, "id", "sync_id", start=max(top or 0 for top in tops)) as numbered:
         store.write_batch("users_questions", name, numbered.select(*schema.fieldNames()))
     written = store.read_batch("users_questions", name, schema)
     mark = batch_marks(written)
-    store.commit({"run_id": name, "target_table": "users_questions", "batch": name, "rows_appended": mark["n"],
-                  "first_sync_id": mark["first"], "last_sync_id": mark["last"]})
+    store.finish_run([{"run_id": name, "target_table": "users_questions", "batch": name, "rows_appended": mark["n"],
+                       "first_sync_id": mark["first"], "last_sync_id": mark["last"]}])
     return written
 
 

@@ -1,34 +1,29 @@
-"""Version logs and sync cursors stored as Parquet, with batch-level commit.
+"""Version logs and sync cursors as plain Parquet tables.
 
 Layout under a store root (a shared folder)::
 
-    logs/<table>/batch=<name>/part-*.parquet   one partition per appended batch
-    commits/<number>/part-*.parquet            commit log: one folder per commit, numbered from 1
-    commits/<number>-all/part-*.parquet        all commits up to that number in one table
+    logs/<table>/batch=<name>/   one partition per appended batch
+    runs/                        a row for each batch of every finished run, with the feed's cursor after it
 
-A batch becomes visible only once its commit row exists, and readers read only
-committed partitions.  A retry of an unfinished batch overwrites the same partition,
-so a crash between the data write and the cursor write never duplicates rows.  The
-commit log is also the cursor log: a feed's cursor is its commit row with the greatest
-number, whatever the clock said, and earlier cursors stay readable.
+A run writes its batches first and its rows in ``runs`` last, all at once.  Batches without such a row aren't read, and a run that
+is started again after a stop replaces them, so no row is appended twice.  ``runs`` is also the log of cursors: earlier ones stay
+readable.  One run at a time writes to a store.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import list_dir, path_exists
+from strata.session import path_exists
 
 INITIAL_BATCH = "init"
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit_no", T.LongType()),
-    T.StructField("feed_id", T.LongType()),
+RUN_SCHEMA = T.StructType([
+    T.StructField("run_no", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("feed_id", T.LongType()),
     T.StructField("target_table", T.StringType()),
     T.StructField("batch", T.StringType()),
     T.StructField("rows_appended", T.LongType()),
@@ -36,29 +31,22 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("last_sync_id", T.LongType()),
     T.StructField("last_id", T.LongType()),
     T.StructField("last_fetch", T.TimestampNTZType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
 
 class VersionStore:
-    """Append-only version logs with a commit (cursor) log, under one root folder."""
+    """Append-only version logs and the runs that filled them, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- paths
     def log_path(self, table: str) -> str:
         return f"{self.root}/logs/{table}"
 
     def batch_path(self, table: str, batch: str) -> str:
         return f"{self.log_path(table)}/batch={batch}"
 
-    @property
-    def commit_path(self) -> str:
-        return f"{self.root}/commits"
-
-    # -- tables
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.log_path(table))
 
@@ -71,51 +59,27 @@ class VersionStore:
         return True
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """Committed rows of ``table`` (the initial empty partition and every committed batch)."""
-        batches = [r["batch"] for r in self.commits().where(F.col("target_table") == table)
-                   .select("batch").distinct().collect()]
+        """The rows of ``table`` that finished runs appended."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        df = self.spark.read.schema(full).parquet(self.log_path(table))
-        return df.where(F.col("batch").isin([INITIAL_BATCH, *batches])).drop("batch")
+        finished = self.runs().where(F.col("target_table") == table).select("batch").distinct()
+        return self.spark.read.schema(full).parquet(self.log_path(table)).join(finished, "batch", "left_semi").drop("batch")
 
     def write_batch(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Write (or rewrite) one batch partition; invisible until committed."""
+        """Write one batch, replacing what a stopped run left of it; it is read once its run has finished."""
         rows.write.mode("overwrite").parquet(self.batch_path(table, batch))
 
     def read_batch(self, table: str, batch: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.batch_path(table, batch))
 
-    # -- commits / cursors
-    def _commit_folders(self) -> list[str]:
-        """Commit folders in the order of their numbers, which are padded to equal length."""
-        return [name for name in list_dir(self.spark, self.commit_path) if name[:1].isdigit()]
-
-    def commits(self) -> DataFrame:
-        """All commits: the newest table of all of them so far, and the single ones since."""
-        names = self._commit_folders()
-        if not names:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        start = max((i for i, name in enumerate(names) if name.endswith("-all")), default=0)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*[f"{self.commit_path}/{name}" for name in names[start:]])
-
-    def commit(self, record: dict) -> None:
-        """Write one commit row, making its batch visible and advancing the feed's cursor.
-
-        The commit takes the next number.  If another writer takes the same one first, this one fails.
-        """
-        names = self._commit_folders()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        row = {**record, "commit_no": number, "committed_at": dt.datetime.now()}
-        self.spark.createDataFrame([tuple(row.get(f.name) for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_path}/{number:012d}")
-
-    def gather_commits(self) -> None:
-        """Write all commits so far as one table, so that later readers open one file instead of many."""
-        names = self._commit_folders()
-        if names and not names[-1].endswith("-all"):
-            self.commits().coalesce(1).write.mode("overwrite").parquet(f"{self.commit_path}/{names[-1]}-all")
-
-    def last_sync_id(self, table: str) -> int:
-        """Greatest sync_id committed to ``table`` (0 when none), read from the commit log, not the data."""
-        row = self.commits().where(F.col("target_table") == table).agg(F.max("last_sync_id")).collect()[0]
-        return int(row[0] or 0)
+    def runs(self) -> DataFrame:
+        """A row for each batch of every finished run, runs numbered from 1 in the order in which they finished."""
+        path = f"{self.root}/runs"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.read.schema(RUN_SCHEMA).parquet(path)
+
+    def finish_run(self, batches: list[dict]) -> None:
+        """Record a run's batches, which makes them readable and moves the feeds' cursors."""
+        number = (self.runs().agg(F.max("run_no")).first()[0] or 0) + 1
+        rows = [tuple({**batch, "run_no": number}.get(name) for name in RUN_SCHEMA.names) for batch in batches]
+        self.spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")

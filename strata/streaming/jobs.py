@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,7 +19,6 @@ from strata.plans.graph_jobs import EDGES_ANSWERS_SQL
 from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_SCHEMAS
 from strata.session import fresh_dir, path_exists
-from strata.sources.version_store import VersionStore
 from strata.streaming import answers_state
 
 
@@ -121,30 +120,30 @@ def stream_daily_responses(spark: SparkSession, root: str, work: str | None = No
 def stream_sync_append(spark: SparkSession, root: str, work: str | None = None, files_per_trigger=None) -> DataFrame:
     """Append every arriving attempt row once to a version log with dense sync_ids.
 
-    Each micro-batch is numbered after the log's last committed sync_id, in id order,
-    written as the partition of its epoch and then committed; a replayed epoch is
-    either already committed (skipped) or rewritten in place.
+    Each micro-batch is numbered in id order, after the greatest sync_id of the batches
+    before it, and written as the partition of its epoch; a replayed epoch overwrites its
+    own partition with the same numbers.  Only the first batch after a start reads the log.
     """
     work = work or fresh_dir(spark, "stream-sync")
-    store = VersionStore(spark, f"{work}/store")
     log_schema = LOG_SCHEMAS["users_papers"]
-    store.ensure("users_papers", log_schema)
+    target = EpochLog(spark, f"{work}/log", log_schema)
+    last: dict[int, int] = {}  # greatest sync_id up to an epoch
+
+    def greatest(epochs: Column) -> int:
+        return target.read().where(epochs).agg(F.max("sync_id")).first()[0] or 0
 
     def append(batch: DataFrame, epoch: int) -> None:
-        run_id = f"epoch-{epoch}"
-        if store.commits().where(F.col("run_id") == run_id).limit(1).count():
-            return
-        start = store.last_sync_id("users_papers")
+        start = last.get(epoch - 1)
+        if start is None:
+            start = greatest(F.col("epoch") < epoch)
         with sequenced(batch, "id", "sync_id", start=start) as numbered:
-            store.write_batch("users_papers", run_id, numbered.select(*log_schema.fieldNames()))
-        mark = store.read_batch("users_papers", run_id, log_schema).agg(
-            F.count(F.lit(1)).alias("n"), F.min("sync_id").alias("first"), F.max("sync_id").alias("last")).collect()[0]
-        store.commit({"feed_id": 0, "run_id": run_id, "target_table": "users_papers", "batch": run_id,
-                      "rows_appended": mark["n"], "first_sync_id": mark["first"], "last_sync_id": mark["last"]})
+            target.write(numbered.select(*log_schema.fieldNames()), epoch)
+        last.clear()
+        last[epoch] = max(start, greatest(F.col("epoch") == epoch))
 
     stream = log_stream(spark, root, "users_papers", files_per_trigger=files_per_trigger).drop("sync_id")
     run_to_end(stream.writeStream.foreachBatch(append), f"{work}/checkpoint")
-    return store.read("users_papers", log_schema)
+    return target.read().drop("epoch")
 
 
 # --- answers edges kept current ----------------------------------------------------------------------

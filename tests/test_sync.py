@@ -64,7 +64,7 @@ def test_cursor_never_moves_back_and_empty_batches_advance_time(spark, folder, t
     assert second[3]["rows_appended"] == 0 and second[3]["last_id"] == 100
     assert second[3]["last_fetch"] == RUN2 and second[3]["first_sync_id"] is None
     assert second[1]["rows_appended"] == 0
-    history = store.commits().where(F.col("feed_id") == 3).count()
+    history = store.runs().where(F.col("feed_id") == 3).count()
     assert history == 2  # earlier cursors stay readable
 
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from types import SimpleNamespace
 
 import pytest
 
 from strata.plans import graph_jobs, hierarchy, sync
 from strata.schemas import LOG_SCHEMAS
-from strata.sources import version_store
 from strata.sources.graph_store import GraphStore
 from strata.sources.version_store import VersionStore
 
@@ -36,16 +34,13 @@ def test_feeds_read_the_database_they_name(spark, tmp_path):
     assert sorted(map(tuple, stored)) == [(1, "one1"), (2, "two3")]
 
 
-def test_a_clock_set_back_repeats_no_row(spark, tmp_path, monkeypatch):
-    root, now = f"{tmp_path}/one", dt.datetime(2023, 10, 29, 2, 50)
-
-    monkeypatch.setattr(version_store, "dt", SimpleNamespace(datetime=SimpleNamespace(now=lambda: now)))
+def test_a_clock_set_back_repeats_no_row(spark, tmp_path):
+    root = f"{tmp_path}/one"
     feed = [(1, "A", "tags", ["id", "name"], "tags", None, None)]
     store = VersionStore(spark, f"{tmp_path}/store")
     for run, last in enumerate((100, 200, 200)):
         folder(spark, root, feed, range(1, last + 1))
-        sync.run_feeds(spark, root, store, dt.datetime(2023, 11, 1 + run))
-        now -= dt.timedelta(minutes=40)
+        sync.run_feeds(spark, root, store, dt.datetime(2023, 10, 29, 2, 50) - run * dt.timedelta(minutes=40))
     assert store.read("tags", LOG_SCHEMAS["tags"]).count() == 200
 
 
