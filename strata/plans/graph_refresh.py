@@ -59,7 +59,7 @@ LINKS = {
 }
 
 
-def _of_ids(log: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+def rows_of_ids(log: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """Rows whose ``column`` is among ``ids(id)``; null matches null."""
     wanted = ids.select(F.col("id").alias("_wanted"))
     return log.join(wanted, log[column].eqNullSafe(wanted["_wanted"]), "left_semi")
@@ -70,7 +70,7 @@ def _ids(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.select("id") for p in parts]).distinct().checkpoint()
 
 
-def _flagged(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
+def flagged(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) -> DataFrame:
     """``rows`` with a boolean ``flag``: whether the values of ``columns`` are a row of the distinct ``keys``."""
     named = keys.toDF(*[f"_{c}" for c in columns]).withColumn(flag, F.lit(True))
     same = reduce(Column.__and__, [rows[c] == named[f"_{c}"] for c in columns])
@@ -88,7 +88,7 @@ class _Touched:
         columns = edges.columns
         for flag, keys, own in (("_pair", self.pairs, ["src_label", "src_key", "dst_key"]), ("_src", self.changed, ["src_label", "src_key"]),
                                 ("_dst", self.changed, ["dst_label", "dst_key"])):
-            edges = _flagged(edges, keys, own, flag)
+            edges = flagged(edges, keys, own, flag)
         touched = F.col("_pair") | F.col("_src") | F.col("_dst")
         return edges.where(touched).select(columns), edges.where(~touched).select(columns)
 
@@ -123,15 +123,15 @@ def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame
         if label == "Question":  # a question counts only where its paper has a node
             papers = reduce(DataFrame.unionByName, [c.where("label = 'Paper'").select(F.col("key").alias("id")) for c in changed],
                             spark.createDataFrame([], "id string"))
-            new_ids.append(_of_ids(rows.withColumn("paper_id", F.col("paper_id").cast("string")), papers, "paper_id"))
+            new_ids.append(rows_of_ids(rows.withColumn("paper_id", F.col("paper_id").cast("string")), papers, "paper_id"))
         if not new_ids:
             continue
         ids = _ids(*new_ids)
-        new = load(Graph({k: v for k, v in nodes.items() if k == "Paper" and label == "Question"}), replace(src, **{log: _of_ids(rows, ids)})).nodes[label]
+        new = load(Graph({k: v for k, v in nodes.items() if k == "Paper" and label == "Question"}), replace(src, **{log: rows_of_ids(rows, ids)})).nodes[label]
         old, keys = stored.nodes.get(label), ids.select(F.col("id").cast("string")).where("id is not null")
         kept = None
         if old is not None:
-            flagged = _flagged(old, keys, ["id"], "_again")
+            flagged = flagged(old, keys, ["id"], "_again")
             again = F.col("_again") & (F.col("paper_id").isNotNull() if label == "Question" else F.lit(True))
             old, kept = flagged.where(again).drop("_again"), flagged.where(~again).drop("_again")
         added, removed = _difference(old, new)
@@ -150,13 +150,13 @@ def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame
         ends = link.ends(log)
         new_ids = [arrived[link.log]] if link.log in arrived else []
         if kind == "answers" and "answers" in arrived:
-            new_ids.append(_of_ids(log.where("answer_id is not null"), arrived["answers"].select("id").distinct(), "answer_id"))
-        own = _of_ids(ends, _ids(*new_ids)) if new_ids else ends.limit(0)
+            new_ids.append(rows_of_ids(log.where("answer_id is not null"), arrived["answers"].select("id").distinct(), "answer_id"))
+        own = rows_of_ids(ends, _ids(*new_ids)) if new_ids else ends.limit(0)
         touched = _Touched(own.select("src_label", "src_key", "dst_key").distinct().checkpoint(), at)
-        rows = _of_ids(log, _ids(touched.split(ends)[0]))
+        rows = rows_of_ids(log, _ids(touched.split(ends)[0]))
         part = replace(src, **{link.log: rows})
         if kind == "answers":
-            part = replace(part, answers=_of_ids(src.answers, rows.select(F.col("answer_id").alias("id")).distinct()))
+            part = replace(part, answers=rows_of_ids(src.answers, rows.select(F.col("answer_id").alias("id")).distinct()))
         new = touched.split(link.load(graph, part).edges[kind])[0].checkpoint()
         old, kept = touched.split(edges[kind]) if kind in edges else (None, None)
         for change, rows in zip(("added", "removed"), _difference(old, new), strict=True):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from strata.operators.snapshot import latest
 from strata.plans import education as edu
 from strata.plans.graph_jobs import (EDGES_ANSWERS_SQL, EDGES_HAS_TAG_SQL, EDGES_STUDY_AT_SQL, EDGES_TAKES_SQL,
                                     NODES_PAPER_SQL, NODES_TAG_SQL, NODES_USER_SQL)
+from strata.plans.graph_refresh import LINKS, flagged, rows_of_ids
 from strata.session import shared_root
 from strata.sources.tables import read_table
 
@@ -44,38 +47,63 @@ def one_hop_neighbors(spark: SparkSession, root: str, start_id: str = ONE_HOP_ST
 K_HOP_START_ID = "2"
 
 
-def k_hop(graph: Graph, start_label: str, start_id: str, k: int, edge_types) -> DataFrame:
-    """``(label, node_id, hops)`` of every node within ``k`` undirected hops of the start nodes.
+def links_at(src: edu.Sources, kind: str, places: DataFrame) -> DataFrame:
+    """``(label, key, other_label, other_key)`` of the edges of one type at some places, seen from there.
 
-    Breadth-first: each hop joins the frontier to the adjacency list and removes
-    visited vertices with an anti join, so only the frontier moves per step.
+    ``places(label, key)`` are distinct nodes.  Only rows that name one of them, and the nodes that these rows name, are merged.
     """
-    nodes = reduce(DataFrame.unionByName, [
-        df.select("vid", F.lit(label).alias("label"), F.col("id").alias("node_id"))
-        for label, df in graph.nodes.items() if "id" in df.columns
-    ])
-    edges = [graph.edges[t].select("src", "dst") for t in edge_types if t in graph.edges]
-    adjacency = reduce(DataFrame.unionByName,
-                       [e for df in edges for e in (df, df.select(F.col("dst").alias("src"), F.col("src").alias("dst")))])
-    # Every hop reuses the adjacency list and the node table: checkpoint them once (to the
-    # shared folder) so hops do not re-derive the graph.
-    shared_root(adjacency.sparkSession)
-    adjacency = adjacency.distinct().checkpoint()
-    nodes = nodes.checkpoint()
-    frontier = nodes.where((F.col("label") == start_label) & (F.col("node_id") == start_id)).select("vid").distinct()
+    link = LINKS[kind]
+    log = getattr(src, link.log)
+    ends = link.ends(log)
+    for side in ("src", "dst"):
+        ends = flagged(ends, places, [f"{side}_label", f"{side}_key"], f"_{side}")
+    near = ends.where("_src or _dst").select("id").distinct()
+    rows = rows_of_ids(log, near)
+
+    def named(table: str, *columns: str) -> DataFrame:
+        keys = rows.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("id")).distinct()
+        return rows_of_ids(getattr(src, table), keys)
+
+    part = replace(src, **{link.log: rows})
+    if "user_id" in log.columns:
+        part = replace(part, users=named("users", "user_id"))
+    if "school_id" in log.columns:
+        part = replace(part, schools=named("schools", "school_id"))
+    if "paper_id" in log.columns:
+        part = replace(part, papers=named("papers", "paper_id"))
+    if kind == "answers":
+        questions = named("questions", "question_id")
+        part = replace(part, answers=named("answers", "answer_id"), questions=questions,
+                       papers=rows_of_ids(src.papers, questions.select(F.col("paper_id").alias("id")).distinct()))
+    graph = Graph()
+    for load in edu.NODE_LOADS:
+        graph = load(graph, part)
+    edges = link.load(graph, part).edges[kind].select("src_label", "src_key", "dst_label", "dst_key")
+    both = edges.unionByName(edges.toDF("dst_label", "dst_key", "src_label", "src_key"))
+    return both.toDF("label", "key", "other_label", "other_key").join(places, ["label", "key"], "left_semi")
+
+
+def k_hop(src: edu.Sources, start_id: str, k: int, edge_types: Sequence[str]) -> DataFrame:
+    """``(label, node_id, hops)`` of every node within ``k`` undirected hops of a user.
+
+    Breadth-first: each hop merges the edges at the nodes reached last, so the rest of the graph is never built.
+    """
+    shared_root(src.users.sparkSession)  # checkpoints need a folder
+    user = rows_of_ids(src.users, src.users.select("id").where(F.col("id").cast("string") == start_id).distinct())
+    start = merge_nodes(Graph(), "User", edu.user_rows(latest(user)), edu.USER_PROPS).nodes["User"]
+    frontier = start.select(F.lit("User").alias("label"), F.col("id").alias("key")).checkpoint()
     visited = frontier.withColumn("hops", F.lit(0))
     for hop in range(1, k + 1):
-        reached = frontier.join(adjacency, frontier["vid"] == adjacency["src"]).select(F.col("dst").alias("vid"))
-        frontier = reached.distinct().join(visited.select("vid"), "vid", "left_anti")
+        found = reduce(DataFrame.unionByName, [links_at(src, kind, frontier) for kind in edge_types])
+        reached = found.select(F.col("other_label").alias("label"), F.col("other_key").alias("key")).distinct()
+        frontier = reached.join(visited, ["label", "key"], "left_anti").checkpoint()
         visited = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
-    return (visited.join(nodes, "vid").groupBy("label", "node_id").agg(F.min("hops").cast("int").alias("hops")))
+    return visited.select("label", F.col("key").alias("node_id"), "hops")
 
 
 def k_hop_neighbors(spark: SparkSession, root: str, start_id: str = K_HOP_START_ID, k: int = 2) -> DataFrame:
     """Every node within two hops of a start user over study_at, takes and answers edges, either direction."""
-    graph = _graph(spark, root, edu.load_users, edu.load_schools, edu.load_papers, edu.load_questions,
-                   edu.load_study_at, edu.load_takes, edu.load_answers)
-    return k_hop(graph, "User", start_id, k, ("study_at", "takes", "answers"))
+    return k_hop(edu.Sources.read(spark, root), start_id, k, ("study_at", "takes", "answers"))
 
 
 def user_paper_components(spark: SparkSession, root: str) -> DataFrame:
