@@ -32,7 +32,8 @@ from strata.sources.tables import read_table
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-BLOCK = 1024  # members of a bucket in one part; two parts are compared at a time
+BLOCK = 1024  # most members of a bucket in one part, on average; two parts are compared at a time
+BLOCK_BYTES = 32 << 20  # the same for the size of their sets
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, digest string, sketch array<long>, buckets array<long>"
 
@@ -174,9 +175,12 @@ def _links(bits: int, percent: int):
 def _blocks(members: DataFrame, columns: list[str]) -> DataFrame:
     """The members of each bucket as lists, every two of them together in one at least.
 
-    A bucket is dealt into parts of about ``BLOCK`` members, and each pair of parts makes a list.
+    A bucket is dealt into parts of about ``BLOCK`` members, or fewer if their sets of shingles, where they have them, would take
+    more than ``BLOCK_BYTES``.  Each pair of parts makes a list.
     """
-    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    size = F.sum(8 * F.size("shingles")) if "shingles" in columns else F.lit(0)
+    n_parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(size / BLOCK_BYTES))
+    parts = members.groupBy("bucket").agg(n_parts.cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     dealt = members.join(parts, "bucket").withColumn("part", part)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -203,7 +207,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (smallest ``doc_id`` that links reach, the
     document itself included) and ``kept`` (whether that is the document itself).  A null or blank text has no shingles
-    and is linked with nothing.  Rows without a ``doc_id`` are left out.  Repeated rows of one ``doc_id`` each give a row.  An empty table gives no rows.
+    and is linked with nothing.  Rows without a ``doc_id`` are left out.  Repeated rows of one ``doc_id`` each give a row.
+    An empty table gives no rows.
     """
     bits = most_differing_bits(percent / 100)
     texts_of = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))

@@ -79,8 +79,9 @@ def test_near_duplicate_stage_keeps_unnamed_rows_and_one_of_repeated_rows(spark)
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(1, a), (3, b), (0, c), (0, "")])
 
 
-def test_buckets_of_many_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK", 3), ("BLOCK_BYTES", 5000)])
+def test_buckets_of_many_groups_are_compared_in_blocks(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_dedup, limit, value)
     rng = random.Random(1)
     base = sentence(rng, 200).split()
     rows = []
