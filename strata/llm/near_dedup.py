@@ -178,7 +178,7 @@ def _blocks(members: DataFrame, columns: list[str]) -> DataFrame:
     A bucket is dealt into parts of about ``BLOCK`` members, or fewer if their sets of shingles, where they have them, would take
     more than ``BLOCK_BYTES``.  Each pair of parts makes a list.
     """
-    size = F.sum(8 * F.size("shingles")) if "shingles" in columns else F.lit(0)
+    size = F.sum(F.length("shingles")) if "shingles" in columns else F.lit(0)
     n_parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(size / BLOCK_BYTES))
     parts = members.groupBy("bucket").agg(n_parts.cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
