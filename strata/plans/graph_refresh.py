@@ -131,9 +131,9 @@ def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame
         old, keys = stored.nodes.get(label), ids.select(F.col("id").cast("string")).where("id is not null")
         kept = None
         if old is not None:
-            flagged = flagged(old, keys, ["id"], "_again")
+            found = flagged(old, keys, ["id"], "_again")
             again = F.col("_again") & (F.col("paper_id").isNotNull() if label == "Question" else F.lit(True))
-            old, kept = flagged.where(again).drop("_again"), flagged.where(~again).drop("_again")
+            old, kept = found.where(again).drop("_again"), found.where(~again).drop("_again")
         added, removed = _difference(old, new)
         both = added.select("id", F.lit("added").alias("change")).unionByName(removed.select("id", F.lit("removed").alias("change"))).checkpoint()
         changes.append(both.select(F.lit(label).alias("element"), F.lit("node").alias("kind"), "change"))
