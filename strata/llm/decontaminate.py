@@ -1,12 +1,15 @@
 """Finding and removing benchmark text in training documents.
 
-Benchmark items are cut into windows of consecutive normalised words.  Each window is looked up by its longest word, which
-few places of the documents hold, and then compared word by word.  The windows are broadcast while they are few; a larger
-benchmark is joined by shuffling.
+Benchmark items are cut into windows of consecutive normalised words.  Every task gets the windows as a hash set, hashes each
+run of words of its documents, and compares the words of those found.  Documents are not shuffled for this.  A benchmark too
+large to broadcast at once is searched for in parts.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from strata.llm.text import fold_case, packed, unpacked
 from strata.sources.tables import read_table
 
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"  # ASCII but for digits and small letters
-MAX_BROADCAST_WINDOWS = 1_000_000
+BROADCAST_BYTES = 64 << 20  # windows that a task holds at once
 
 
 def normal_words(text: Column) -> Column:
@@ -23,30 +26,36 @@ def normal_words(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``(window, items, anchor, offset)``: each distinct window, the items that hold it, its longest word and where."""
+    """``(key, window, items)``: the hash of each distinct window, its words and the items that hold it."""
     words = benchmark.select(F.col("item_id").cast("string").alias("item"), normal_words(F.col("text")).alias("words"))
     words = words.where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = words.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, width))).alias("window"))
     windows = windows.groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    longest = F.array_max(F.transform("window", lambda w, i: F.struct(F.length(w).alias("length"), (-i).alias("place"))))
-    return windows.withColumn("offset", -longest["place"]).withColumn("anchor", F.get("window", F.col("offset")))
+    return windows.select(F.xxhash64("window").alias("key"), "window", "items")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``(doc_id, text_hash, start, length, items)``: every place of a document where a benchmark window occurs.
 
-    ``start`` counts words from 0.  An item of fewer than ``width`` words, but not none, is one window.
+    ``start`` counts words from 0.  An item of fewer than ``width`` words, but not none, is one window.  ``docs`` is read once
+    for every ``broadcast_bytes`` of windows.
     """
     windows = benchmark_windows(benchmark, width)
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    held = F.octet_length(F.array_join("window", " ")) + F.octet_length(F.array_join("items", " ")) + 16 * (
+        F.size("window") + F.size("items")) + 64
+    stated = windows.agg(F.collect_set(F.size("window")).alias("lengths"), F.sum(held).alias("bytes")).first()
+    parts = max(1, math.ceil((stated["bytes"] or 0) / broadcast_bytes))
+
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normal_words(F.col("text")).alias("words"))
-    places = words.select("*", F.posexplode("words").alias("place", "word"))
-    start = F.col("place") - F.col("offset")
-    found = places.join(windows, F.col("word") == F.col("anchor")).where(start >= 0).where(
-        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-    return found.select("doc_id", "text_hash", start.alias("start"), F.size("window").alias("length"), "items")
+    runs = words.select("*", F.posexplode("words").alias("start", "word")).select(
+        "*", F.explode(F.array(*map(F.lit, sorted(stated["lengths"]))).cast("array<int>")).alias("length"))
+    runs = runs.where(F.col("start") + F.col("length") <= F.size("words"))
+    key = F.xxhash64(F.slice("words", F.col("start") + 1, F.col("length")))
+    same = F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window")
+    found = [runs.join(F.broadcast(windows.where(F.pmod("key", F.lit(parts)) == part)), (key == F.col("key")) & same)
+             for part in range(parts)]
+    return reduce(DataFrame.unionByName, found).select("doc_id", "text_hash", "start", "length", "items")
 
 
 def _covered(spans: Column) -> Column:

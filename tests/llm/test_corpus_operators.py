@@ -165,6 +165,8 @@ def test_benchmark_text_is_found_and_removed(spark, docs, texts, empty):
                     hit |= set(range(s, s + n))
                     found |= windows[tuple(w[s:s + n])]
         want[i] = len(w), hit, sorted(found)
+    hits = decontaminate.benchmark_hits(docs, benchmark).orderBy("doc_id", "start", "length").collect()
+    assert hits == decontaminate.benchmark_hits(docs, benchmark, broadcast_bytes=9000).orderBy("doc_id", "start", "length").collect()
     rows = decontaminate.contamination(docs, benchmark).collect()
     assert {r["doc_id"]: (r["n_words"], set(r["hit"] or []), r["items"] or []) for r in rows} == want
     clean = decontaminate.without_benchmark(docs, benchmark)
