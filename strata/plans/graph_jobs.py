@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.draws import weighted_draws
 from strata.operators.graph import Direct, Graph, Known, merge_edges
 from strata.plans import education as edu
-from strata.plans.hierarchy import ASSIGNMENT_SEED, FILED_SQL, assign_concepts, load_bank_nodes
+from strata.plans.hierarchy import ASSIGNMENT_SEED, FILED_SQL, assign_concepts, load_bank, load_bank_nodes
 from strata.session import fresh_dir
 from strata.sources.graph_store import GraphStore
 from strata.sources.tables import read_table
@@ -124,6 +125,26 @@ def concept_assignment(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SE
     return _question_keys(graph.nodes["Question"]).join(edges, "vid").select("question_kind", "question_id", "concept").distinct()
 
 
+def concept_draws(spark: SparkSession, root: str, count: int = 3, seed: str = ASSIGNMENT_SEED, store_root: str | None = None) -> DataFrame:
+    """Merge has_concept edges to ``count`` different random Concepts for every Question into the stored graph, and list them.
+
+    A concept is drawn in proportion to its bank questions.  The edges carry the ``position`` of their draw.
+    """
+    store = GraphStore(spark, store_root or fresh_dir(spark, "draws"))
+    src = edu.Sources.read(spark, root)
+    graph = edu.load_questions(edu.load_papers(store.read(), src), src)
+    store.write(load_bank(graph, read_table(spark, root, "question_bank")))
+    graph = store.read()
+    filed = graph.edges["questions"].select(F.col("src_key").alias("choice"))
+    drawn = weighted_draws(_question_keys(graph.nodes["Question"]), filed, count, seed)
+    store.write(merge_edges(graph, "has_concept", drawn, Known("Question", "vid", "question_id"),
+                            Direct("Concept", ("name",), "choice", columns=("choice",)), props=("position",)))
+    graph = store.read()
+    edges = graph.edges["has_concept"].select(F.col("src").alias("vid"), "position", F.col("dst_key").alias("concept"))
+    return _question_keys(graph.nodes["Question"]).join(edges, "vid").select(
+        "question_kind", "question_id", "position", "concept").distinct()
+
+
 # --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "users", "schools", "school_users", "papers", "questions", "tags", "taggings", "answers",
-    "users_questions", "users_papers", "configuration", "question_bank",
+    "users_questions", "users_papers", "configuration", "question_bank", "question_links",
 )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 import oracle
 from strata.plans import (estimates, graph_jobs, graph_merges, hierarchy, insights, publish, reports, snapshots, sync,
-                          traversal)
+                          syllabus, traversal)
 from strata.streaming import jobs as streams
 
 CASES = {
@@ -83,6 +83,8 @@ CASES = {
     "stream_daily_responses": (streams.stream_daily_responses, streams.STREAM_DAILY_RESPONSES_SQL),
     "stream_attempt_status_counts": (streams.stream_attempt_status_counts, streams.STREAM_ATTEMPT_STATUS_COUNTS_SQL),
     "stream_edges_answers": (streams.stream_edges_answers, streams.STREAM_EDGES_ANSWERS_SQL),
+    "difficulty_regrade": (syllabus.difficulty_regrade, syllabus.DIFFICULTY_REGRADE_SQL),
+    "school_syllabus_report": (syllabus.school_syllabus_report, syllabus.SCHOOL_SYLLABUS_REPORT_SQL),
 }
 
 # progress is JSON text: compare it by value (0.5 equals 0.50, 1 equals 1.0).
