@@ -12,14 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.graph import Graph, dangling_edges, element_counts
+from strata.operators.graph import EDGE_COLUMNS, Graph, dangling_edges, element_counts
 from strata.plans import education as edu
 from strata.plans.graph_jobs import merge_concepts
 from strata.plans.hierarchy import ASSIGNMENT_SEED, load_bank_edges, load_bank_nodes
 from strata.plans.snapshots import USERS_QUESTIONS_EXPORT_SQL as _UQ
 from strata.plans.snapshots import latest_table, taggings_export, users_papers_export, users_questions_export
 from strata.schemas import QUESTION_BANK_SCHEMA
-from strata.session import fresh_dir
+from strata.session import fresh_dir, list_dir, path_exists
 from strata.sources.csv import read_csv, write_csv
 from strata.sources.graph_store import GraphStore
 from strata.sources.tables import read_table
@@ -126,6 +126,55 @@ def edge_list(graph: Graph) -> DataFrame:
                      F.col("dst_key").alias("dst")) for kind, edges in graph.edges.items()])
 
 
+def latest_bulk_export(spark: SparkSession, dest: str) -> str | None:
+    """The folder of the newest finished export under ``dest``."""
+    done = [v for v in _bulk_exports(spark, dest) if path_exists(spark, f"{dest}/{v}/manifest/_SUCCESS")]
+    return f"{dest}/{done[-1]}" if done else None
+
+
+def _bulk_exports(spark: SparkSession, dest: str) -> list[str]:
+    return sorted(name for name in list_dir(spark, dest) if name.startswith("export-"))
+
+
+def bulk_export(graph: Graph, dest: str) -> DataFrame:
+    """Write ``graph`` as CSV files that a graph database can bulk-load; returns the manifest, one row per folder.
+
+    ``nodes/<label>`` holds each node's ``key`` and properties, ``edges/<source label>-<type>-<target label>`` the ``start_key``,
+    ``end_key`` and properties of edges.  Every export gets a new folder under ``dest``, and its manifest is written last, so
+    ``latest_bulk_export`` finds the earlier one until the new one is whole.
+    """
+    spark = next(iter(graph.nodes.values())).sparkSession
+    earlier = _bulk_exports(spark, dest)
+    folder = f"{dest}/export-{int(earlier[-1].split('-')[1]) + 1 if earlier else 1:06d}"
+    nodes = [df.agg(F.count("*").alias("row_count")).select(
+        F.lit("node").alias("kind"), F.lit(label).alias("element"), F.lit(None).cast("string").alias("src_label"),
+        F.lit(None).cast("string").alias("dst_label"), "row_count", F.lit(None).cast("bigint").alias("sources"),
+        F.lit(None).cast("bigint").alias("targets")) for label, df in graph.nodes.items()]
+    edges = [df.groupBy("src_label", "dst_label").agg(
+        F.count("*").alias("row_count"), F.countDistinct("src").alias("sources"), F.countDistinct("dst").alias("targets")).select(
+        F.lit("edge").alias("kind"), F.lit(kind).alias("element"), "src_label", "dst_label", "row_count", "sources", "targets")
+        for kind, df in graph.edges.items()]
+    manifest = reduce(DataFrame.unionByName, nodes + edges).where("row_count > 0")
+    schema, found = manifest.schema, manifest.collect()  # a row for each pair of labels that an edge type connects
+    for row in found:
+        if row["kind"] == "node":
+            write_csv(graph.nodes[row["element"]].withColumnRenamed("vid", "key"), f"{folder}/nodes/{row['element']}")
+        else:
+            between = graph.edges[row["element"]].where((F.col("src_label") == row["src_label"]) & (F.col("dst_label") == row["dst_label"]))
+            write_csv(between.select(F.col("src").alias("start_key"), F.col("dst").alias("end_key"),
+                                     *[c for c in between.columns if c not in EDGE_COLUMNS]),
+                      f"{folder}/edges/{row['src_label']}-{row['element']}-{row['dst_label']}")
+    spark.createDataFrame(found, schema).coalesce(1).write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def graph_bulk_export(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Build the graph from the tables and write it as files for bulk loading; which labels each edge type connects."""
+    store = GraphStore(spark, fresh_dir(spark, "graph"))
+    version = build_into(*_tables(spark, root), Graph(), store)
+    return bulk_export(store.read(version), dest or fresh_dir(spark, "bulk"))
+
+
 # --- the same results stated in SQL (DuckDB), used by the tests --------------------------------------
 
 

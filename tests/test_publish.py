@@ -113,3 +113,30 @@ def test_a_removed_node_table_shows_up_as_dangling(spark):
     graph = merge_edges(graph, "study_at", rows, Lookup("user_id", "User"), Lookup("school_id", "School"))
     broken = Graph({"User": graph.nodes["User"]}, graph.edges)
     assert [tuple(r) for r in dangling_edges(broken).collect()] == [("study_at", "dst", "School", "9")]
+
+
+def test_bulk_export_links_nodes_by_key(spark, odd, tmp_path):
+    dest = str(tmp_path / "bulk")
+    manifest = publish.graph_bulk_export(spark, odd, dest).collect()
+    folder = publish.latest_bulk_export(spark, dest)
+    keys: dict[str, list] = {}
+    sizes: dict[tuple, int] = {}
+    for r in sorted(manifest, key=lambda r: r["kind"], reverse=True):  # nodes first
+        sizes[r["element"], r["kind"]] = sizes.get((r["element"], r["kind"]), 0) + r["row_count"]
+        if r["kind"] == "node":
+            keys[r["element"]] = [n["key"] for n in read_csv(spark, f"{folder}/nodes/{r['element']}").collect()]
+            assert len(keys[r["element"]]) == r["row_count"] and r["sources"] is None
+            continue
+        edges = read_csv(spark, f"{folder}/edges/{r['src_label']}-{r['element']}-{r['dst_label']}").collect()
+        starts, ends = {e["start_key"] for e in edges}, {e["end_key"] for e in edges}
+        assert (len(edges), len(starts), len(ends)) == (r["row_count"], r["sources"], r["targets"])
+        assert starts <= set(keys[r["src_label"]]) and ends <= set(keys[r["dst_label"]])
+    every = [key for label in keys.values() for key in label]
+    assert len(set(every)) == len(every)
+    assert sizes == {(r["element"], r["kind"]): r["count"] for r in publish.graph_load_merge(spark, odd).collect() if r["count"]}
+    assert {(r["src_label"], r["dst_label"]) for r in manifest if r["element"] == "takes"} == {("User", "Paper")}
+
+    one = Graph({"Tag": spark.createDataFrame([("k", "", None)], "vid string, name string, note string")})
+    publish.bulk_export(one, dest)
+    newer = publish.latest_bulk_export(spark, dest)
+    assert newer != folder and [tuple(r) for r in read_csv(spark, f"{newer}/nodes/Tag").collect()] == [("k", "", None)]
