@@ -25,3 +25,20 @@ def sources(spark, **tables) -> edu.Sources:
 
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
+
+
+def shuffled_rows(df) -> int:
+    """Rows that ``df`` sends through shuffles, as its executed plan counts them."""
+    df.collect()
+
+    def walk(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        return (written.get().value() if written.isDefined() else 0) + sum(map(walk, below))
+
+    return walk(df._jdf.queryExecution().executedPlan())
