@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,7 +19,6 @@ from strata.plans.graph_jobs import EDGES_ANSWERS_SQL
 from strata.plans.snapshots import latest_sql as _l
 from strata.schemas import LOG_SCHEMAS
 from strata.session import fresh_dir, path_exists
-from strata.streaming import answers_state
 
 
 def log_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
@@ -148,61 +147,43 @@ def stream_sync_append(spark: SparkSession, root: str, work: str | None = None,
 
 # --- answers edges kept current ----------------------------------------------------------------------
 
-RECORD_STRUCT = T.StructType([
+EDGE_RECORD = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("response_version", T.LongType()),
-    T.StructField("answer_version", T.LongType()), T.StructField("present", T.BooleanType()),
-    T.StructField("user_id", T.LongType()), T.StructField("question_id", T.LongType()),
-    T.StructField("writing", T.StringType()), T.StructField("score", T.IntegerType()),
+    T.StructField("answer_version", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("question_id", T.LongType()), T.StructField("writing", T.StringType()),
+    T.StructField("score", T.IntegerType()),
 ])
 
 
 def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None, files_per_trigger=None) -> DataFrame:
-    """answers edges kept current while responses and answers stream in, with all state in the state store.
-
-    A first query keyed by response id keeps each response's current version and
-    routes remove/put deltas to the old and new answer id (through an exactly-once
-    file sink).  A second query keyed by answer id unions those deltas with the answer
-    stream, keeps the newest answer and the responses pointing at it, and emits an edge
-    record or tombstone per touched response.  No micro-batch rescans a log.  The edge
-    set is, per response, the winning record (see ``answers_state``) whose User and exam
-    Question nodes exist.
+    """answers edges kept current while responses and answers stream in.
+
+    Responses and answers meet in a stream-stream join, whichever comes first; its state keeps both, as an answer may come at any
+    time.  Each meeting of a response version and an answer version is stored as an edge record.  Each response version is also
+    stored by itself, which retracts the edges of the versions before it.  No micro-batch rescans a log.  The edge set is, per
+    response, the record of its newest version with the newest answer version, if its User and exam Question nodes exist.
     """
     work = work or fresh_dir(spark, "stream-answers")
-    responses = log_stream(spark, root, "users_questions", files_per_trigger=files_per_trigger).where(
-        F.col("id").isNotNull()).select("id", "sync_id", "user_id", "question_id", "answer_id", "score")
-    deltas = responses.groupBy("id").applyInPandasWithState(
-        answers_state.route_responses, answers_state.DELTA_SCHEMA, answers_state.ROUTE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    run_to_end(deltas.writeStream.format("parquet").option("path", f"{work}/deltas"), f"{work}/checkpoint-route")
-
-    routed = spark.readStream.schema(answers_state.DELTA_SCHEMA).parquet(f"{work}/deltas")
-    answers = log_stream(spark, root, "answers", files_per_trigger=files_per_trigger).where(F.col("id").isNotNull())
-    null_text = F.lit(None).cast("string")
-    both = routed.select(
-        "answer_id", F.lit("response").alias("kind"), "response_id", "op", "version", "user_id", "question_id",
-        "score", null_text.alias("writing"),
-    ).unionByName(answers.select(
-        F.col("id").alias("answer_id"), F.lit("answer").alias("kind"), F.lit(None).cast("long").alias("response_id"),
-        null_text.alias("op"), F.col("sync_id").alias("version"), F.lit(None).cast("long").alias("user_id"),
-        F.lit(None).cast("long").alias("question_id"), F.lit(None).cast("int").alias("score"), "writing",
-    ))
-    records = both.groupBy("answer_id").applyInPandasWithState(
-        answers_state.join_answers, answers_state.RECORD_SCHEMA, answers_state.JOIN_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    log = EpochLog(spark, f"{work}/records", RECORD_STRUCT)
-    run_to_end(records.writeStream.foreachBatch(lambda df, epoch: log.write(df, epoch)), f"{work}/checkpoint-join")
+    responses = log_stream(spark, root, "users_questions", files_per_trigger=files_per_trigger).where(F.col("id").isNotNull()).select(
+        F.col("id").alias("response_id"), F.col("sync_id").alias("response_version"), "answer_id", "user_id", "question_id", "score")
+    answers = log_stream(spark, root, "answers", files_per_trigger=files_per_trigger).where(F.col("id").isNotNull()).select(
+        F.col("id").alias("answer_id"), F.col("sync_id").alias("answer_version"), "writing")
+    answered = responses.where(F.col("answer_id").isNotNull()).join(answers, "answer_id").drop("answer_id")
+    records = answered.unionByName(responses.select("response_id", "response_version"), allowMissingColumns=True)
+    log = EpochLog(spark, f"{work}/records", EDGE_RECORD)
+    run_to_end(records.writeStream.foreachBatch(lambda df, epoch: log.write(df, epoch)), f"{work}/checkpoint")
 
     src = edu.Sources.read(spark, root, ("users", "papers", "questions"))
     graph = edu.load_question_nodes(edu.load_papers(edu.load_users(Graph(), src), src), src)
     users = graph.nodes["User"].select(F.col("id").alias("user_id")).distinct()
     questions = graph.nodes["Question"].where(F.col("paper_id").isNotNull()).select(
         F.col("id").alias("question_id")).distinct()
-    newest = Window.partitionBy("response_id").orderBy(
-        F.col("response_version").desc(), F.col("present").desc(), F.col("answer_version").desc())
-    current = (log.read().withColumn("_rn", F.row_number().over(newest)).where("_rn = 1 AND present")
-               .select(F.col("response_id").cast("string").alias("id"), F.col("user_id").cast("string").alias("user_id"),
-                       F.col("question_id").cast("string").alias("question_id"),
-                       F.coalesce("writing", F.lit("")).alias("writing"), text_or("score", "0").alias("score")))
+    versions = log.read().groupBy("response_id").agg(F.max("response_version").alias("response_version"))
+    edges = log.read().where(F.col("answer_version").isNotNull()).join(versions, ["response_id", "response_version"])
+    current = latest(edges, "response_id", "answer_version").select(
+        F.col("response_id").cast("string").alias("id"), F.col("user_id").cast("string").alias("user_id"),
+        F.col("question_id").cast("string").alias("question_id"),
+        F.coalesce("writing", F.lit("")).alias("writing"), text_or("score", "0").alias("score"))
     return current.join(users, "user_id", "left_semi").join(questions, "question_id", "left_semi").select(
         "id", "user_id", "question_id", "writing", "score")
 

@@ -106,3 +106,23 @@ def test_answers_edges_follow_moves_late_answers_and_stale_versions(spark, tmp_p
     out = streams.stream_edges_answers(spark, folder, work=str(tmp_path / "work"), files_per_trigger=1)
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("100", "1", "10", "a6 new", "2"), ("102", "1", "10", "a6 new", "2")]
+
+
+@pytest.fixture
+def state_operators(monkeypatch):
+    """What Spark reports of the stateful operators of each micro-batch that runs during a test."""
+    seen = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        seen.extend(operator for progress in query.recentProgress for operator in progress["stateOperators"])
+
+    monkeypatch.setattr(streams, "run_to_end", run)
+    return seen
+
+
+def test_answers_edges_call_no_python_per_response(spark, split_root, sf001, tmp_path, state_operators):
+    got = streams.stream_edges_answers(spark, split_root, work=str(tmp_path))
+    assert oracle.spark_rows(got) == oracle.duck_rows(sf001, streams.STREAM_EDGES_ANSWERS_SQL)
+    assert {operator["operatorName"] for operator in state_operators} == {"symmetricHashJoin"}
