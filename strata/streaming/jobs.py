@@ -190,40 +190,45 @@ def stream_edges_answers(spark: SparkSession, root: str, work: str | None = None
 
 # --- attempt counts per status with retraction ---------------------------------------------------------
 
-_STATUS_STATE = "sync_id long, status int, has_status boolean"
+IDS_PER_STATE = 1000
+_STATUS_STATE = "places array<int>, sync_ids array<long>, statuses array<int>"
 _DELTA_SCHEMA = "status int, delta long"
 
 
 def _status_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per attempt id: when a newer version arrives, retract its old status and count its new one."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    newest = frame.loc[frame["sync_id"].idxmax()]
+    """Per range of attempt ids: where a newer version arrives, retract the attempt's old status and count its new one.
+
+    The state holds the current version of each attempt in the range, by the attempt's place in it.
+    """
+    arrived = pd.concat(list(batches), ignore_index=True).astype({"status": "Int32"})
     if state.exists:
-        old_sync, old_status, had_status = state.get
-        if newest["sync_id"] <= old_sync:
-            return
-        old = [old_status if had_status else None]
+        places, sync_ids, statuses = state.get
+        known = pd.DataFrame({"place": places, "sync_id": sync_ids, "status": pd.array(statuses, dtype="Int32")})
     else:
-        old = []
-    new_status = None if pd.isna(newest["status"]) else int(newest["status"])
-    state.update((int(newest["sync_id"]), new_status if new_status is not None else 0, new_status is not None))
-    yield pd.DataFrame({"status": pd.array(old + [new_status], dtype="Int32"),
-                        "delta": [-1] * len(old) + [1]})
+        known = arrived.iloc[:0]
+    current = pd.concat([known, arrived], ignore_index=True).sort_values("sync_id").drop_duplicates("place", keep="last")
+    state.update((current["place"].tolist(), current["sync_id"].tolist(),
+                  [None if pd.isna(status) else int(status) for status in current["status"]]))
+    deltas = pd.concat([known.assign(delta=-1), current.assign(delta=1)]).groupby("status", dropna=False)["delta"].sum()
+    yield deltas[deltas != 0].reset_index()
 
 
 def stream_attempt_status_counts(spark: SparkSession, root: str, work: str | None = None,
                                  files_per_trigger=None) -> DataFrame:
     """Number of current attempts per status, kept as the attempt log streams in.
 
-    A stateful operator keyed by attempt id remembers each attempt's current version
-    and emits +1 / -1 deltas when a newer version moves it between statuses; each
-    micro-batch's deltas are summed per status before they are written, so the
-    stored history has at most one row per status per micro-batch.
+    A stateful operator remembers each attempt's current version and emits +1 / -1 deltas
+    when a newer version moves it between statuses; each micro-batch's deltas are summed per
+    status before they are written, so the stored history has at most one row per status per
+    micro-batch.  Calling Python costs far more than an attempt's update, so one call serves a
+    range of ids.
     """
     work = work or fresh_dir(spark, "stream-status")
-    stream = log_stream(spark, root, "users_papers", files_per_trigger=files_per_trigger).select("id", "sync_id",
-                                                                                                   "status")
-    deltas = stream.groupBy("id").applyInPandasWithState(
+    attempts = log_stream(spark, root, "users_papers", files_per_trigger=files_per_trigger)
+    place = F.pmod("id", F.lit(IDS_PER_STATE))  # null ids are one attempt in a range of its own
+    stream = attempts.select((F.col("id") - place).alias("first_id"),
+                             F.coalesce(place, F.lit(0)).cast("int").alias("place"), "sync_id", "status")
+    deltas = stream.groupBy("first_id").applyInPandasWithState(
         _status_deltas, _DELTA_SCHEMA, _STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
     schema = T.StructType([T.StructField("status", T.IntegerType()), T.StructField("delta", T.LongType())])
     log = EpochLog(spark, f"{work}/deltas", schema)

@@ -126,3 +126,18 @@ def test_answers_edges_call_no_python_per_response(spark, split_root, sf001, tmp
     got = streams.stream_edges_answers(spark, split_root, work=str(tmp_path))
     assert oracle.spark_rows(got) == oracle.duck_rows(sf001, streams.STREAM_EDGES_ANSWERS_SQL)
     assert {operator["operatorName"] for operator in state_operators} == {"symmetricHashJoin"}
+
+
+def test_status_counts_keep_one_state_for_many_attempts(spark, tmp_path, state_operators):
+    from helpers import log
+
+    # Made-up attempts: every id twice, then a few without an id or with a negative one.
+    rows = [{"id": i, "status": 0} for i in range(2500)] + [{"id": i, "status": i % 2 or None} for i in range(2500)]
+    rows += [{"id": None, "status": 3}, {"id": None, "status": 4}, {"id": -1, "status": 4}, {"id": 2**62 + 1, "status": 5}]
+    folder = str(tmp_path)
+    for n, part in enumerate((rows[2000:], rows[:2000])):
+        stamped = [{"sync_id": i, **row} for i, row in enumerate(part, start=1 if n else 2001)]
+        _write_file(spark, log(spark, "users_papers", stamped), folder, f"users_papers-{n}.parquet")
+    got = streams.stream_attempt_status_counts(spark, folder, work=f"{folder}/work", files_per_trigger=1)
+    assert {tuple(r) for r in got.collect()} == {(None, 1250), (1, 1250), (4, 2), (5, 1)}
+    assert max(operator["numRowsTotal"] for operator in state_operators) == 6
