@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import graph_jobs, hierarchy, reports, snapshots, sync, traversal
+from strata.plans import graph_jobs, hierarchy, models, reports, snapshots, sync, traversal
 
 
 def _plan(df) -> str:
@@ -31,3 +31,8 @@ def test_no_cartesian_product_or_python(spark, sf001, fn):
     plan = _plan(fn(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_correctness_predictions_read_stored_features(spark, sf001):
+    plan = _plan(models.response_correctness_model(spark, sf001))
+    assert "Join" not in plan and "Exchange" not in plan
