@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import oracle
+from strata.operators import pairs
 from strata.operators.components import connected_components
 from strata.operators.graph import Graph, merge_nodes
 from strata.operators.pairs import shared_item_pairs
@@ -90,6 +91,17 @@ def test_shared_item_pairs_match_brute_force(spark, rows, t):
     assert got == want
 
 
+def test_shared_item_pairs_are_counted_in_blocks_without_joining_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ENTITIES_PER_BLOCK", 5)
+    items = {f"e{e:02}": {i for i in range(12) if (e * 7 + i * i) % 5 < 3} for e in range(23)}
+    df = spark.createDataFrame([(e, i) for e in items for i in items[e]] * 2 + [(None, 1), ("e00", None)], "e string, i long")
+    found = shared_item_pairs(df, "e", "i", 4)
+    want = {(a, b, len(items[a] & items[b])) for a in items for b in items if a < b and len(items[a] & items[b]) >= 4}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_query_agrees_with_union_find(spark, sf001):
     users_papers = spark.read.parquet(f"{sf001}/users_papers.parquet")
     up = latest(users_papers).where("user_id IS NOT NULL AND paper_id IS NOT NULL").collect()
