@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,23 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
                     F.col(key).cast("string").alias("key_value"), "occurrences"))
 
 
-def dangling_references(child: DataFrame, fk: str, parent: DataFrame, child_table: str,
-                        parent_key: str = "id", child_key: str = "id") -> DataFrame:
-    """Child rows whose non-NULL ``fk`` equals no ``parent_key`` of ``parent`` (an anti join)."""
-    parents = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    missing = child.where(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("_pk"), "left_anti")
-    return missing.select(F.lit(child_table).alias("child_table"), F.lit(fk).alias("fk_column"),
-                          F.col(child_key).cast("bigint").alias("child_id"), F.col(fk).cast("bigint").alias("fk_value"))
+def missing_parents(child: DataFrame, fk: str, parent: DataFrame, parent_key: str = "id") -> DataFrame:
+    """``fk_column`` and ``fk_value`` of the distinct non-NULL values of ``fk`` that equal no ``parent_key`` of ``parent``.
+
+    Both sides are grouped by value, so a parent that very many rows refer to counts once per task and isn't gathered in one.
+    """
+    named = child.select(F.col(fk).cast("bigint").alias("fk_value"), F.lit(False).alias("held"))
+    values = named.unionByName(parent.select(F.col(parent_key).cast("bigint").alias("fk_value"), F.lit(True).alias("held")))
+    grouped = values.where("fk_value is not null").groupBy("fk_value").agg(F.bool_or("held").alias("held"))
+    return grouped.where("not held").select(F.lit(fk).alias("fk_column"), "fk_value")
+
+
+def dangling_references(child: DataFrame, missing: DataFrame, fks: Sequence[str], child_table: str, child_key: str = "id") -> DataFrame:
+    """A row per child row and reference in ``fks`` whose value is among those of ``missing_parents``."""
+    references = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("fk_value")) for fk in fks])
+    named = child.select(F.lit(child_table).alias("child_table"), F.col(child_key).cast("bigint").alias("child_id"), F.inline(references))
+    found = named.where("fk_value is not null").join(missing, ["fk_column", "fk_value"], "left_semi")
+    return found.select("child_table", "fk_column", "child_id", "fk_value")
 
 
 def row_differences(source: DataFrame, target: DataFrame, table_name: str, key: str = "id") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import ntz_literal
 from strata.operators.incremental import (advanced_last_id, conform, extract_changed, high_water_mark, upsert)
-from strata.operators.quality import dangling_references, duplicate_keys
+from strata.operators.quality import dangling_references, duplicate_keys, missing_parents
 from strata.operators.sequence import sequenced
 from strata.operators.snapshot import latest
 from strata.plans.snapshots import latest_sql as _l
@@ -367,15 +367,17 @@ FOREIGN_KEYS = (  # child table, reference column, parent table
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of latest snapshots whose reference points at no row of the parent's latest snapshot."""
-    snaps = {}
+    """Rows of latest snapshots whose reference points at no row of the parent's latest snapshot.
 
-    def snap(t: str) -> DataFrame:
-        if t not in snaps:
-            snaps[t] = latest(read_table(spark, root, t))
-        return snaps[t]
-
-    parts = [dangling_references(snap(child), fk, snap(parent), child) for child, fk, parent in FOREIGN_KEYS]
+    A snapshot has every id of its log, so parents are looked up in the logs.  References of older versions are looked up along
+    with the current ones, and only rows of the snapshots are reported.
+    """
+    parts = []
+    for table in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        log = read_table(spark, root, table)
+        parents = {fk: parent for child, fk, parent in FOREIGN_KEYS if child == table}
+        missing = [missing_parents(log, fk, read_table(spark, root, parent)) for fk, parent in parents.items()]
+        parts.append(dangling_references(latest(log), reduce(DataFrame.unionByName, missing), list(parents), table))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import day, log
+from strata.operators.quality import dangling_references, missing_parents
 from strata.plans.sync import StopRequested, run_feeds
 from strata.schemas import CONFIGURATION_SCHEMA, LOG_SCHEMAS
 from strata.sources.version_store import VersionStore
@@ -128,3 +129,13 @@ def test_sync_then_snapshot_equals_the_source(spark, folder, tmp_path):
     synced = latest(store.read("papers", LOG_SCHEMAS["papers"])).select(*PAPER_COLUMNS)
     source = spark.read.parquet(f"{folder}/papers.parquet").select(*PAPER_COLUMNS)
     assert sorted(synced.collect()) == sorted(source.collect())
+
+
+def test_missing_parents_are_found_by_value_and_not_by_row(spark):
+    child = spark.createDataFrame([(i, 7) for i in range(50)] + [(50, 8), (51, None), (None, 9), (52, 9)], "id long, parent_id int")
+    parent = spark.createDataFrame([(7,), (7,), (None,)], "id long")
+    missing = missing_parents(child, "parent_id", parent)
+    assert "Join" not in missing._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, missing.collect())) == [("parent_id", 8), ("parent_id", 9)]
+    found = {tuple(r) for r in dangling_references(child, missing, ["parent_id"], "child").collect()}
+    assert found == {("child", "parent_id", 50, 8), ("child", "parent_id", None, 9), ("child", "parent_id", 52, 9)}
