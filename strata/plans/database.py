@@ -14,13 +14,19 @@ from strata.sources.tables import read_table, table_path
 
 
 def column_figures(table: DataFrame, name: str) -> DataFrame:
-    """``table_name``, ``column_name``, ``data_type``, ``row_count``, ``null_count`` and ``distinct_count`` of every column."""
-    figures = table.agg(F.count("*").alias("rows"), *[F.count(c).alias(f"{c}_filled") for c in table.columns],
-                        *[F.count_distinct(c).alias(f"{c}_values") for c in table.columns])
-    rows = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
-                     F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"{f.name}_filled")).alias("null_count"),
-                     F.col(f"{f.name}_values").alias("distinct_count")) for f in table.schema]
-    return figures.select(F.inline(F.array(*rows)))
+    """``table_name``, ``column_name``, ``data_type``, ``row_count``, ``null_count`` and ``distinct_count`` of every column.
+
+    Each column is grouped by itself, so a task holds the different values of one column at a time, not of all.
+    """
+    figures = []
+    for field in table.schema:
+        values = table.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count("*").alias("rows"))
+        figures.append(values.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                                  F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                                  F.count("value").alias("distinct_count"))
+                       .select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                               F.lit(type_name(field.dataType)).alias("data_type"), "row_count", "null_count", "distinct_count"))
+    return reduce(DataFrame.unionByName, figures)
 
 
 def load_database(spark: SparkSession, path: str, dest: str, tables: tuple[str, ...] = LOG_TABLES, last_id: int | None = None,

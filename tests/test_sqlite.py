@@ -66,6 +66,15 @@ def test_the_copy_has_the_figures_of_the_source(spark, odd, database, tmp_path):
     assert sorted(found.collect()) == sorted(want)
 
 
+def test_columns_are_counted_one_by_one(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, ""), (None, None), (2, "a ")], "n int, s string")
+    for table, want in ((rows, {("t", "n", "int", 4, 1, 2), ("t", "s", "string", 4, 1, 3)}),
+                        (rows.limit(0), {("t", "n", "int", 0, 0, 0), ("t", "s", "string", 0, 0, 0)})):
+        found = column_figures(table, "t")
+        assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()  # it would repeat every row for each column
+        assert {tuple(r) for r in found.collect()} == want
+
+
 def test_a_feed_reads_its_rows_from_a_database(spark, odd, database, tmp_path):
     names = {r["source_db"] for r in spark.read.parquet(f"{odd}/configuration.parquet").collect()}
     tables = set(TABLES)
