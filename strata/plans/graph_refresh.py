@@ -4,9 +4,11 @@ A row that arrives can change its own node or edge, retract it, and change every
 is renamed.  So the work goes by keys.  The nodes of ids with new rows are made again from these ids' versions alone; where that
 gives another node, its key has changed.  Edges are touched if an id between their two ends has a new row, or if either
 end has changed.  Touched edges are made again from the rows between these ends, and all others are carried over as they are.
+Most types of edges tell which row they come from; for these, the ids of touched rows are enough.
 
-The logs are searched by their key columns; whole rows are read for touched ids only.  Sets of keys stay small next to the logs,
-so Spark broadcasts them, and no log is shuffled.
+The logs are searched by their key columns; whole rows are read for touched ids only.  After a large sync, the sets of touched keys are
+too large to broadcast.  So a search shuffles no more than the id and the key that is looked up, and old and new elements are
+compared by their digests.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.graph import Graph, element_counts
+from strata.operators.graph import Graph, element_counts, identity_hash
 from strata.plans import education as edu
+from strata.plans.snapshots import with_answer_only
 from strata.session import shared_root
 from strata.sources.graph_store import GraphStore
 
@@ -42,6 +45,7 @@ class Link:
     src: str
     dst_label: str
     dst: str
+    row_id: str | None = None  # the column of an edge that holds the id of its row; else several rows may give the same edge
 
     def ends(self, log: DataFrame) -> DataFrame:
         """``id`` and the ends of every version of a row, named as in an edge table."""
@@ -52,11 +56,12 @@ class Link:
 
 LINKS = {
     "study_at": Link("school_users", edu.load_study_at, "User", "user_id", "School", "school_id"),
-    "compose": Link("questions", edu.load_compose, "Question", "id", "Paper", "paper_id"),
-    "takes": Link("users_papers", edu.load_takes, "User", "user_id", "Paper", "paper_id"),
-    "answers": Link("users_questions", edu.load_answers, "User", "user_id", "Question", "question_id"),
+    "compose": Link("questions", edu.load_compose, "Question", "id", "Paper", "paper_id", "src_key"),
+    "takes": Link("users_papers", edu.load_takes, "User", "user_id", "Paper", "paper_id", "id"),
+    "answers": Link("users_questions", edu.load_answers, "User", "user_id", "Question", "question_id", "id"),
     "has_tag": Link("taggings", edu.load_has_tag, None, "taggable_id", "Tag", "tag_id"),
 }
+PLACE = ["src_label", "src_key", "dst_key"]  # the ends that an edge of some type lies between
 
 
 def rows_of_ids(log: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
@@ -77,30 +82,30 @@ def flagged(rows: DataFrame, keys: DataFrame, columns: list[str], flag: str) ->
     return rows.join(named, same, "left").drop(*[f"_{c}" for c in columns]).fillna(False, [flag])
 
 
-class _Touched:
-    """Tells which edges to make again: those between given ends, and those at changed nodes."""
+def _among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose values in the columns of ``keys`` are a row of it, or all others with ``left_anti``; null matches nothing."""
+    return rows.join(keys, keys.columns, how).select(rows.columns)
 
-    def __init__(self, pairs: DataFrame, changed: DataFrame) -> None:
-        self.pairs, self.changed = pairs, changed
 
-    def split(self, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The touched edges, and all others."""
-        columns = edges.columns
-        for flag, keys, own in (("_pair", self.pairs, ["src_label", "src_key", "dst_key"]), ("_src", self.changed, ["src_label", "src_key"]),
-                                ("_dst", self.changed, ["dst_label", "dst_key"])):
-            edges = flagged(edges, keys, own, flag)
-        touched = F.col("_pair") | F.col("_src") | F.col("_dst")
-        return edges.where(touched).select(columns), edges.where(~touched).select(columns)
+def _rows_at(link: Link, log: DataFrame, places: DataFrame) -> list[DataFrame]:
+    """The ids of rows with a version that starts, and of those with one that ends, at a node of ``places(label, key)``."""
+    found = []
+    for label, column in ((link.src_label, link.src), (link.dst_label, link.dst)):
+        key = F.col("key").cast(log.schema[column].dataType).alias(column)
+        named = places.where(F.col("label") == label).select(key) if label else places.select(F.col("label").alias("taggable_type"), key)
+        found.append(_among(log.select(*dict.fromkeys(["id", *named.columns])), named))
+    return found
 
 
 def _joined(kept: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if kept is None else kept.unionByName(new, allowMissingColumns=True)
 
 
-def _difference(old: DataFrame | None, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``new`` that ``old`` lacks, and those of ``old`` that ``new`` lacks, by the columns of ``new``."""
-    old = new.limit(0) if old is None else old.select(new.columns)
-    return new.subtract(old), old.subtract(new)
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two tables of the same columns has, with their ``change``: ``added`` or ``removed``."""
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    found = both.groupBy(old.columns).agg(F.bool_and("_new").alias("_added"), F.bool_or("_new").alias("_stays"))
+    return found.where("_added or not _stays").select(*old.columns, F.when(F.col("_added"), "added").otherwise("removed").alias("change"))
 
 
 def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame]) -> DataFrame:
@@ -121,21 +126,22 @@ def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame
         rows = getattr(src, log)
         new_ids = [arrived[log]] if log in arrived else []
         if label == "Question":  # a question counts only where its paper has a node
-            papers = reduce(DataFrame.unionByName, [c.where("label = 'Paper'").select(F.col("key").alias("id")) for c in changed],
-                            spark.createDataFrame([], "id string"))
-            new_ids.append(rows_of_ids(rows.withColumn("paper_id", F.col("paper_id").cast("string")), papers, "paper_id"))
+            papers = reduce(DataFrame.unionByName, [c.where("label = 'Paper'").select(F.col("key").alias("paper_id")) for c in changed],
+                            spark.createDataFrame([], "paper_id string"))
+            new_ids.append(_among(rows.select("id", F.col("paper_id").cast("string")), papers))
         if not new_ids:
             continue
         ids = _ids(*new_ids)
-        new = load(Graph({k: v for k, v in nodes.items() if k == "Paper" and label == "Question"}), replace(src, **{log: rows_of_ids(rows, ids)})).nodes[label]
-        old, keys = stored.nodes.get(label), ids.select(F.col("id").cast("string")).where("id is not null")
-        kept = None
+        part = replace(src, **{log: _among(rows, ids)})  # without an id there is no node
+        new = load(Graph({k: v for k, v in nodes.items() if k == "Paper" and label == "Question"}), part).nodes[label].checkpoint()
+        old, keys = stored.nodes.get(label), ids.select(F.col("id").cast("string"))
+        kept, again = None, new.select("id", "vid").limit(0)
         if old is not None:
-            found = flagged(old, keys, ["id"], "_again")
-            again = F.col("_again") & (F.col("paper_id").isNotNull() if label == "Question" else F.lit(True))
-            old, kept = found.where(again).drop("_again"), found.where(~again).drop("_again")
-        added, removed = _difference(old, new)
-        both = added.select("id", F.lit("added").alias("change")).unionByName(removed.select("id", F.lit("removed").alias("change"))).checkpoint()
+            exam = old.where("paper_id is not null") if label == "Question" else old  # other questions are the bank's
+            again, kept = _among(exam.select("id", "vid"), keys), _among(exam, keys, "left_anti")
+            if label == "Question":
+                kept = kept.unionByName(old.where("paper_id is null"))
+        both = _changes(again, new.select("id", "vid")).checkpoint()
         changes.append(both.select(F.lit(label).alias("element"), F.lit("node").alias("kind"), "change"))
         changed.append(both.select(F.lit(label).alias("label"), F.col("id").alias("key")).distinct())
         nodes[label] = _joined(kept, new)
@@ -147,20 +153,29 @@ def refresh(store: GraphStore, src: edu.Sources, arrived: Mapping[str, DataFrame
     edges = dict(stored.edges)
     for kind, link in LINKS.items():
         log = getattr(src, link.log)
+        log = with_answer_only(log) if kind == "answers" else log
         ends = link.ends(log)
         new_ids = [arrived[link.log]] if link.log in arrived else []
         if kind == "answers" and "answers" in arrived:
-            new_ids.append(rows_of_ids(log.where("answer_id is not null"), arrived["answers"].select("id").distinct(), "answer_id"))
-        own = rows_of_ids(ends, _ids(*new_ids)) if new_ids else ends.limit(0)
-        touched = _Touched(own.select("src_label", "src_key", "dst_key").distinct().checkpoint(), at)
-        rows = rows_of_ids(log, _ids(touched.split(ends)[0]))
+            new_ids.append(_among(log.select("id", "answer_id"), arrived["answers"].select(F.col("id").alias("answer_id")).distinct()))
+        ids = _ids(*new_ids, *_rows_at(link, log, at))
+        if link.row_id:
+            keys = ids.select(F.col("id").cast("string").alias(link.row_id))
+            rows = _among(log, ids)  # without an id there is no such edge
+        else:
+            keys = rows_of_ids(ends, ids).select(PLACE).distinct().checkpoint()
+            rows = rows_of_ids(log, _ids(_among(ends, keys)))
         part = replace(src, **{link.log: rows})
         if kind == "answers":
-            part = replace(part, answers=rows_of_ids(src.answers, rows.select(F.col("answer_id").alias("id")).distinct()))
-        new = touched.split(link.load(graph, part).edges[kind])[0].checkpoint()
-        old, kept = touched.split(edges[kind]) if kind in edges else (None, None)
-        for change, rows in zip(("added", "removed"), _difference(old, new), strict=True):
-            changes.append(rows.select(F.lit(kind).alias("element"), F.lit("edge").alias("kind"), F.lit(change).alias("change")))
+            part = replace(part, answers=_among(src.answers, rows.select(F.col("answer_id").alias("id")).distinct()))
+        new = link.load(graph, part).edges[kind]
+        new = (new if link.row_id else _among(new, keys)).checkpoint()
+        digest = F.unhex(identity_hash(kind, new.columns)).alias("digest")
+        kept, again = None, new.select(digest).limit(0)
+        if kind in edges:
+            again = _among(edges[kind].select(*keys.columns, digest), keys).select("digest")
+            kept = _among(edges[kind], keys, "left_anti")
+        changes.append(_changes(again, new.select(digest)).select(F.lit(kind).alias("element"), F.lit("edge").alias("kind"), "change"))
         edges[kind] = _joined(kept, new)
     store.write_tables(version, Graph({}, edges), nodes=False)
     counted = reduce(DataFrame.unionByName, changes, spark.createDataFrame([], "element string, kind string, change string"))

@@ -28,9 +28,19 @@ def users_papers_export(users_papers_log: DataFrame) -> DataFrame:
     return snap.select(*USERS_PAPERS_EXPORT_COLUMNS, json_member("meta", "progress").alias("progress"))
 
 
+def with_answer_only(users_questions_log: DataFrame) -> DataFrame:
+    """The log with nothing but its ids left in rows that name no answer.
+
+    Joined to answers, such a row only hides earlier versions, so its other values need not be shuffled.
+    """
+    return users_questions_log.select(*[
+        c if c in ("sync_id", "id", "answer_id") else F.when(F.col("answer_id").isNotNull(), F.col(c)).alias(c)
+        for c in users_questions_log.columns])
+
+
 def users_questions_export(users_questions_log: DataFrame, answers_log: DataFrame) -> DataFrame:
     """Latest responses inner-joined to the latest version of their answer, adding ``writing``."""
-    responses = latest(users_questions_log)
+    responses = latest(with_answer_only(users_questions_log))
     answers = latest(answers_log).select(F.col("id").alias("_answer_id"), "writing")
     joined = responses.join(answers, responses["answer_id"] == answers["_answer_id"], "inner")
     return joined.select(*responses.columns, "writing")
